@@ -1,0 +1,47 @@
+-- Typed chart rows of raw track documents, without the run-time column.
+WITH docs AS (
+    SELECT CAST(track AS JSON) -> 'track' AS t FROM raw_tracks
+),
+fields AS (
+    SELECT
+        t ->> 'id' AS track_id,
+        t ->> 'name' AS song_title,
+        CAST(round(CAST(t ->> 'popularity' AS DOUBLE)) AS BIGINT) AS popularity,
+        CAST(t ->> 'duration_ms' AS DOUBLE) AS ms,
+        CAST(round(CAST(t ->> 'track_number' AS DOUBLE)) AS BIGINT) AS track_number,
+        t -> 'album' ->> 'release_date' AS rd,
+        CAST(t -> 'artists' AS JSON[]) AS artist_list
+    FROM docs
+    WHERE json_type(t) = 'OBJECT' AND json_type(t -> 'artists') = 'ARRAY'
+      AND json_array_length(t -> 'artists') > 0
+),
+typed AS (
+    SELECT
+        track_id, song_title, popularity, track_number, artist_list,
+        CASE
+            WHEN ms IS NOT NULL
+             AND floor(ms / 60000) BETWEEN 0 AND 59
+             AND CAST(left(CAST(CAST(floor(ms / 60) AS BIGINT) AS VARCHAR), 2) AS INT) BETWEEN 0 AND 59
+            THEN printf('00:%02d:%02d', CAST(floor(ms / 60000) AS BIGINT),
+                        CAST(left(CAST(CAST(floor(ms / 60) AS BIGINT) AS VARCHAR), 2) AS INT))
+        END AS song_duration_mins,
+        CASE
+            WHEN regexp_full_match(rd, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(rd, '%Y-%m-%d')
+            WHEN regexp_full_match(rd, '[0-9]{4}-[0-9]{2}') THEN try_strptime(rd || '-01', '%Y-%m-%d')
+            WHEN regexp_full_match(rd, '[0-9]{4}') THEN try_strptime(rd || '-01-01', '%Y-%m-%d')
+        END AS rd_ts
+    FROM fields
+),
+exploded AS (
+    SELECT
+        song_title, track_id, popularity, song_duration_mins, track_number,
+        CASE WHEN year(rd_ts) > 0 THEN CAST(rd_ts AS DATE) END AS release_date,
+        unnest(artist_list) ->> 'name' AS artist_name
+    FROM typed
+)
+SELECT
+    song_title,
+    coalesce(string_agg(DISTINCT artist_name, ', ' ORDER BY artist_name), '') AS artists,
+    track_id, popularity, song_duration_mins, track_number, release_date
+FROM exploded
+GROUP BY ALL

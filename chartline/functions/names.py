@@ -1,12 +1,18 @@
 """File names in the landing area and title normalisation."""
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship this module's Python helpers to executors by value, so Python workers
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Landed snapshot files are picked by this pattern on their file name.
 DEFAULT_SNAPSHOT_GLOB = "chart_*.json"
 

@@ -130,7 +130,8 @@ VERSION_COLUMNS = [f.name for f in VERSION_SCHEMA.fields]
 def versions(chart: DataFrame, first_version: Column = None) -> DataFrame:
     """Type-2 versions of each track's descriptive attributes.
 
-    Rows are ordered per track by load time, then title and artists; a new
+    Rows are ordered per track by load time, then title and artists (NULLs
+    last); a new
     version starts at the first row and wherever the attributes differ from
     the preceding row's (NULLs equal).  Popularity is not an attribute, so
     rows are first reduced to distinct (track, load time, attributes), which
@@ -141,7 +142,8 @@ def versions(chart: DataFrame, first_version: Column = None) -> DataFrame:
         .select("track_id", "load_timestamp", *VERSION_ATTRIBUTES)
         .distinct()
     )
-    w = Window.partitionBy("track_id").orderBy("load_timestamp", "song_title", "artists")
+    order = [F.col("load_timestamp").asc_nulls_last(), F.col("song_title").asc_nulls_last(), F.col("artists").asc_nulls_last()]
+    w = Window.partitionBy("track_id").orderBy(*order)
     attrs = F.struct(*VERSION_ATTRIBUTES)
     prev = F.lag(attrs).over(w)
     starts = rows.withColumn("is_start", (F.row_number().over(w) == 1) | ~attrs.eqNullSafe(prev))
@@ -161,24 +163,46 @@ def versions(chart: DataFrame, first_version: Column = None) -> DataFrame:
     )
 
 
-def merge_versions(dimension: DataFrame, new_rows: DataFrame) -> DataFrame:
+def merge_versions(dimension: DataFrame, new_rows: DataFrame, source: DataFrame = None) -> DataFrame:
     """Merge new chart rows into a version dimension, closing superseded versions.
 
     Closed versions are kept as they are.  For each track with new rows its
     open version is re-seeded as a row at its ``valid_from`` and versioned
     again together with the new rows, numbering on from the open version.
+    This is exact when a track's new rows are not older than its open
+    version.  Tracks with older new rows are rebuilt from ``source`` (the
+    chart rows the dimension was built from) plus the new rows; without a
+    source they are merged like the others.
     """
-    closed = dimension.where(~F.col("is_current"))
+    fresh = new_rows.where(F.col("track_id").isNotNull()).select("track_id", "load_timestamp", *VERSION_ATTRIBUTES)
     open_ = dimension.where(F.col("is_current"))
+    rebuild = None
+    if source is not None:
+        rebuild = (
+            fresh.join(open_.select("track_id", "valid_from"), "track_id")
+            .where(F.col("load_timestamp") < F.col("valid_from"))
+            .select("track_id")
+            .distinct()
+        )
+        dimension = dimension.join(rebuild, "track_id", "left_anti")
+        open_ = dimension.where(F.col("is_current"))
+        fresh_inc = fresh.join(rebuild, "track_id", "left_anti")
+    else:
+        fresh_inc = fresh
+    closed = dimension.where(~F.col("is_current"))
     seeds = open_.select(
         "track_id", F.col("valid_from").alias("load_timestamp"), *VERSION_ATTRIBUTES, F.col("version").alias("base")
     )
-    fresh = new_rows.where(F.col("track_id").isNotNull()).select("track_id", "load_timestamp", *VERSION_ATTRIBUTES)
     bases = seeds.select("track_id", "base")
-    combined = seeds.drop("base").unionByName(fresh)
+    combined = seeds.drop("base").unionByName(fresh_inc)
     redone = versions(combined).join(bases, "track_id", "left")
     redone = redone.withColumn("version", (F.col("version") + F.coalesce(F.col("base") - 1, F.lit(0))).cast("int"))
-    return closed.select(*VERSION_COLUMNS).unionByName(redone.select(*VERSION_COLUMNS))
+    merged = closed.select(*VERSION_COLUMNS).unionByName(redone.select(*VERSION_COLUMNS))
+    if rebuild is not None:
+        old_rows = source.where(F.col("track_id").isNotNull()).select("track_id", "load_timestamp", *VERSION_ATTRIBUTES)
+        rows = old_rows.unionByName(fresh).join(rebuild, "track_id", "left_semi")
+        merged = merged.unionByName(versions(rows).select(*VERSION_COLUMNS))
+    return merged
 
 
 def track_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +212,7 @@ def track_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, new_workdir(spark, "versions"), {"track_versions": (VERSION_SCHEMA, [])})
     store.create("track_versions")
     store.append("track_versions", versions(history))
-    merged = cut_lineage(merge_versions(store.read("track_versions"), current))
+    merged = cut_lineage(merge_versions(store.read("track_versions"), current, source=history))
     store.reset("track_versions")
     store.append("track_versions", merged)
     return store.read("track_versions")

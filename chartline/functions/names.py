@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's Python helpers to executors by value, so Python workers
 # need no installed copy of the package.
@@ -89,7 +90,7 @@ def _normalize_one(text):
     return _SPACE_RUN.sub(" ", folded).strip()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normalize_title(titles: pd.Series) -> pd.Series:
     """NFKC, Unicode lower case, white-space runs to one space, trimmed."""
     return titles.map(_normalize_one)

@@ -54,7 +54,7 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.schema(self.schema(name)).parquet(self.path(name))
             return True
         except AnalysisException:
             return False

@@ -17,6 +17,16 @@ def parse_document(text: Column, strict: bool = True) -> Column:
     return F.parse_json(text) if strict else F.try_parse_json(text)
 
 
+def with_parsed(df, text: Column, name: str = "doc", strict: bool = True):
+    """Add the parsed variant of ``text`` as column ``name``, parsed exactly once.
+
+    The variant comes out of a one-element generator.  Filters on the parsed
+    document or on fields read from it then stay above the parse instead of
+    being pushed below it with the parse copied into the filter.
+    """
+    return df.select("*", F.explode(F.array(parse_document(text, strict=strict))).alias(name))
+
+
 def get(v: Column, path: str, type_name: str = "variant") -> Column:
     """Typed path lookup; missing keys, JSON nulls and cast failures give NULL."""
     return F.try_variant_get(v, path, type_name)

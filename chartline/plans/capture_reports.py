@@ -9,7 +9,7 @@ from chartline.sources import captures as cap
 
 
 def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "playlist_captures")
+    return read_table(spark, data_dir, "playlist_captures", spread=True)
 
 
 def items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,7 +145,7 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     import_chart_tables(
         store, read_table(spark, data_dir, "chart_current"), read_table(spark, data_dir, "chart_history")
     )
-    files = read_table(spark, data_dir, "stage_files")
+    files = read_table(spark, data_dir, "stage_files", spread=True)
     refresh_week(store, files)
     refresh_week(store, files)
     return history_rows(store)

@@ -126,7 +126,7 @@ def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     The rerun must add nothing.  Malformed files are skipped and logged.
     Returns the raw table.
     """
-    files = read_table(spark, data_dir, "stage_files")
+    files = read_table(spark, data_dir, "stage_files", spread=True)
     store = load_store(spark, new_workdir(spark, "bulk-load"))
     load_files(store, files, on_error="skip")
     load_files(store, files, on_error="skip")

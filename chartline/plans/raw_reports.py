@@ -24,14 +24,12 @@ from chartline.session import read_table
 
 def documents(raw: DataFrame) -> DataFrame:
     """Raw rows with ``doc`` (the parsed document, NULL when unparseable) and ``t`` (its track)."""
-    doc = js.parse_document(F.col("track"), strict=False)
-    return raw.select("row_id", "load_date", "track", doc.alias("doc")).withColumn(
-        "t", js.track_of(F.col("doc"))
-    )
+    docs = js.with_parsed(raw.select("row_id", "load_date", "track"), F.col("track"), strict=False)
+    return docs.withColumn("t", js.track_of(F.col("doc")))
 
 
 def _tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents(read_table(spark, data_dir, "raw_tracks"))
+    return documents(read_table(spark, data_dir, "raw_tracks", spread=True))
 
 
 def typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +221,7 @@ def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     texts (row count, total length and two 64-bit hash sums), so loads are
     compared without shuffling their documents against each other.
     """
-    raw = read_table(spark, data_dir, "raw_tracks")
+    raw = read_table(spark, data_dir, "raw_tracks", spread=True)
     loads = raw.groupBy("load_date").agg(*bag_fingerprint_aggs(F.col("track")))
     firsts = loads.groupBy(*FINGERPRINT_COLUMNS).agg(F.min("load_date").alias("original_load"))
     out = loads.join(firsts, FINGERPRINT_COLUMNS).where(F.col("load_date") > F.col("original_load"))
@@ -282,7 +280,7 @@ def artist_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loads_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct loads per chart week of the load time."""
-    raw = read_table(spark, data_dir, "raw_tracks")
+    raw = read_table(spark, data_dir, "raw_tracks", spread=True)
     return raw.groupBy(dates.week_ending(F.col("load_date")).alias("week_ending")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("load_date").alias("n_loads")
     )

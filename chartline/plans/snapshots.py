@@ -42,7 +42,7 @@ def capture_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_captures(spark: SparkSession, data_dir: str) -> int:
     """Captures that are not usable and were left out of snapshot files."""
-    return cap.parse_captures(read_table(spark, data_dir, "playlist_captures")).where(~F.col("usable")).count()
+    return cap.parse_captures(read_table(spark, data_dir, "playlist_captures", spread=True)).where(~F.col("usable")).count()
 
 
 def dated_elements(files: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def write_dated_arrays(elements: DataFrame, root: str) -> DataFrame:
 
 def snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write landed elements as dated array files, then read every written file back."""
-    files = read_table(spark, data_dir, "stage_files")
+    files = read_table(spark, data_dir, "stage_files", spread=True)
     elements = dated_elements(files).where(F.col("snapshot_date").isNotNull())
     root = new_workdir(spark, "roundtrip")
     write_dated_arrays(elements, root).count()
@@ -85,10 +85,10 @@ def snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track elements of landed files and of captured responses, stacked with duplicates."""
-    staged = stage.stage_elements(read_table(spark, data_dir, "stage_files"), keep_malformed=False).select(
+    staged = stage.stage_elements(read_table(spark, data_dir, "stage_files", spread=True), keep_malformed=False).select(
         F.lit("stage").alias("source"), F.col("path").alias("source_ref"), "pos", "element"
     )
-    captured = cap.response_items(read_table(spark, data_dir, "playlist_captures")).select(
+    captured = cap.response_items(read_table(spark, data_dir, "playlist_captures", spread=True)).select(
         F.lit("capture").alias("source"), F.col("capture_id").cast("string").alias("source_ref"), "pos", "element"
     )
     return staged.unionByName(captured)
@@ -96,5 +96,5 @@ def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records re-stamped with a fresh row id and one load time for the statement."""
-    raw = read_table(spark, data_dir, "raw_tracks").select("track")
+    raw = read_table(spark, data_dir, "raw_tracks", spread=True).select("track")
     return audit.with_audit_columns(raw, audit.run_timestamp())

@@ -31,24 +31,38 @@ def track_fields(raw: DataFrame, strict: bool = True) -> DataFrame:
     duration_ms (double), song_duration_mins, track_number, release_text,
     release_date, artist_names (array, NULL when artists is missing or no
     array).  With ``strict`` a document that is not valid JSON fails the job.
+
+    The document is parsed once into its own column and each field is read
+    once; the optimizer keeps these projections apart rather than repeating
+    the parse in every expression that uses it.
     """
-    doc = js.parse_document(F.col("track"), strict=strict)
-    duration_ms = js.get(doc, "$.track.duration_ms", "double")
-    release_text = js.get_string(doc, "$.track.album.release_date")
+    docs = raw.select("row_id", "load_date", js.parse_document(F.col("track"), strict=strict).alias("doc"))
+    doc = F.col("doc")
     names = F.transform(js.as_array(doc, "$.track.artists"), lambda a: js.get_string(a, "$.name"))
-    return raw.select(
+    fields = docs.select(
         "row_id",
         "load_date",
         js.get_string(doc, "$.track.id").alias("track_id"),
         js.get_string(doc, "$.track.name").alias("song_title"),
         js.get_rounded_long(doc, "$.track.popularity").alias("popularity"),
-        duration_ms.alias("duration_ms"),
-        durations.chart_duration_text(duration_ms).alias("song_duration_mins"),
+        js.get(doc, "$.track.duration_ms", "double").alias("duration_ms"),
         js.get_rounded_long(doc, "$.track.track_number").alias("track_number"),
-        release_text.alias("release_text"),
-        dates.release_date(release_text).alias("release_date"),
+        js.get_string(doc, "$.track.album.release_date").alias("release_text"),
         names.alias("artist_names"),
     )
+    return fields.select(
+        "row_id",
+        "load_date",
+        "track_id",
+        "song_title",
+        "popularity",
+        "duration_ms",
+        durations.chart_duration_text(F.col("duration_ms")).alias("song_duration_mins"),
+        "track_number",
+        "release_text",
+        dates.release_date(F.col("release_text")).alias("release_date"),
+        "artist_names",
+    )
 
 
 def chart_rows(raw: DataFrame, load_time: _dt.datetime, strict: bool = True) -> DataFrame:
@@ -58,9 +72,18 @@ def chart_rows(raw: DataFrame, load_time: _dt.datetime, strict: bool = True) ->
     list is missing, null or empty.  One row per distinct combination of the
     six key columns (NULLs equal); ``load_timestamp`` is ``load_time``.
     """
-    fields = track_fields(raw, strict=strict).filter(F.size("artist_names") > 0)
-    grouped = fields.groupBy(*CHART_KEY).agg(collect_name_sets(F.col("artist_names")).alias("name_sets"))
-    return grouped.select(
+    fields = track_fields(raw, strict=strict).withColumn(
+        "has_artists", F.coalesce(F.size("artist_names") > 0, F.lit(False))
+    )
+    # Tracks without artists are dropped after grouping rather than filtered
+    # first: a filter would be pushed below the projection and parse every
+    # document a second time.  A group survives when any of its rows has
+    # artists, and only those rows contribute names.
+    grouped = fields.groupBy(*CHART_KEY).agg(
+        collect_name_sets(F.when(F.col("has_artists"), F.col("artist_names"))).alias("name_sets"),
+        F.max("has_artists").alias("has_artists"),
+    )
+    return grouped.where("has_artists").select(
         "song_title",
         join_distinct_sorted(F.col("name_sets")).alias("artists"),
         "track_id",
@@ -89,7 +112,7 @@ def transform_raw_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the rows of this run as read back from the current table.
     """
-    raw = read_table(spark, data_dir, "raw_tracks")
+    raw = read_table(spark, data_dir, "raw_tracks", spread=True)
     load_time = audit.run_timestamp()
     store = TableStore(spark, new_workdir(spark, "transform"))
     append_to_current(store, chart_rows(raw, load_time))
@@ -130,7 +153,7 @@ def backfill_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     from chartline.schemas import CHART_SCHEMA
     from pyspark.sql import types as T
 
-    raw = read_table(spark, data_dir, "raw_tracks")
+    raw = read_table(spark, data_dir, "raw_tracks", spread=True)
     bounds = raw.agg(F.min("load_date").alias("lo"), F.max("load_date").alias("hi")).first()
     if bounds["lo"] is None:
         start = end = _dt.datetime(1970, 1, 1)

@@ -25,9 +25,29 @@ def new_workdir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/chartline/{label}-{uuid.uuid4().hex}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the input tables stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one of the input tables stored as ``<data_dir>/<name>.parquet``.
+
+    With ``spread`` a scan that arrives in fewer partitions than the cluster
+    has cores is spread over all cores (see :func:`spread`).
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Spread a narrow scan over all cores before CPU-heavy per-row work.
+
+    Tables of JSON text are parsed row by row.  When a scan yields fewer
+    partitions than the cluster's default parallelism (a few large files or
+    a single row group), one task would parse everything, so rows are dealt
+    round-robin to that many partitions.  Scans that are already wide, as on
+    a large table of many files, are left alone and cost no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

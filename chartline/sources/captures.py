@@ -19,8 +19,7 @@ PAGE_SIZE = 50
 
 def parse_captures(captures: DataFrame) -> DataFrame:
     """Captures with the parsed body, its items array and a ``usable`` flag."""
-    body = F.try_parse_json(F.col("body"))
-    parsed = captures.withColumn("doc", body)
+    parsed = js.with_parsed(captures, F.col("body"), strict=False)
     items = js.as_array(F.col("doc"), "$.items")
     usable = (F.col("http_status") == 200) & js.is_object(F.col("doc")) & items.isNotNull()
     return parsed.withColumns(
@@ -151,11 +150,11 @@ def capture_status(captures: DataFrame) -> DataFrame:
     ties smaller capture_id) of the same URL; bodies are compared through a
     SHA-256 digest so only digests are shuffled.
     """
-    parsed = parse_captures(captures).withColumn(
-        "digest", F.concat_ws(":", F.sha2(F.encode("body", "UTF-8"), 256), F.octet_length("body").cast("string"))
-    )
+    digest = F.concat_ws(":", F.sha2(F.encode("body", "UTF-8"), 256), F.octet_length("body").cast("string"))
+    captures = captures.withColumn("digest", digest)
+    parsed = parse_captures(captures)
     firsts = (
-        parsed.where(F.col("body").isNotNull())
+        captures.where(F.col("body").isNotNull())
         .groupBy("request_url", "digest")
         .agg(F.min(F.struct("requested_at", "capture_id")).alias("first"))
         .select("request_url", "digest", F.col("first.capture_id").alias("first_id"))

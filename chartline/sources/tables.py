@@ -64,8 +64,13 @@ class TableStore:
 
     def _writer(self, df: DataFrame, name: str):
         parts = self.partitions(name)
-        writer = df.select(*[f.name for f in self.schema(name).fields]).write
-        return writer.partitionBy(*parts) if parts else writer
+        rows = df.select(*[f.name for f in self.schema(name).fields])
+        if not parts:
+            return rows.write
+        # Rebalance on the partition columns so each partition is written by
+        # few tasks (few files), while adaptive execution splits a hot
+        # partition over several tasks instead of one.
+        return rows.hint("rebalance", *parts).write.partitionBy(*parts)
 
     def create(self, name: str) -> None:
         """Create the table empty when absent; an existing table keeps its rows."""

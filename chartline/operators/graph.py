@@ -52,7 +52,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     current = cut_lineage(_canonical(edges))
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(current)))
-        same = nxt.count() == current.count() and nxt.exceptAll(current).isEmpty()
+        marked = nxt.withColumn("in_new", F.lit(True)).join(
+            current.withColumn("in_old", F.lit(True)), ["a", "b"], "full_outer"
+        )
+        same = marked.where(F.col("in_new").isNull() | F.col("in_old").isNull()).isEmpty()
         current = nxt
         if same:
             break
@@ -94,7 +97,7 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-10,
     max_iter: int = 500,
     check_every: int = 10,
     exact_limit: int = 2048,
@@ -136,18 +139,28 @@ def pagerank(
 
 
 def _power_iteration(directed: DataFrame, degrees: DataFrame, damping, tol, max_iter, check_every) -> DataFrame:
-    """Iterate x(v) = 1 + d * sum over in-edges x(u)/deg(u) over the given edges."""
-    x = directed.select(F.col("u").alias("id")).distinct().select("id", F.lit(1.0).alias("x"))
-    if directed.isEmpty():
-        return x
-    # Each round reads the previous scores once, so plans grow linearly
-    # between checkpoints.
+    """Iterate x(v) = 1 + d * sum over in-edges x(u)/deg(u) over the given edges.
+
+    Edges carry 1/deg(u) and are hash-partitioned by ``u`` once; each round's
+    scores come out of the aggregate hash-partitioned by vertex, so the next
+    round's join needs no shuffle and every round costs one exchange.
+    """
+    n_parts = max(1, int(directed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    weighted = directed.join(degrees.withColumnRenamed("id", "u"), "u").select(
+        "u", "v", (F.lit(1.0) / F.col("degree")).alias("w")
+    )
+    # Cached rather than checkpointed: a cached relation keeps its hash
+    # partitioning, which is what lets every round join without a shuffle.
+    # Its lineage is short, so a lost block is cheap to recompute.
+    edges = weighted.repartition(n_parts, "u").persist()
+    if edges.isEmpty():
+        return edges.select(F.col("u").alias("id"), F.lit(1.0).alias("x"))
+    x = cut_lineage(edges.select("u").distinct().select(F.col("u").alias("id"), F.lit(1.0).alias("x")).repartition(n_parts, "id"))
     for i in range(1, max_iter + 1):
-        share = x.join(degrees, "id").select(F.col("id").alias("u"), (F.col("x") / F.col("degree")).alias("s"))
         nxt = (
-            directed.join(share, "u")
+            edges.join(x.withColumnRenamed("id", "u"), "u")
             .groupBy("v")
-            .agg((F.lit(1.0) + damping * F.sum("s")).alias("x"))
+            .agg((F.lit(1.0) + damping * F.sum(F.col("x") * F.col("w"))).alias("x"))
             .withColumnRenamed("v", "id")
         )
         if i % check_every == 0 or i == max_iter:
@@ -160,4 +173,6 @@ def _power_iteration(directed: DataFrame, degrees: DataFrame, damping, tol, max_
                 break
         else:
             x = nxt
+    x = cut_lineage(x)
+    edges.unpersist()
     return x

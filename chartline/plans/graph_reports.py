@@ -4,30 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartline.operators.graph import connected_components, pagerank
-from chartline.plans.raw_reports import artist_credits, track_artist_sets
+from chartline.plans.raw_reports import artist_credits
+from chartline.session import cut_lineage
 
 
-def cocredit_graph(spark: SparkSession, data_dir: str):
+def _credit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (track id, artist id) credits, parsed once and materialised for reuse."""
+    credits = artist_credits(spark, data_dir).where(F.col("artist_id").isNotNull())
+    return cut_lineage(credits.select("track_id", "artist_id").distinct())
+
+
+def cocredit_graph(spark: SparkSession, data_dir: str, pairs: DataFrame = None):
     """Vertices (every credited artist id) and co-credit edges.
 
     Each track with k artists contributes k - 1 edges from its smallest artist
     id to the others, which connects exactly the same artists as all pairs
     would, with linear rather than quadratic edges per track.
     """
-    vertices = (
-        artist_credits(spark, data_dir)
-        .where(F.col("artist_id").isNotNull())
-        .select(F.col("artist_id").alias("id"))
-        .distinct()
+    pairs = pairs if pairs is not None else _credit_pairs(spark, data_dir)
+    vertices = pairs.select(F.col("artist_id").alias("id")).distinct()
+    sets = (
+        pairs.where(F.col("track_id").isNotNull())
+        .groupBy("track_id")
+        .agg(F.array_sort(F.collect_set("artist_id")).alias("artist_ids"))
     )
-    sets = track_artist_sets(spark, data_dir)
     star = sets.select(F.col("artist_ids")[0].alias("a"), F.explode(F.slice("artist_ids", 2, 1 << 30)).alias("b"))
     return vertices, star
 
 
-def full_cocredit_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_cocredit_edges(pairs: DataFrame) -> DataFrame:
     """Every unordered pair of artists credited on a common track."""
-    sets = track_artist_sets(spark, data_dir)
+    sets = (
+        pairs.where(F.col("track_id").isNotNull())
+        .groupBy("track_id")
+        .agg(F.array_sort(F.collect_set("artist_id")).alias("artist_ids"))
+    )
     pairs = sets.select(
         F.explode(
             F.flatten(
@@ -52,6 +63,7 @@ def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of artists over the co-credit graph (each edge once in each direction)."""
-    vertices, _ = cocredit_graph(spark, data_dir)
-    ranks = pagerank(vertices, full_cocredit_edges(spark, data_dir))
+    pairs = _credit_pairs(spark, data_dir)
+    vertices, _ = cocredit_graph(spark, data_dir, pairs)
+    ranks = pagerank(vertices, full_cocredit_edges(pairs))
     return ranks.select(F.col("id").alias("artist_id"), "rank", "degree")

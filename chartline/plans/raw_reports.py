@@ -72,14 +72,22 @@ def pivot_fixed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.where(non_empty).select("row_id", "load_date", *extract_keys(t, TRACK_KEYS))
 
 
+MAX_PIVOT_KEYS = 10000
+
+
 def pivot_discovered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pivot flattened key/value rows over every top-level key present in the data.
 
     The key list is the set of distinct key names (schema width, not data
     volume); it is gathered first so the pivot itself needs no second pass.
+    More than ``MAX_PIVOT_KEYS`` distinct keys would not make a usable table
+    and fail the job.
     """
     kv = key_value_rows(spark, data_dir)
-    keys = sorted(r["key"] for r in kv.select("key").distinct().collect())
+    names = kv.select("key").distinct().limit(MAX_PIVOT_KEYS + 1).collect()
+    if len(names) > MAX_PIVOT_KEYS:
+        raise ValueError(f"more than {MAX_PIVOT_KEYS} distinct keys; pivot by a fixed list instead")
+    keys = sorted(r["key"] for r in names)
     return pivot_key_values(kv, ["row_id", "load_date"], keys)
 
 

@@ -5,8 +5,8 @@ carry their snapshot date in their name.  :func:`write_named_files` therefore
 writes each row's text to its own named file with ``pyarrow.fs`` (local,
 HDFS or object stores) from inside ``mapInPandas``: files are written in
 parallel by the tasks that hold the rows, and nothing passes through the
-driver.  An existing name is never overwritten; the file gets the next free
-``_<n>`` suffix instead.
+driver.  An existing name is never overwritten with other content; the file
+gets the next free ``_<n>`` suffix instead.
 """
 
 import sys
@@ -28,19 +28,28 @@ def _filesystem(root: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def _free_name(fs, path: str) -> str:
+def _target_name(fs, path: str, data: bytes) -> str:
+    """``path`` if free or already holding exactly ``data``, else the next free ``_<n>`` name.
+
+    A retried task finds the file its failed attempt wrote with the same
+    bytes and reuses it, so retries never leave a second copy; a different
+    file under the name is never overwritten.
+    """
     import pyarrow.fs as pafs
 
-    if fs.get_file_info(path).type == pafs.FileType.NotFound:
-        return path
     stem, dot, ext = path.rpartition(".")
     base = stem if dot else path
     suffix = ("." + ext) if dot else ""
-    n = 1
+    n = 0
     while True:
-        candidate = f"{base}_{n}{suffix}"
-        if fs.get_file_info(candidate).type == pafs.FileType.NotFound:
+        candidate = path if n == 0 else f"{base}_{n}{suffix}"
+        info = fs.get_file_info(candidate)
+        if info.type == pafs.FileType.NotFound:
             return candidate
+        if info.size == len(data):
+            with fs.open_input_stream(candidate) as stream:
+                if stream.read() == data:
+                    return candidate
         n += 1
 
 
@@ -50,10 +59,9 @@ def _writer(root: str):
         for pdf in batches:
             out = []
             for rel, text in zip(pdf["rel_path"], pdf["text"]):
-                target = _free_name(fs, f"{base.rstrip('/')}/{rel}")
-                parent = target.rsplit("/", 1)[0]
-                fs.create_dir(parent, recursive=True)
                 data = text.encode("utf-8")
+                target = _target_name(fs, f"{base.rstrip('/')}/{rel}", data)
+                fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 with fs.open_output_stream(target) as stream:
                     stream.write(data)
                 out.append((rel, target, len(data)))

@@ -113,3 +113,18 @@ def test_snapshot_file_name(spark):
     df = spark.createDataFrame([("US", dt.date(2024, 1, 5)), (None, dt.date(2024, 2, 1))], "m string, d date")
     got = [r[0] for r in df.select(names.snapshot_file_name(F.col("m"), F.col("d"))).collect()]
     assert got == ["chart_us_2024-01-05.json", "chart_global_2024-02-01.json"]
+
+
+def test_named_file_writes_never_overwrite_and_reuse_identical_retries(spark, scratch):
+    from chartline.sources.sink import write_named_files
+
+    df = spark.createDataFrame([("a/x_2024-01-01.json", "[1]")], "rel_path string, text string")
+    first = write_named_files(df, scratch).collect()
+    again = write_named_files(df, scratch).collect()
+    other = write_named_files(spark.createDataFrame([("a/x_2024-01-01.json", "[2]")], df.schema), scratch).collect()
+    assert first[0]["written_path"] == again[0]["written_path"]
+    assert other[0]["written_path"].endswith("a/x_2024-01-01_1.json")
+    import os
+
+    with open(os.path.join(scratch, "a/x_2024-01-01.json")) as fh:
+        assert fh.read() == "[1]"

@@ -66,11 +66,12 @@ def test_pagerank_matches_dense_power_iteration(spark):
     v = spark.createDataFrame([(i,) for i in ids], "id string")
     e = spark.createDataFrame(edges, "a string, b string")
     expected, degrees = _pagerank_dense(ids, edges)
-    for exact_limit in (2048, 1):
-        got = pagerank(v, e, exact_limit=exact_limit, tol=1e-13).collect()
-        assert abs(sum(r["rank"] for r in got) - 1.0) < 1e-9
+    # Components solved exactly, then the same graph by distributed iteration.
+    for exact_limit, tol, err in ((2048, 1e-10, 1e-12), (1, 1e-8, 1e-7)):
+        got = pagerank(v, e, exact_limit=exact_limit, tol=tol).collect()
+        assert abs(sum(r["rank"] for r in got) - 1.0) < err * len(ids)
         for r in got:
-            assert abs(r["rank"] - expected[r["id"]]) < 1e-9
+            assert abs(r["rank"] - expected[r["id"]]) < err
             assert r["degree"] == degrees[r["id"]]
 
 

@@ -99,7 +99,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 500,
-    check_every: int = 10,
+    check_every: int = 5,
     exact_limit: int = 2048,
 ) -> DataFrame:
     """PageRank of an undirected, unweighted graph with isolated vertices as dangling nodes.

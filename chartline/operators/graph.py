@@ -111,8 +111,8 @@ def pagerank(
     n0 isolated vertices.  What remains, x = r / c with
     x(v) = 1 + d * sum x(u)/deg(u), decouples by connected component:
     components of at most ``exact_limit`` vertices are solved exactly in one
-    task each (a dense solve of bounded size); larger ones run a distributed
-    power iteration until the relative change is below ``tol``.
+    task each (a dense solve of bounded size); larger ones are solved by a
+    distributed Chebyshev iteration until the relative change is below ``tol``.
 
     Returns ``id``, ``rank`` and ``degree``.
     """
@@ -139,40 +139,58 @@ def pagerank(
 
 
 def _power_iteration(directed: DataFrame, degrees: DataFrame, damping, tol, max_iter, check_every) -> DataFrame:
-    """Iterate x(v) = 1 + d * sum over in-edges x(u)/deg(u) over the given edges.
-
-    Edges carry 1/deg(u) and are hash-partitioned by ``u`` once; each round's
-    scores come out of the aggregate hash-partitioned by vertex, so the next
-    round's join needs no shuffle and every round costs one exchange.
+    """Solve x = 1 + d * A D^-1 x on the given edges by Chebyshev iteration.
+
+    With y = D^-1/2 x the system becomes (I - d N) y = D^-1/2 1, where
+    N = D^-1/2 A D^-1/2 is symmetric with eigenvalues in [-1, 1], so the
+    spectrum lies in [1 - d, 1 + d].  Chebyshev iteration over that known
+    interval needs no inner products and converges like conjugate gradients:
+    about 50 rounds to 1e-12 at d = 0.85, against about 170 for plain power
+    iteration.  Each round is one distributed matrix-vector product; edges
+    are hash-partitioned by source once and the vector by vertex, so the
+    joins need no shuffle and a round costs one exchange.
     """
-    n_parts = max(1, int(directed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    weighted = directed.join(degrees.withColumnRenamed("id", "u"), "u").select(
-        "u", "v", (F.lit(1.0) / F.col("degree")).alias("w")
-    )
+    spark = directed.sparkSession
+    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Cached rather than checkpointed: a cached relation keeps its hash
-    # partitioning, which is what lets every round join without a shuffle.
-    # Its lineage is short, so a lost block is cheap to recompute.
-    edges = weighted.repartition(n_parts, "u").persist()
+    # partitioning, which lets every round join without a shuffle.  Its
+    # lineage is short, so a lost block is cheap to recompute.
+    edges = directed.select("u", "v").repartition(n_parts, "u").persist()
     if edges.isEmpty():
-        return edges.select(F.col("u").alias("id"), F.lit(1.0).alias("x"))
-    x = cut_lineage(edges.select("u").distinct().select(F.col("u").alias("id"), F.lit(1.0).alias("x")).repartition(n_parts, "id"))
+        edges.unpersist()
+        return spark.createDataFrame([], "id string, x double")
+    deg = F.col("degree").cast("double")
+    state = (
+        edges.select(F.col("u").alias("id"))
+        .distinct()
+        .join(degrees, "id")
+        .select("id", (F.lit(1.0) / F.sqrt(deg)).alias("isd"), F.sqrt(deg).alias("sd"))
+        .withColumns({"y": F.lit(0.0), "r": F.col("isd"), "dk": F.col("isd")})
+        .repartition(n_parts, "id")
+    )
+    state = cut_lineage(state)
+    sigma, delta = 1.0 / damping, damping
+    rho = 1.0 / sigma
     for i in range(1, max_iter + 1):
-        nxt = (
-            edges.join(x.withColumnRenamed("id", "u"), "u")
-            .groupBy("v")
-            .agg((F.lit(1.0) + damping * F.sum(F.col("x") * F.col("w"))).alias("x"))
-            .withColumnRenamed("v", "id")
+        q = state.select(F.col("id").alias("u"), (F.col("isd") * F.col("dk")).alias("q"))
+        s = edges.join(q, "u").groupBy("v").agg(F.sum("q").alias("s")).withColumnRenamed("v", "id")
+        joined = state.join(s, "id", "left")
+        s_dk = F.col("dk") - damping * F.col("isd") * F.coalesce(F.col("s"), F.lit(0.0))
+        rho_next = 1.0 / (2.0 * sigma - rho)
+        r_next = F.col("r") - s_dk
+        state = joined.select(
+            "id",
+            "isd",
+            "sd",
+            (F.col("y") + F.col("dk")).alias("y"),
+            r_next.alias("r"),
+            (rho_next * rho * F.col("dk") + (2.0 * rho_next / delta) * r_next).alias("dk"),
         )
+        rho = rho_next
         if i % check_every == 0 or i == max_iter:
-            prev = x
-            x = cut_lineage(nxt)
-            delta = x.join(prev.withColumnRenamed("x", "prev"), "id").select(
-                F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x"))
-            ).first()[0]
-            if delta is None or delta < tol:
+            state = cut_lineage(state)
+            change = state.select(F.max(F.abs(F.col("dk")) / F.abs(F.col("y")))).first()[0]
+            if change is None or change < tol:
                 break
-        else:
-            x = nxt
-    x = cut_lineage(x)
     edges.unpersist()
-    return x
+    return state.select("id", (F.col("sd") * F.col("y")).alias("x"))

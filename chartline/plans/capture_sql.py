@@ -193,3 +193,25 @@ SELECT arg_min(capture_id, (requested_at, capture_id)) AS capture_id, request_ur
 FROM playlist_captures WHERE http_status = 200 AND body IS NOT NULL
 GROUP BY request_url, body
 """
+
+TURNOVER_SQL = f"""
+WITH parsed AS ({PARSED_CAPTURES}), usable AS ({USABLE}), kept AS ({KEPT}),
+tp AS (SELECT DISTINCT playlist_id, snapshot_date, track_id FROM ({TRACK_POSITIONS})),
+prev AS (SELECT * FROM ({PREVIOUS}) WHERE previous_date IS NOT NULL)
+SELECT p.playlist_id, p.snapshot_date, p.previous_date,
+       CAST((SELECT count(*) FROM tp WHERE tp.playlist_id = p.playlist_id AND tp.snapshot_date = p.snapshot_date) AS INT)
+           AS n_tracks,
+       CAST((SELECT count(*) FROM tp WHERE tp.playlist_id = p.playlist_id AND tp.snapshot_date = p.previous_date) AS INT)
+           AS n_previous,
+       CAST((SELECT count(*) FROM tp a WHERE a.playlist_id = p.playlist_id AND a.snapshot_date = p.snapshot_date
+             AND NOT EXISTS (SELECT 1 FROM tp b WHERE b.playlist_id = p.playlist_id
+                             AND b.snapshot_date = p.previous_date AND b.track_id = a.track_id)) AS INT) AS n_entered,
+       CAST((SELECT count(*) FROM tp b WHERE b.playlist_id = p.playlist_id AND b.snapshot_date = p.previous_date
+             AND NOT EXISTS (SELECT 1 FROM tp a WHERE a.playlist_id = p.playlist_id
+                             AND a.snapshot_date = p.snapshot_date AND a.track_id = b.track_id)) AS INT) AS n_left
+FROM prev p
+"""
+
+TURNOVER_SQL = f"""
+SELECT *, CASE WHEN n_tracks > 0 THEN n_entered / n_tracks END AS turnover FROM ({TURNOVER_SQL})
+"""

@@ -207,3 +207,38 @@ def page_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "position",
         "element",
     )
+
+
+def turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each playlist chart changed since its previous complete snapshot.
+
+    One row per complete snapshot that has a previous one: distinct tracks
+    now and before, tracks that entered and left, and turnover = entered /
+    tracks now (NULL when the snapshot lists no track ids).
+    """
+    tp = _track_positions(spark, data_dir).select("playlist_id", "snapshot_date", "track_id")
+    snaps = _previous_snapshots(spark, data_dir).where(F.col("previous_date").isNotNull()).drop("snap_idx")
+    now = tp.join(snaps, ["playlist_id", "snapshot_date"])
+    before = tp.select("playlist_id", F.col("snapshot_date").alias("previous_date"), "track_id")
+    before = before.join(snaps, ["playlist_id", "previous_date"])
+    both = now.withColumn("in_now", F.lit(1)).join(
+        before.withColumn("in_before", F.lit(1)), ["playlist_id", "snapshot_date", "previous_date", "track_id"], "full_outer"
+    )
+    counts = both.groupBy("playlist_id", "snapshot_date", "previous_date").agg(
+        F.count("in_now").cast("int").alias("n_tracks"),
+        F.count("in_before").cast("int").alias("n_previous"),
+        F.count(F.when(F.col("in_before").isNull(), 1)).cast("int").alias("n_entered"),
+        F.count(F.when(F.col("in_now").isNull(), 1)).cast("int").alias("n_left"),
+    )
+    out = snaps.join(counts, ["playlist_id", "snapshot_date", "previous_date"], "left")
+    n_tracks = F.coalesce(F.col("n_tracks"), F.lit(0))
+    return out.select(
+        "playlist_id",
+        "snapshot_date",
+        "previous_date",
+        n_tracks.alias("n_tracks"),
+        F.coalesce(F.col("n_previous"), F.lit(0)).alias("n_previous"),
+        F.coalesce(F.col("n_entered"), F.lit(0)).alias("n_entered"),
+        F.coalesce(F.col("n_left"), F.lit(0)).alias("n_left"),
+        F.when(n_tracks > 0, F.coalesce(F.col("n_entered"), F.lit(0)) / n_tracks).alias("turnover"),
+    )

@@ -363,3 +363,19 @@ def record_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("ok")
     )
     return d.select("row_id", reason.alias("reason"))
+
+
+def artist_credit_share_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's share of the week's raw credits, per chart week of the load time.
+
+    A credit is one non-null artist id in a raw row's artist list (repeats
+    count).  Both counts are partial aggregates, so a hot artist or a hot week
+    is reduced on every partition before the shuffle.
+    """
+    credits = artist_credits(spark, data_dir).where(F.col("artist_id").isNotNull())
+    loads = _tracks(spark, data_dir).select("row_id", dates.week_ending(F.col("load_date")).alias("week_ending"))
+    weekly = credits.select("row_id", "artist_id").join(loads, "row_id")
+    per_artist = weekly.groupBy("week_ending", "artist_id").agg(F.count(F.lit(1)).alias("n_credits"))
+    per_week = weekly.groupBy("week_ending").agg(F.count(F.lit(1)).alias("week_credits"))
+    out = per_artist.join(per_week, "week_ending")
+    return out.select("week_ending", "artist_id", "n_credits", (F.col("n_credits") / F.col("week_credits")).alias("share"))

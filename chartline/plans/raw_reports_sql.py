@@ -186,3 +186,15 @@ SELECT f.track_id, f.first_load, min(i.title) AS first_title
 FROM firsts f JOIN ids i ON i.track_id = f.track_id AND i.load_date = f.first_load
 GROUP BY f.track_id, f.first_load
 """
+
+ARTIST_CREDIT_SHARE_SQL = f"""
+WITH docs AS ({RAW_DOCS}),
+c AS (
+    SELECT {week_of("load_date")} AS week_ending, unnest(CAST(t -> 'artists' AS JSON[])) ->> 'id' AS artist_id
+    FROM docs WHERE json_type(t -> 'artists') = 'ARRAY'
+),
+a AS (SELECT week_ending, artist_id, count(*) AS n_credits FROM c WHERE artist_id IS NOT NULL GROUP BY ALL),
+w AS (SELECT week_ending, sum(n_credits) AS total FROM a GROUP BY ALL)
+SELECT a.week_ending, a.artist_id, a.n_credits, a.n_credits / w.total AS share
+FROM a JOIN w USING (week_ending)
+"""

@@ -70,6 +70,8 @@ CASES = {
     "table_setup": (chart_tables.table_setup_counts, history_sql.TABLE_SETUP_SQL),
     "catalog_upsert": (catalog.catalog_upsert, history_sql.CATALOG_UPSERT_SQL),
     "track_versions": (catalog.track_versions, history_sql.VERSIONS_SQL),
+    "turnover": (charts.turnover, capture_sql.TURNOVER_SQL),
+    "artist_credit_share": (raw_reports.artist_credit_share_weekly, raw_reports_sql.ARTIST_CREDIT_SHARE_SQL),
 }
 
 

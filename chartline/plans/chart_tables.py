@@ -1,7 +1,7 @@
 """Table lifecycle, history rollover and the weekly refresh.
 
 The current table holds one partition per transform run (``run_id``); the
-history table is partitioned by chart week and archive batch.  Rollover copies
+history table is partitioned by archive batch and carries each row's chart week.  Rollover copies
 every current run into history with dynamic partition overwrite and only then
 empties the current table, so a rerun after a failure between the two steps
 rewrites the same history partitions instead of duplicating them.  The jobs
@@ -128,8 +128,7 @@ def refresh_week(
     load_id = load_files(store, files, on_error=on_error, load_time=run_time)
     new_raw = store.read("raw_tracks").where(F.col("load_id") == load_id)
     rows = chart_rows(new_raw, run_time)
-    if not rows.isEmpty():
-        store.append("chart_current", rows.withColumn("run_id", run_id_of(F.col("load_timestamp"))))
+    store.append("chart_current", rows.withColumn("run_id", run_id_of(F.col("load_timestamp"))))
     rolled = rollover(store)
     return {"load_id": load_id, "rolled_over": rolled}
 

@@ -18,11 +18,14 @@ CURRENT_SCHEMA = T.StructType(list(CHART_SCHEMA.fields) + [T.StructField("run_id
 CURRENT_PARTITIONS = ["run_id"]
 
 # History rows carry their chart week and the archive batch that wrote them.
+# Partitions follow archive batches (about one per week), which keeps the
+# directory count at one per rollover; week filters still skip row groups
+# through the Parquet statistics of ``week_ending``.
 HISTORY_SCHEMA = T.StructType(
     list(CHART_SCHEMA.fields)
     + [T.StructField("week_ending", T.DateType()), T.StructField("archive_id", T.StringType())]
 )
-HISTORY_PARTITIONS = ["week_ending", "archive_id"]
+HISTORY_PARTITIONS = ["archive_id"]
 
 # Raw rows are written in load batches so a replayed batch replaces itself.
 RAW_TABLE_SCHEMA = T.StructType(list(LOADED_RAW_SCHEMA.fields) + [T.StructField("load_id", T.StringType())])
@@ -42,6 +45,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.layouts = dict(TABLE_LAYOUTS if layouts is None else layouts)
+        self._present = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -74,7 +78,11 @@ class TableStore:
 
     def create(self, name: str) -> None:
         """Create the table empty when absent; an existing table keeps its rows."""
-        self._writer(self._empty(name), name).mode("ignore").parquet(self.path(name))
+        if name in self._present:
+            return
+        if not self.exists(name):
+            self._writer(self._empty(name), name).mode("ignore").parquet(self.path(name))
+        self._present.add(name)
 
     def reset(self, name: str) -> None:
         """Replace the table with an empty one of the same schema."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartline.functions.names import snapshot_file_name
-from chartline.session import read_table
+from chartline.session import cut_lineage, new_workdir, read_table
 from chartline.sources import captures as cap
 
 
@@ -18,8 +18,17 @@ def items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable or not, per capture: timeout, http_error, malformed, duplicate or ok."""
-    return cap.capture_status(_captures(spark, data_dir))
+    """Usable or not, per capture: timeout, http_error, malformed, duplicate or ok.
+
+    Captures that are not ``ok`` are written, whole and with their status, to
+    a fresh quarantine table under the shared checkpoint folder.
+    """
+    captures = _captures(spark, data_dir)
+    statuses = cut_lineage(cap.capture_status(captures))
+    quarantine = new_workdir(spark, "capture-quarantine")
+    bad = statuses.where(F.col("status") != "ok").select("capture_id", "status")
+    bad.join(captures, "capture_id").write.mode("append").parquet(quarantine)
+    return statuses
 
 
 def file_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from chartline.functions.dates import week_ending
 from chartline.operators.latest import desc, desc_time, first_by
 from chartline.operators.ranking import dense_top_k
 from chartline.schemas import CHART_COLUMNS
-from chartline.session import read_table
+from chartline.session import cut_lineage, new_workdir, read_table
 
 ARTIST_SEPARATOR = ", "
 
@@ -35,9 +35,20 @@ def artist_names(artists) -> "F.Column":
 
 
 def dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct history rows over all eight columns, with how many copies each had."""
+    """Distinct history rows over all eight columns, with how many copies each had.
+
+    The history table is rewritten without repeated rows: the distinct rows
+    go to a fresh history table (partitioned by archive batch, with chart
+    weeks) under the shared checkpoint folder.
+    """
+    from chartline.sources.tables import TableStore
+
     h = read_table(spark, data_dir, "chart_history")
-    return h.groupBy(*CHART_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    counts = cut_lineage(h.groupBy(*CHART_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies")))
+    store = TableStore(spark, new_workdir(spark, "history-dedup"))
+    store.reset("chart_history")
+    store.append("chart_history", with_week(counts.select(*CHART_COLUMNS)).withColumn("archive_id", F.lit("deduplicated")))
+    return counts
 
 
 def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

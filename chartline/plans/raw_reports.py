@@ -19,7 +19,7 @@ from chartline.operators.latest import asc, first_by
 from chartline.operators.listagg import collect_name_sets, join_distinct_sorted
 from chartline.operators.pivot import extract_keys, pivot_key_values
 from chartline.schemas import TRACK_KEYS
-from chartline.session import read_table
+from chartline.session import cut_lineage, new_workdir, read_table
 
 
 def documents(raw: DataFrame) -> DataFrame:
@@ -346,7 +346,11 @@ def top_credited_artists(spark: SparkSession, data_dir: str, share: float = 0.00
 
 
 def record_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each raw record would be dropped or nulled by the transform, or ``ok``."""
+    """Why each raw record would be dropped or nulled by the transform, or ``ok``.
+
+    Flagged records (with their text, load time and reason) are written to a
+    fresh quarantine table under the shared checkpoint folder.
+    """
     d = _tracks(spark, data_dir)
     t = F.col("t")
     arts = js.as_array(t, "$.artists")
@@ -362,7 +366,10 @@ def record_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(durations.chart_duration_text(ms).isNull(), "bad_duration")
         .otherwise("ok")
     )
-    return d.select("row_id", reason.alias("reason"))
+    flagged = cut_lineage(d.select("row_id", "load_date", "track", reason.alias("reason")))
+    quarantine = new_workdir(spark, "raw-quarantine")
+    flagged.where(F.col("reason") != "ok").write.mode("append").parquet(quarantine)
+    return flagged.select("row_id", "reason")
 
 
 def artist_credit_share_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartline.functions import audit
 from chartline.functions.names import snapshot_date_from_name
 from chartline.plans.charts import page_snapshot_files
-from chartline.session import new_workdir, read_table
+from chartline.session import cut_lineage, new_workdir, read_table
 from chartline.sources import captures as cap
 from chartline.sources import stage
 from chartline.sources.sink import json_array_text, write_named_files
@@ -32,11 +32,16 @@ def capture_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot elements of every playlist and capture day, written as files to a fresh stage.
 
     Captures that are not usable (errors, timeouts, cut-off bodies) are
-    skipped; :func:`skipped_captures` counts them.  Returns the elements.
+    skipped and counted; the count and the files written go to a run summary
+    table beside the stage.  Returns the elements.
     """
-    elements = page_snapshot_files(spark, data_dir).persist()
-    stage_uri = new_workdir(spark, "snapshot-files")
-    write_snapshot_files(elements, stage_uri).count()
+    elements = cut_lineage(page_snapshot_files(spark, data_dir))
+    root = new_workdir(spark, "snapshot-files")
+    written = write_snapshot_files(elements, f"{root}/stage").agg(
+        F.count(F.lit(1)).alias("files_written"), F.sum("bytes").alias("bytes_written")
+    )
+    skipped = skipped_captures(spark, data_dir)
+    written.withColumn("skipped_captures", F.lit(skipped)).write.mode("append").parquet(f"{root}/run_summary")
     return elements
 
 

@@ -15,13 +15,14 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartline.functions import audit, dates, durations
 from chartline.functions import json as js
 from chartline.operators.listagg import collect_name_sets, join_distinct_sorted
-from chartline.schemas import CHART_COLUMNS, CHART_KEY
+from chartline.schemas import CHART_COLUMNS, CHART_KEY, CHART_SCHEMA
 from chartline.session import new_workdir, read_table
-from chartline.sources.tables import TableStore, run_id_of
+from chartline.sources.tables import TableStore, run_id_for, run_id_of
 
 
 def track_fields(raw: DataFrame, strict: bool = True) -> DataFrame:
@@ -102,8 +103,8 @@ def append_to_current(store: TableStore, rows: DataFrame) -> None:
 
 
 def read_run(store: TableStore, load_time: _dt.datetime) -> DataFrame:
-    ts = audit.timestamp_literal(load_time)
-    run = store.spark.range(1).select(run_id_of(ts).alias("r")).first()["r"]
+    """The rows of one transform run, read back from the current table (partition pruned)."""
+    run = run_id_for(load_time)
     return store.read("chart_current").filter(F.col("run_id") == run).select(*CHART_COLUMNS)
 
 
@@ -150,9 +151,6 @@ def backfill_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     ([first load, last load + 1 microsecond)), so every raw row is covered;
     the second run must leave exactly one copy of the range's rows.
     """
-    from chartline.schemas import CHART_SCHEMA
-    from pyspark.sql import types as T
-
     raw = read_table(spark, data_dir, "raw_tracks", spread=True)
     bounds = raw.agg(F.min("load_date").alias("lo"), F.max("load_date").alias("hi")).first()
     if bounds["lo"] is None:

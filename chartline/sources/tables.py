@@ -117,3 +117,8 @@ class TableStore:
 def run_id_of(load_timestamp) -> "F.Column":
     """Partition label of a transform run, derived from its shared load time."""
     return F.date_format(load_timestamp, "yyyyMMdd'T'HHmmssSSSSSS")
+
+
+def run_id_for(load_time) -> str:
+    """The same label as :func:`run_id_of`, computed on the driver for a known run time."""
+    return load_time.strftime("%Y%m%dT%H%M%S") + f"{load_time.microsecond:06d}"

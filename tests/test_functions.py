@@ -128,3 +128,11 @@ def test_named_file_writes_never_overwrite_and_reuse_identical_retries(spark, sc
 
     with open(os.path.join(scratch, "a/x_2024-01-01.json")) as fh:
         assert fh.read() == "[1]"
+
+
+def test_run_labels_agree_between_driver_and_executors(spark):
+    from chartline.sources.tables import run_id_for, run_id_of
+
+    ts = dt.datetime(2024, 12, 27, 23, 0, 5, 123)
+    got = spark.createDataFrame([(ts,)], "t timestamp_ntz").select(run_id_of(F.col("t"))).first()[0]
+    assert got == run_id_for(ts) == "20241227T230005000123"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chartline.operators.latest import asc, desc, first_by
 from chartline.operators.similarity import near_duplicate_sets
-from chartline.session import read_table
+from chartline.session import cut_lineage, read_table
 from chartline.sources import captures as cap
 
 
@@ -19,6 +19,16 @@ def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "playlist_captures", spread=True)
 
 
+def _complete_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete snapshots with their kept pages, assembled once and materialised.
+
+    Reports that compare snapshots read them several times (positions,
+    previous dates); materialising the compact snapshot rows once avoids
+    parsing every response again for each read.
+    """
+    return cut_lineage(cap.snapshots(_captures(spark, data_dir)).where("complete"))
+
+
 def page_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per playlist and day: kept pages, item count and completeness."""
     return cap.snapshots(_captures(spark, data_dir)).drop("pages", "market")
@@ -27,34 +37,38 @@ def page_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's chart position in every complete snapshot."""
     snaps = cap.snapshots(_captures(spark, data_dir)).where("complete")
+    return _positions_of(snaps)
+
+
+def _positions_of(snaps: DataFrame) -> DataFrame:
     return cap.snapshot_items(snaps).select(
         "playlist_id", "snapshot_date", "position", "track_id", "track_name", "explicit"
     )
 
 
-def _track_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _track_positions(snaps: DataFrame) -> DataFrame:
     """(playlist, date, track) with the track's smallest position in that snapshot."""
-    pos = positions(spark, data_dir).where(F.col("track_id").isNotNull())
+    pos = _positions_of(snaps).where(F.col("track_id").isNotNull())
     return pos.groupBy("playlist_id", "snapshot_date", "track_id").agg(F.min("position").alias("position"))
 
 
-def _previous_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def _previous_snapshots(snaps: DataFrame) -> DataFrame:
     """Each complete snapshot with the date of the playlist's previous complete snapshot.
 
     The window runs over one row per snapshot (not per item), so a playlist's
     partition holds only its snapshot dates.
     """
-    snaps = cap.snapshots(_captures(spark, data_dir)).where("complete").select("playlist_id", "snapshot_date")
     w = Window.partitionBy("playlist_id").orderBy("snapshot_date")
-    return snaps.withColumns(
+    return snaps.select("playlist_id", "snapshot_date").withColumns(
         {"previous_date": F.lag("snapshot_date").over(w), "snap_idx": F.row_number().over(w)}
     )
 
 
 def new_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks present in a snapshot and absent from the playlist's previous snapshot."""
-    tp = _track_positions(spark, data_dir)
-    snaps = _previous_snapshots(spark, data_dir).where(F.col("previous_date").isNotNull())
+    complete = _complete_snapshots(spark, data_dir)
+    tp = _track_positions(complete)
+    snaps = _previous_snapshots(complete).where(F.col("previous_date").isNotNull())
     cur = tp.join(snaps.drop("snap_idx"), ["playlist_id", "snapshot_date"])
     prev = tp.select("playlist_id", F.col("snapshot_date").alias("previous_date"), "track_id")
     out = cur.join(prev, ["playlist_id", "previous_date", "track_id"], "left_anti")
@@ -63,8 +77,9 @@ def new_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks present in the previous snapshot of a playlist and absent now."""
-    tp = _track_positions(spark, data_dir)
-    snaps = _previous_snapshots(spark, data_dir).where(F.col("previous_date").isNotNull())
+    complete = _complete_snapshots(spark, data_dir)
+    tp = _track_positions(complete)
+    snaps = _previous_snapshots(complete).where(F.col("previous_date").isNotNull())
     prev = tp.select(
         "playlist_id", F.col("snapshot_date").alias("previous_date"), "track_id", F.col("position").alias("last_position")
     )
@@ -75,8 +90,9 @@ def dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each track moved since the playlist's previous snapshot (positive: climbed)."""
-    tp = _track_positions(spark, data_dir)
-    snaps = _previous_snapshots(spark, data_dir).where(F.col("previous_date").isNotNull())
+    complete = _complete_snapshots(spark, data_dir)
+    tp = _track_positions(complete)
+    snaps = _previous_snapshots(complete).where(F.col("previous_date").isNotNull())
     cur = tp.join(snaps.drop("snap_idx"), ["playlist_id", "snapshot_date"])
     prev = tp.select(
         "playlist_id", F.col("snapshot_date").alias("previous_date"), "track_id", F.col("position").alias("previous_position")
@@ -111,8 +127,9 @@ def streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     label ``snap_idx - row_number`` is constant along an unbroken run (gaps
     and islands).  Calendar gaps between snapshots do not break a run.
     """
-    tp = _track_positions(spark, data_dir).select("playlist_id", "snapshot_date", "track_id")
-    idx = _previous_snapshots(spark, data_dir).select("playlist_id", "snapshot_date", "snap_idx")
+    complete = _complete_snapshots(spark, data_dir)
+    tp = _track_positions(complete).select("playlist_id", "snapshot_date", "track_id")
+    idx = _previous_snapshots(complete).select("playlist_id", "snapshot_date", "snap_idx")
     listed = tp.join(idx, ["playlist_id", "snapshot_date"])
     w = Window.partitionBy("playlist_id", "track_id").orderBy("snap_idx")
     runs = listed.withColumn("run", F.col("snap_idx") - F.row_number().over(w))
@@ -139,7 +156,7 @@ def market_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     Pairs come from joining on (day, track), so only playlists that share a
     track are ever paired; the join is followed by a partial aggregate.
     """
-    sets = _track_positions(spark, data_dir).select("snapshot_date", "playlist_id", "track_id")
+    sets = _track_positions(_complete_snapshots(spark, data_dir)).select("snapshot_date", "playlist_id", "track_id")
     sizes = sets.groupBy("snapshot_date", "playlist_id").agg(F.count(F.lit(1)).alias("n"))
     a = sets.select("snapshot_date", "track_id", F.col("playlist_id").alias("playlist_a"))
     b = sets.select("snapshot_date", "track_id", F.col("playlist_id").alias("playlist_b"))
@@ -177,7 +194,7 @@ def explicit_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of complete snapshots (any playlists, any days) with nearly equal track sets."""
-    tp = _track_positions(spark, data_dir)
+    tp = _track_positions(_complete_snapshots(spark, data_dir))
     sets = tp.groupBy("playlist_id", "snapshot_date").agg(F.array_sort(F.collect_set("track_id")).alias("members"))
     sets = sets.where(F.size("members") >= 5)
     pairs = near_duplicate_sets(sets, ["playlist_id", "snapshot_date"], "members", min_similarity=0.7)
@@ -216,8 +233,9 @@ def turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     now and before, tracks that entered and left, and turnover = entered /
     tracks now (NULL when the snapshot lists no track ids).
     """
-    tp = _track_positions(spark, data_dir).select("playlist_id", "snapshot_date", "track_id")
-    snaps = _previous_snapshots(spark, data_dir).where(F.col("previous_date").isNotNull()).drop("snap_idx")
+    complete = _complete_snapshots(spark, data_dir)
+    tp = _track_positions(complete).select("playlist_id", "snapshot_date", "track_id")
+    snaps = _previous_snapshots(complete).where(F.col("previous_date").isNotNull()).drop("snap_idx")
     now = tp.join(snaps, ["playlist_id", "snapshot_date"])
     before = tp.select("playlist_id", F.col("snapshot_date").alias("previous_date"), "track_id")
     before = before.join(snaps, ["playlist_id", "previous_date"])

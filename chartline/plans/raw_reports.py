@@ -8,14 +8,12 @@ validation job decide what to do with them.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chartline.functions import dates, durations
 from chartline.functions import json as js
 from chartline.functions.names import normalize_title
 from chartline.operators.fingerprint import FINGERPRINT_COLUMNS, bag_fingerprint_aggs
 from chartline.operators.flatten import flatten_array, flatten_object
-from chartline.operators.latest import asc, first_by
 from chartline.operators.listagg import collect_name_sets, join_distinct_sorted
 from chartline.operators.pivot import extract_keys, pivot_key_values
 from chartline.schemas import TRACK_KEYS

@@ -4,7 +4,6 @@ import itertools
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from chartline.operators.graph import connected_components, pagerank
 from chartline.operators.similarity import near_duplicate_sets

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartline.plans import chart_tables
-from chartline.plans.load import MalformedFilesError, load_files, load_store, raw_rows
+from chartline.plans.load import MalformedFilesError, load_files, raw_rows
 from chartline.plans.transform import chart_rows
 from chartline.schemas import CHART_COLUMNS
 from chartline.sources import stage

@@ -12,7 +12,12 @@ def run_timestamp() -> _dt.datetime:
 
 
 def timestamp_literal(ts: _dt.datetime) -> Column:
-    return F.lit(ts).cast("timestamp_ntz")
+    """A TIMESTAMP_NTZ literal with exactly this wall-clock value.
+
+    Built from text so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def new_row_id() -> Column:

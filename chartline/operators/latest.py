@@ -33,5 +33,6 @@ def desc(col: Column) -> Column:
 
 def desc_time(col: Column) -> Column:
     """Descending sort key for TIMESTAMP_NTZ values, NULLs last."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col)
+    epoch = F.lit(_EPOCH.isoformat(sep=" ")).cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, col)
     return F.struct(col.isNull().alias("n"), (-micros).alias("v"))

@@ -136,3 +136,19 @@ def test_run_labels_agree_between_driver_and_executors(spark):
     ts = dt.datetime(2024, 12, 27, 23, 0, 5, 123)
     got = spark.createDataFrame([(ts,)], "t timestamp_ntz").select(run_id_of(F.col("t"))).first()[0]
     assert got == run_id_for(ts) == "20241227T230005000123"
+
+
+def test_wall_clock_values_ignore_the_session_time_zone(spark):
+    from chartline.functions.audit import timestamp_literal
+
+    ts = dt.datetime(2024, 1, 5, 22, 59, 59, 5)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        row = spark.range(1).select(
+            timestamp_literal(ts).alias("t"), dates.week_ending(timestamp_literal(ts)).alias("w")
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row["t"] == ts
+    assert row["w"] == dt.date(2024, 1, 5)

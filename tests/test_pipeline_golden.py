@@ -140,3 +140,27 @@ def test_truncate_missing_table_is_no_error(spark, scratch):
     assert store.truncate("chart_current") is False
     chart_tables.setup_tables(store)
     assert store.truncate("chart_current") is True
+
+
+def test_replaying_a_load_replaces_its_own_partition(spark, scratch):
+    stage_dir = os.path.join(scratch, "stage")
+    _write(stage_dir, "p1/chart_us_2024-01-05.json", json.dumps(GOLDEN))
+    store = chart_tables.chart_store(spark, os.path.join(scratch, "tables"))
+    chart_tables.setup_tables(store)
+    files = stage.scan_stage(spark, stage_dir)
+    # A micro-batch that ran, failed before committing, and runs again.
+    load_files(store, files, load_id="batch-000000000007")
+    load_files(store, files, load_id="batch-000000000007")
+    assert store.count("raw_tracks") == 7
+    # A later load of the same files adds nothing.
+    load_files(store, files, load_id="batch-000000000008")
+    assert store.count("raw_tracks") == 7
+
+
+def test_spreading_only_widens_narrow_scans(spark, scratch):
+    from chartline.session import spread_partitions
+
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread_partitions(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread_partitions(wide) is wide

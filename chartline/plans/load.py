@@ -80,9 +80,10 @@ def load_files(
     if load_id is not None:
         log = log.where(F.col("load_id") != load_id)
     candidates = matching.join(log.select("path"), "path", "left_anti")
-    if load_id is None:
-        load_id = _load_id(candidates)
+    # Files are read and parsed once; the load id and both writes use the cached result.
     parsed = candidates.select("path", parse_array(F.col("content")).alias("arr")).persist()
+    if load_id is None:
+        load_id = _load_id(parsed)
     if on_error == "fail":
         bad = parsed.where(F.col("arr").isNull()).select("path").limit(5).collect()
         if bad:

@@ -309,11 +309,15 @@ def distinct_tracks_weekly_estimate(spark: SparkSession, data_dir: str) -> DataF
 def popularity_quantiles_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile popularity per chart week.
 
+    Only JSON numbers count; a popularity given as text is not a value.
+
     ``percentile_approx`` with accuracy 10000 bounds the rank error by 0.01%
     of each week's values and returns values that occur in the data.
     """
     d = _tracks(spark, data_dir)
-    pop = js.get_rounded_long(F.col("t"), "$.popularity")
+    raw_pop = js.get(F.col("t"), "$.popularity")
+    numeric = F.schema_of_variant(raw_pop).rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
+    pop = F.when(numeric, js.get_rounded_long(F.col("t"), "$.popularity"))
     rows = d.select(dates.week_ending(F.col("load_date")).alias("week_ending"), pop.alias("p")).where(
         F.col("p").isNotNull()
     )

@@ -12,6 +12,7 @@ one exchange on the six keys -> final aggregate.  No Python worker is involved.
 """
 
 import datetime as _dt
+import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,3 +167,14 @@ def backfill_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         backfill_range(store, raw, start, end, audit.run_timestamp())
     return store.read("chart_backfill").select(*BACKFILL_COLUMNS)
+
+
+def chart_rows_sql(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """The chart transform written in Spark SQL, for teams that keep their logic in SQL.
+
+    ``raw`` is exposed to the statement as the temporary view ``raw_tracks``.
+    The result equals :func:`chart_rows` without its run-time column.
+    """
+    raw.createOrReplaceTempView("raw_tracks")
+    text = (pathlib.Path(__file__).with_name("chart_rows_spark.sql")).read_text(encoding="utf-8")
+    return spark.sql(text)

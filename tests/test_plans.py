@@ -40,3 +40,14 @@ def test_history_reports_read_only_needed_columns(spark):
 
 def test_load_volume_has_no_python(spark):
     assert "Python" not in _plan(raw_reports.load_volume(spark, data_dir("sf0.01")))
+
+
+def test_sql_form_of_the_transform_matches_the_dataframe_form(spark):
+    from chartline.plans.transform import chart_rows_sql
+    from tests.helpers import bag
+
+    for scale in ("sf0.01", "odd"):
+        raw = spark.read.parquet(f"{data_dir(scale)}/raw_tracks.parquet")
+        via_sql = chart_rows_sql(spark, raw).collect()
+        via_df = chart_rows(raw, dt.datetime(2024, 1, 1)).drop("load_timestamp").collect()
+        assert bag(via_sql) == bag(via_df)

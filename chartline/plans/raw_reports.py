@@ -347,13 +347,13 @@ def top_credited_artists(spark: SparkSession, data_dir: str, share: float = 0.00
     return counts.where(F.col("est_credits") >= total * F.lit(share))
 
 
-def record_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each raw record would be dropped or nulled by the transform, or ``ok``.
+def reasons(raw: DataFrame) -> DataFrame:
+    """Raw rows with the reason the transform would drop or null them, or ``ok``.
 
-    Flagged records (with their text, load time and reason) are written to a
-    fresh quarantine table under the shared checkpoint folder.
+    First match wins: unparseable, null_track, no_artists, local, no_id,
+    bad_release_date, bad_duration.
     """
-    d = _tracks(spark, data_dir)
+    d = documents(raw)
     t = F.col("t")
     arts = js.as_array(t, "$.artists")
     release_text = js.get_string(t, "$.album.release_date")
@@ -368,12 +368,30 @@ def record_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(durations.chart_duration_text(ms).isNull(), "bad_duration")
         .otherwise("ok")
     )
-    flagged = cut_lineage(d.select("row_id", "load_date", "track", reason.alias("reason")))
-    quarantine = new_workdir(spark, "raw-quarantine")
-    flagged.where(F.col("reason") != "ok").write.mode("append").parquet(quarantine)
+    return d.select("row_id", "load_date", "track", reason.alias("reason"))
+
+
+def quarantine_records(raw: DataFrame, quarantine_uri: str) -> DataFrame:
+    """Classify raw records and append the flagged ones to the quarantine table at ``quarantine_uri``.
+
+    Returns (row_id, reason) for every record.  The classification is
+    materialised once, so the quarantine write and the result agree.
+    """
+    flagged = cut_lineage(reasons(raw))
+    flagged.where(F.col("reason") != "ok").write.mode("append").parquet(quarantine_uri)
     return flagged.select("row_id", "reason")
 
 
+def record_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each raw record would be dropped or nulled by the transform, or ``ok``.
+
+    Flagged records (with their text, load time and reason) are written to a
+    fresh quarantine table under the shared checkpoint folder.
+    """
+    raw = read_table(spark, data_dir, "raw_tracks", spread=True)
+    return quarantine_records(raw, new_workdir(spark, "raw-quarantine"))
+
+
 def artist_credit_share_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's share of the week's raw credits, per chart week of the load time.
 

@@ -114,3 +114,17 @@ def test_audit_columns_stamp_fresh_ids(spark):
     assert all(uuid.UUID(i).version == 4 and i == i.lower() and len(i) == 36 for i in ids)
     assert len({r["load_date"] for r in out}) == 1
     assert isinstance(out[0]["load_date"], dt.datetime)
+
+
+def test_flagged_records_reach_the_quarantine(spark, scratch):
+    import os
+
+    raw = spark.read.parquet(f"{data_dir('odd')}/raw_tracks.parquet")
+    target = os.path.join(scratch, "quarantine")
+    result = raw_reports.quarantine_records(raw, target)
+    flagged = {r["row_id"]: r["reason"] for r in result.collect() if r["reason"] != "ok"}
+    stored = spark.read.parquet(target).collect()
+    assert {r["row_id"]: r["reason"] for r in stored} == flagged
+    assert flagged
+    texts = {r["row_id"]: r["track"] for r in raw.collect()}
+    assert all(r["track"] == texts[r["row_id"]] for r in stored)

@@ -102,31 +102,70 @@ def _survival_features(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURES = ["popularity", "weeks_so_far", "streak", "age_weeks", "was_last_week", "n_rows"]
 
 
+BLEND_GRID = [0.0, 0.25, 0.5, 0.75, 1.0]
+# Training weeks held out (latest first) to choose the blend weight.
+HOLDOUT_WEEKS = 4
+
+
+def _fit(train: DataFrame):
+    return Pipeline(
+        stages=[
+            VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
+            StandardScaler(inputCol="raw_features", outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
+        ]
+    ).fit(train)
+
+
+def _stay_probability(model, rows: DataFrame) -> DataFrame:
+    return model.transform(rows).withColumn("p_model", vector_to_array(F.col("probability"))[1])
+
+
+def _log_loss(p, y):
+    clipped = F.least(F.greatest(p, F.lit(1e-15)), F.lit(1 - 1e-15))
+    return F.avg(-F.when(y, F.log(clipped)).otherwise(F.log(1 - clipped)))
+
+
 def survival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a track charting in the second-to-last week charts again in the last.
 
     A logistic regression on the track's popularity, weeks charted so far,
     current streak, age on the chart and weekly row count, trained on every
-    earlier (track, week) whose next week is known.
+    earlier (track, week) whose next week is known.  Its probabilities are
+    blended with the training stay rate; the blend weight is chosen on the
+    last few training weeks, held out from a first fit, so a model that does
+    not beat the plain rate there falls back to it.
     """
     rows = _survival_features(spark, data_dir).persist()
-    target_week = (
-        rows.select("week_ending").distinct().orderBy(F.col("week_ending").desc()).limit(2).collect()
-    )
-    if len(target_week) < 2:
+    weeks = [
+        r["week_ending"]
+        for r in rows.select("week_ending").distinct().orderBy(F.col("week_ending").desc()).limit(2 + HOLDOUT_WEEKS).collect()
+    ]
+    if len(weeks) < 2:
         return rows.limit(0).select("track_id", F.lit(0.5).alias("p_stay"), "stayed")
-    v = target_week[1]["week_ending"]
-    train = rows.where((F.col("week_ending") < v) & F.col("has_next")).withColumn(
-        "label", F.col("stayed").cast("double")
-    )
+    v = weeks[1]
+    labelled = rows.where(F.col("has_next")).withColumn("label", F.col("stayed").cast("double"))
+    train = labelled.where(F.col("week_ending") < v)
     test = rows.where(F.col("week_ending") == v)
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
-            StandardScaler(inputCol="raw_features", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
-        ]
-    ).fit(train)
-    scored = model.transform(test)
-    p = vector_to_array(F.col("probability"))[1]
+    rate = train.select(F.avg("label")).first()[0]
+    if rate is None or rate in (0.0, 1.0):
+        return test.select("track_id", F.lit(0.5 if rate is None else rate).alias("p_stay"), "stayed")
+    weight = 1.0
+    if len(weeks) >= 3:
+        holdout = weeks[2:]
+        early = labelled.where(F.col("week_ending") < min(holdout))
+        early_rate = early.select(F.avg("label")).first()[0]
+        if early_rate is not None and 0.0 < early_rate < 1.0:
+            checked = labelled.where(F.col("week_ending").isin(holdout))
+            scored = _stay_probability(_fit(early), checked)
+            losses = scored.agg(
+                *[
+                    _log_loss(a * F.col("p_model") + (1 - a) * early_rate, F.col("stayed")).alias(f"l{i}")
+                    for i, a in enumerate(BLEND_GRID)
+                ]
+            ).first()
+            if all(losses[f"l{i}"] is not None for i in range(len(BLEND_GRID))):
+                weight = min((losses[f"l{i}"], a) for i, a in enumerate(BLEND_GRID))[1]
+    scored = _stay_probability(_fit(train), test)
+    p = weight * F.col("p_model") + (1 - weight) * F.lit(rate)
     return scored.select("track_id", p.alias("p_stay"), "stayed")

@@ -158,3 +158,6 @@ SELECT track_id, CAST(version AS INT) AS version, song_title, artists, song_dura
        lead(load_timestamp) OVER (PARTITION BY track_id ORDER BY version) IS NULL AS is_current
 FROM firsts
 """
+
+# Every current row once; a table stored as one file is consumed by the first trigger.
+CHANGE_FEED_SQL = f"SELECT {COLS}, CAST(0 AS BIGINT) AS batch_id FROM chart_current"

@@ -198,3 +198,16 @@ w AS (SELECT week_ending, sum(n_credits) AS total FROM a GROUP BY ALL)
 SELECT a.week_ending, a.artist_id, a.n_credits, a.n_credits / w.total AS share
 FROM a JOIN w USING (week_ending)
 """
+
+TOP_CREDITED_ARTISTS_SQL = f"""
+WITH credits AS ({ARTIST_CREDITS_SQL}),
+c AS (SELECT artist_id, count(*) AS est_credits FROM credits WHERE artist_id IS NOT NULL GROUP BY artist_id)
+SELECT artist_id, est_credits FROM c
+WHERE est_credits >= (SELECT sum(est_credits) FROM c) * 0.0075
+"""
+
+DISTINCT_TRACKS_WEEKLY_SQL = f"""
+WITH docs AS ({RAW_DOCS})
+SELECT {week_of("load_date")} AS week_ending, count(DISTINCT t ->> 'id') AS est_tracks
+FROM docs WHERE (t ->> 'id') IS NOT NULL GROUP BY 1
+"""

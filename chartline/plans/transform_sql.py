@@ -31,3 +31,8 @@ SELECT
 FROM exploded
 GROUP BY ALL
 """
+
+# The backfill over the whole span of loads: chart rows plus the range start.
+BACKFILL_SQL = f"""
+SELECT *, (SELECT min(load_date) FROM raw_tracks) AS range_start FROM ({CHART_ROWS_SQL})
+"""

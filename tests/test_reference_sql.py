@@ -72,6 +72,10 @@ CASES = {
     "track_versions": (catalog.track_versions, history_sql.VERSIONS_SQL),
     "turnover": (charts.turnover, capture_sql.TURNOVER_SQL),
     "artist_credit_share": (raw_reports.artist_credit_share_weekly, raw_reports_sql.ARTIST_CREDIT_SHARE_SQL),
+    "top_credited_artists": (raw_reports.top_credited_artists, raw_reports_sql.TOP_CREDITED_ARTISTS_SQL),
+    "distinct_tracks_weekly": (raw_reports.distinct_tracks_weekly_estimate, raw_reports_sql.DISTINCT_TRACKS_WEEKLY_SQL),
+    "change_feed": (streams.change_feed, history_sql.CHANGE_FEED_SQL),
+    "backfill": (transform.backfill_transform, transform_sql.BACKFILL_SQL),
 }
 
 

@@ -215,3 +215,14 @@ FROM prev p
 TURNOVER_SQL = f"""
 SELECT *, CASE WHEN n_tracks > 0 THEN n_entered / n_tracks END AS turnover FROM ({TURNOVER_SQL})
 """
+
+RANK_HISTORY_SQL = f"""
+WITH parsed AS ({PARSED_CAPTURES}), usable AS ({USABLE}), kept AS ({KEPT}),
+tp AS ({TRACK_POSITIONS}), prev AS ({PREVIOUS}),
+listed AS (SELECT tp.*, p.snap_idx FROM tp JOIN prev p USING (playlist_id, snapshot_date)),
+spans AS (SELECT playlist_id, track_id, min(snap_idx) AS lo, max(snap_idx) AS hi FROM listed GROUP BY ALL)
+SELECT s.playlist_id, s.track_id, p.snapshot_date, l.position, l.position IS NULL AS gap
+FROM spans s
+JOIN prev p ON p.playlist_id = s.playlist_id AND p.snap_idx BETWEEN s.lo AND s.hi
+LEFT JOIN listed l ON l.playlist_id = s.playlist_id AND l.track_id = s.track_id AND l.snap_idx = p.snap_idx
+"""

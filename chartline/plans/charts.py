@@ -260,3 +260,27 @@ def turnover(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("n_left"), F.lit(0)).alias("n_left"),
         F.when(n_tracks > 0, F.coalesce(F.col("n_entered"), F.lit(0)) / n_tracks).alias("turnover"),
     )
+
+
+def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each track's position on each playlist over time, with the gaps in its run marked.
+
+    One row per (playlist, track) and per complete snapshot of that playlist
+    from the track's first to its last appearance: position is NULL where the
+    track was absent.  The span per track is bounded by the playlist's number
+    of snapshots.
+    """
+    complete = _complete_snapshots(spark, data_dir)
+    tp = _track_positions(complete)
+    idx = _previous_snapshots(complete).select("playlist_id", "snapshot_date", "snap_idx")
+    listed = tp.join(idx, ["playlist_id", "snapshot_date"])
+    spans = listed.groupBy("playlist_id", "track_id").agg(
+        F.min("snap_idx").alias("first_idx"), F.max("snap_idx").alias("last_idx")
+    )
+    grid = spans.select(
+        "playlist_id", "track_id", F.explode(F.sequence("first_idx", "last_idx")).alias("snap_idx")
+    ).join(idx, ["playlist_id", "snap_idx"])
+    out = grid.join(listed.select("playlist_id", "track_id", "snap_idx", "position"), ["playlist_id", "track_id", "snap_idx"], "left")
+    return out.select(
+        "playlist_id", "track_id", "snapshot_date", "position", F.col("position").isNull().alias("gap")
+    )

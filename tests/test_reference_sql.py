@@ -71,6 +71,7 @@ CASES = {
     "catalog_upsert": (catalog.catalog_upsert, history_sql.CATALOG_UPSERT_SQL),
     "track_versions": (catalog.track_versions, history_sql.VERSIONS_SQL),
     "turnover": (charts.turnover, capture_sql.TURNOVER_SQL),
+    "rank_history": (charts.rank_history, capture_sql.RANK_HISTORY_SQL),
     "artist_credit_share": (raw_reports.artist_credit_share_weekly, raw_reports_sql.ARTIST_CREDIT_SHARE_SQL),
     "top_credited_artists": (raw_reports.top_credited_artists, raw_reports_sql.TOP_CREDITED_ARTISTS_SQL),
     "distinct_tracks_weekly": (raw_reports.distinct_tracks_weekly_estimate, raw_reports_sql.DISTINCT_TRACKS_WEEKLY_SQL),

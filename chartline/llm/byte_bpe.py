@@ -18,19 +18,29 @@ token bytes, which has the size of the vocabulary.
 
 import base64
 import os
+import re
 import zlib
+from collections import defaultdict
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from chartline.session import new_workdir, read_table
+from chartline.session import read_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same split for texts that hold only the characters of PLAIN_TEXT.
+PLAIN_PATTERN = re.compile(
+    r""" ?[A-Za-zÀ-ÖØ-öø-ɏ]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[!-/:-@[-`{-~]+|[\t\n\r ]+(?![^\t\n\r ])|[\t\n\r ]+"""
+)
+PLAIN_TEXT = re.compile(r"[\t\n\r\x20-\x7eÀ-ÖØ-öø-ɏ]*")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 6_000_000
 
 
 def load_ranks(path: str) -> dict:
@@ -44,60 +54,71 @@ def default_ranks() -> dict:
     return load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
-def _pack(numbers) -> bytes:
+def pack(numbers) -> bytes:
     """Compressed unsigned 32-bit numbers; their bytes are sorted by place, which compresses better."""
     planes = np.ascontiguousarray(np.asarray(numbers, dtype="<u4").view(np.uint8).reshape(-1, 4).T)
     return zstandard.compress(planes.tobytes(), 3)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
+def unpack(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
 
 
-def _pack_words(words: list) -> tuple:
-    return _pack([len(w) for w in words]), zstandard.compress(b"".join(words), 3)
+def pack_words(words: list) -> tuple:
+    return pack([len(w) for w in words]), zstandard.compress(b"".join(words), 3)
 
 
-def _unpack_words(lengths: bytes, joined: bytes) -> list:
-    ends = np.cumsum(_unpack(lengths), dtype=np.int64).tolist()
+def unpack_words(lengths: bytes, joined: bytes) -> list:
+    ends = np.cumsum(unpack(lengths), dtype=np.int64).tolist()
     text = zstandard.decompress(joined)
     return [text[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def _blocks(batches, id_type, packets: int, block_chars: int):
-    """Turn documents into one row per block and one row per packet of its distinct pre-tokens."""
-    import uuid
+def _splitter():
+    """A function that splits a text into its pre-tokens.
 
+    Texts of plain western letters take the standard library's engine, which
+    is several times faster and agrees on them.
+    """
     import regex
 
-    find = regex.compile(PATTERN).findall
-    names = ["block", "packet", "doc_ids", "sizes", "codes", "lengths", "words"]
-    kinds = [pa.string(), pa.int32(), pa.list_(id_type), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
+    find, find_plain = regex.compile(PATTERN).findall, PLAIN_PATTERN.findall
+    return lambda text: find_plain(text) if PLAIN_TEXT.fullmatch(text) else find(text)
+
+
+def _blocks(batches, id_type, packets: int, block_chars: int):
+    """Turn documents into one row per block and one row per packet of its distinct pre-tokens."""
+    from pyspark import TaskContext
+
+    find = _splitter()
+    names = ["packet", "block", "doc_ids", "sizes", "codes", "lengths", "words"]
+    kinds = [pa.int32(), pa.string(), pa.list_(id_type), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
+    task, made = TaskContext.get().partitionId(), count()
 
     def rows(ids, codes, known):
-        block = uuid.uuid4().hex
-        flat = np.concatenate(codes) if codes else np.zeros(0, np.uint32)
+        # Named after its place, so that a repeated task makes the same blocks.
+        block = f"{task}-{next(made)}"
+        flat = np.concatenate(codes)
         order = np.argsort(-np.bincount(flat, minlength=len(known)), kind="stable")  # frequent ones get small numbers
         code_of = np.empty(len(known), np.uint32)
         code_of[order] = np.arange(len(known), dtype=np.uint32)
-        out = [[block, -1, ids, _pack([len(c) for c in codes]), _pack(code_of[flat]), None, None]]
+        out = [[zlib.crc32(block.encode()) % packets, block, ids, pack([len(c) for c in codes]), pack(code_of[flat]), None, None]]
         words = [w.encode("utf-8", "replace") for w in known]
-        packet = np.fromiter((zlib.crc32(w) % packets for w in words), np.int64, len(words))
+        packet = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % packets
         by_packet = np.lexsort((code_of, packet))
         for part in np.split(by_packet, np.flatnonzero(np.diff(packet[by_packet])) + 1) if len(words) else []:
-            out.append([block, int(packet[part[0]]), None, None, _pack(code_of[part]), *_pack_words([words[i] for i in part])])
+            out.append([int(packet[part[0]]), block, None, None, pack(code_of[part]), *pack_words([words[i] for i in part])])
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
-    ids, codes, known, chars = [], [], {}, 0
+    ids, codes, known, chars = [], [], defaultdict(count().__next__), 0
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
             text = text.as_py() or ""
             if ids and chars + len(text) > block_chars:
                 yield rows(ids, codes, known)
-                ids, codes, known, chars = [], [], {}, 0
-            number = known.setdefault
-            codes.append(np.fromiter((number(w, len(known)) for w in find(text)), np.uint32))
+                ids, codes, known, chars = [], [], defaultdict(count().__next__), 0
+            codes.append(np.array(list(map(known.__getitem__, find(text))), np.uint32))
             ids.append(doc_id)
             chars += len(text)
     if ids:
@@ -110,20 +131,22 @@ def _encode_packets(batches, ranks: dict):
 
     encoding = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     known = {}
+
+    def encoded(words):
+        for word in words:
+            if word not in known:
+                known[word] = encoding.encode_ordinary(word.decode("utf-8"))
+            yield known[word]
+
     for batch in batches:
-        out = []
-        for row in batch.to_pylist():
-            ids = []
-            for word in _unpack_words(row["lengths"], row["words"]):
-                if word not in known:
-                    known[word] = encoding.encode_ordinary(word.decode("utf-8"))
-                ids.append(known[word])
-            out.append((row["block"], row["codes"], _pack([len(i) for i in ids]), _pack([t for i in ids for t in i])))
-        kinds = [pa.string(), pa.binary(), pa.binary(), pa.binary()]
-        columns = list(zip(*out)) if out else [[]] * 4
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "codes", "counts", "ids"]
-        )
+        counts, ids = [], []
+        for lengths, words in zip(batch.column("lengths").to_pylist(), batch.column("words").to_pylist()):
+            found = None if words is None else list(encoded(unpack_words(lengths, words)))
+            counts.append(None if found is None else pack([len(i) for i in found]))
+            ids.append(None if found is None else pack(list(chain.from_iterable(found))))
+        kept = ["block", "doc_ids", "sizes", "codes"]
+        columns = [*(batch.column(c) for c in kept), pa.array(counts, pa.binary()), pa.array(ids, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, [*kept, "counts", "ids"])
 
 
 def _spread(starts, lengths):
@@ -132,19 +155,21 @@ def _spread(starts, lengths):
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
-def _reassemble(blocks: pa.Table, packets: pa.Table) -> pa.Table:
+def _reassemble(rows: pa.Table) -> pa.Table:
     """Put the ids of one block's documents together by position."""
-    codes, counts, ids = ([_unpack(x.as_py()) for x in packets.column(c)] for c in ("codes", "counts", "ids"))
+    is_block = rows.column("sizes").is_valid()
+    block, packets = rows.filter(is_block), rows.filter(pc.invert(is_block))
+    codes, counts, ids = ([unpack(x.as_py()) for x in packets.column(c)] for c in ("codes", "counts", "ids"))
     none = [np.zeros(0, np.uint32)]
-    codes, counts, ids = (np.concatenate(x or none).astype(np.int64) for x in (codes, counts, ids))
-    n_ids, first = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int64)
+    codes, counts, ids = (np.concatenate(x or none) for x in (codes, counts, ids))
+    n_ids, first = np.zeros(len(codes), np.int32), np.zeros(len(codes), np.int32)
     n_ids[codes], first[codes] = counts, np.cumsum(counts) - counts
-    block = blocks.to_pylist()[0]
-    flat, sizes = _unpack(block["codes"]), _unpack(block["sizes"]).astype(np.int64)
-    tokens = ids[_spread(first[flat], n_ids[flat])].astype(np.int32)
-    ends = np.concatenate([[0], np.cumsum(n_ids[flat])])[np.cumsum(sizes)]
+    flat, sizes = (unpack(block.column(c)[0].as_py()) for c in ("codes", "sizes"))
+    lengths = n_ids[flat]
+    tokens = ids[_spread(first[flat], lengths)].astype(np.int32)
+    ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(sizes)]
     offsets = np.concatenate([[0], ends]).astype(np.int32)
-    doc_ids = blocks.column("doc_ids").combine_chunks().flatten()
+    doc_ids = block.column("doc_ids").combine_chunks().flatten()
     return pa.table({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens))})
 
 
@@ -167,24 +192,14 @@ def encode_documents(docs: DataFrame, ranks: dict, block_chars: int = BLOCK_CHAR
 
         yield from _blocks(batches, to_arrow_type(id_field), packets, block_chars)
 
-    # Written once: a block computed again would number its pre-tokens anew.
-    folder = new_workdir(spark, "byte-bpe")
-    schema = (
-        f"block string, packet int, doc_ids array<{id_type}>, sizes binary, codes binary, lengths binary, words binary"
-    )
-    docs.select("doc_id", "text").mapInArrow(blocks, schema).write.option("compression", "none").parquet(folder)
-    stored = spark.read.schema(schema).parquet(folder)
-
+    shared = f"block string, doc_ids array<{id_type}>, sizes binary, codes binary"
     encoded = (
-        stored.where("packet >= 0")
-        .select("packet", "block", "codes", "lengths", "words")
+        docs.select("doc_id", "text")
+        .mapInArrow(blocks, f"packet int, {shared}, lengths binary, words binary")
         .repartition(packets, "packet")
-        .mapInArrow(lambda b: _encode_packets(b, ranks), "block string, codes binary, counts binary, ids binary")
-    )
-    whole = stored.where("packet < 0").select("block", "doc_ids", "sizes", "codes")
-    return (
-        whole.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(_reassemble, f"doc_id {id_type}, ids array<int>")
+        .mapInArrow(lambda b: _encode_packets(b, ranks), f"{shared}, counts binary, ids binary")
     )
+    return encoded.groupBy("block").applyInArrow(_reassemble, f"doc_id {id_type}, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, ranks: dict) -> DataFrame:
@@ -192,13 +207,18 @@ def decode_documents(encoded: DataFrame, ranks: dict) -> DataFrame:
 
     Null ``ids`` stay null; an id outside the vocabulary fails the job.
     """
-    token_bytes = {rank: token for token, rank in ranks.items()}
-
-    @F.udf("binary", useArrow=True)
-    def joined(ids):
-        return None if ids is None else b"".join([token_bytes[i] for i in ids])
-
-    return encoded.withColumn("decoded", joined("ids"))
+    table = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
+
+    def joined(batches):
+        token_bytes = pa.array(table, pa.binary())
+        for batch in batches:
+            ids = batch.column("ids")
+            pieces = pa.ListArray.from_arrays(ids.offsets, token_bytes.take(ids.values), mask=ids.is_null())
+            yield batch.append_column("decoded", pc.binary_join(pieces, pa.scalar(b"", pa.binary())))
+
+    return encoded.mapInArrow(joined, StructType([*encoded.schema, StructField("decoded", BinaryType())]))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

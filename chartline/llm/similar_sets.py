@@ -9,7 +9,7 @@ from chartline.operators.graph import connected_components
 from chartline.session import cut_lineage
 
 SHINGLE_WORDS = 5
-BROADCAST_IDS = 4_000_000
+BROADCAST_IDS = 1_000_000
 
 _random = np.random.default_rng(20240101)
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -62,12 +62,15 @@ def similar(a: bytes, b: bytes, percent: int) -> bool:
     return 100 * shared >= percent * (len(both) - shared)
 
 
-def only_ids(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """Rows whose ``column`` is among ``ids``; a short list is broadcast, a longer one joined by shuffle."""
+def only_ids(df: DataFrame, column: str, ids: DataFrame, keep: bool = True) -> DataFrame:
+    """Rows whose ``column`` is among ``ids``, or the others with ``keep=False``.
+
+    A short list is broadcast, a longer one joined by shuffle.
+    """
     ids = ids.select(F.col(ids.columns[0]).alias(column))
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return df.join(ids, column, "left_semi")
+    return df.join(ids, column, "left_semi" if keep else "left_anti")
 
 
 def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -29,7 +29,7 @@ SINGLE_ELEMENTS = 64  # below this size, every element is a segment
 
 def _signatures(elements: np.ndarray, level: int) -> np.ndarray:
     """Segment keys of a set at one size band: level 0 for whole sets, then one for each doubling."""
-    tag = np.uint64(level + 1) * np.uint64(0x632BE59BD9B4E019)
+    tag = mix(np.array([level + 1], np.uint64))
     if level == 0:
         whole = elements.sum(dtype=np.uint64)
         return np.unique(mix(np.append(whole - elements, whole) + tag))
@@ -37,7 +37,9 @@ def _signatures(elements: np.ndarray, level: int) -> np.ndarray:
     if low < SINGLE_ELEMENTS:
         return mix(elements + tag)
     segments = int(low * (0.8 if low >= 512 else 1.0))
-    part = (mix(elements ^ tag) % np.uint64(segments)).astype(np.int64)
+    # The upper half of a hash, scaled to the number of segments; short numbers sort faster.
+    part = (mix(elements ^ tag) >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
+    part = part.astype(np.uint16 if segments < 2**16 else np.uint32)
     order = np.argsort(part, kind="stable")
     part = part[order]
     first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))

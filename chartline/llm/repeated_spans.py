@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartline.llm.similar_sets import mix, only_ids
+from chartline.llm.similar_sets import BYTE_VALUES, DOWN, UP, mix, only_ids
 from chartline.session import cut_lineage, new_workdir, read_table
 
 LENGTH = 200
@@ -30,23 +30,15 @@ REACH = 96  # an anchor lies within so many bytes of a string's start
 GRAM = 8
 PIECE = 1 << 20
 
-_random = np.random.default_rng(20240202)
-_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
-_BASE = 0x9E3779B97F4A7C15
-_UP = np.cumprod(np.append(np.uint64(1), np.full(PIECE + 2 * LENGTH, _BASE, np.uint64)), dtype=np.uint64)
-_DOWN = np.cumprod(
-    np.append(np.uint64(1), np.full(PIECE + 2 * LENGTH, pow(_BASE, -1, 2**64), np.uint64)), dtype=np.uint64
-)
-
 
 class _Hashes:
     """Hashes of any stretch of a piece of text, from sums over its beginning."""
 
     def __init__(self, raw: np.ndarray):
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[raw] * _UP[: len(raw)], dtype=np.uint64)])
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[raw] * UP[: len(raw)], dtype=np.uint64)])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * _DOWN[start])
+        return mix((self.sums[end] - self.sums[start]) * DOWN[start])
 
 
 def _pieces(text):

@@ -9,12 +9,19 @@ from chartline.operators.graph import connected_components
 from chartline.session import cut_lineage
 
 SHINGLE_WORDS = 5
+MOST_POWERS = 2**20 + 512
 BROADCAST_IDS = 1_000_000
 
 _random = np.random.default_rng(20240101)
-_BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _PLACES = _random.integers(1, 2**63, SHINGLE_WORDS + 1, dtype=np.uint64) | np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0x9E3779B97F4A7C15
+#: Powers of an odd number and of its inverse, modulo 2**64.
+UP, DOWN = (
+    np.cumprod(np.append(np.uint64(1), np.full(MOST_POWERS, base, np.uint64)), dtype=np.uint64)
+    for base in (_BASE, pow(_BASE, -1, 2**64))
+)
+_IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)], np.int8)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -24,19 +31,36 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """One 64-bit hash per word of a text, with A-Z lower-cased."""
+def _letters(text: str) -> tuple:
+    """Bytes of a text with A-Z lower-cased, and where its words start and end."""
     raw = np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)
-    letter = (raw != 32) & ((raw < 9) | (raw > 13))
-    starts = np.flatnonzero(letter & ~np.concatenate([[False], letter[:-1]]))
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    letters = raw[letter]
-    first = np.concatenate([[0], np.cumsum(letter)])[starts]  # of each word, among the letters
-    lengths = np.diff(np.append(first, len(letters)))
-    powers = np.cumprod(np.full(lengths.max(), _BASE, np.uint64), dtype=np.uint64)
-    place = np.arange(len(letters)) - np.repeat(first, lengths)
-    return mix(np.add.reduceat(_BYTE_VALUES[letters] * powers[place], first))
+    edges = np.flatnonzero(np.diff(_IN_WORD[raw], prepend=np.int8(0), append=np.int8(0)))
+    return raw, edges[::2], edges[1::2]
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """One 64-bit hash per word of a text, with A-Z lower-cased.
+
+    The hash sums up a value for each byte, times a power for its place.
+    """
+    raw, start, end = _letters(text)
+    if len(raw) < len(UP):
+        sums = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[raw] * UP[: len(raw)], out=sums[1:])
+        return mix((sums[end] - sums[start]) * DOWN[start])
+    # Longer texts than the tables of powers: places are counted within each word.
+    lengths = end - start
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
+    powers = np.cumprod(np.append(np.uint64(1), np.full(lengths.max(initial=0), _BASE, np.uint64)), dtype=np.uint64)
+    values = BYTE_VALUES[raw[np.repeat(start, lengths) + place]] * powers[place]
+    return mix(np.add.reduceat(values, first)) if len(first) else values
+
+
+def word_endings(text: str) -> np.ndarray:
+    """One 64-bit hash per word of its last two bytes."""
+    raw, start, end = _letters(text)
+    return mix(raw[end - 1].astype(np.uint64) * np.uint64(256) + raw[np.maximum(end - 2, start)])
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -48,7 +72,9 @@ def shingles(words: np.ndarray) -> np.ndarray:
     total = np.full(n - size + 1, np.uint64(size), np.uint64)
     for i in range(size):
         total += words[i : n - size + 1 + i] * _PLACES[i]
-    return np.unique(mix(total))
+    total = mix(total)
+    total.sort()
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
 def similar(a: bytes, b: bytes, percent: int) -> bool:
@@ -92,7 +118,7 @@ def _neighbours(rows: DataFrame, group: str) -> DataFrame:
     return pairs.where("b is not null and a != b").distinct()
 
 
-def link_similar(keys: DataFrame, sets: DataFrame, percent: int, samples: int = 3) -> DataFrame:
+def link_similar(keys: DataFrame, sets: DataFrame, percent: int, samples: int = 8) -> DataFrame:
     """Component of every node that has a link, given candidates that share a key.
 
     ``keys`` has ``node``, ``key`` and ``need``: a pair can only be similar

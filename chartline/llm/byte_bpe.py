@@ -40,7 +40,7 @@ PLAIN_PATTERN = re.compile(
 )
 PLAIN_TEXT = re.compile(r"[\t\n\r\x20-\x7eÀ-ÖØ-öø-ɏ]*")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 10_000_000
 
 
 def load_ranks(path: str) -> dict:
@@ -54,15 +54,25 @@ def default_ranks() -> dict:
     return load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """The bytes of unsigned 32-bit numbers sorted by place, which compresses better."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
 def pack(numbers) -> bytes:
-    """Compressed unsigned 32-bit numbers; their bytes are sorted by place, which compresses better."""
-    planes = np.ascontiguousarray(np.asarray(numbers, dtype="<u4").view(np.uint8).reshape(-1, 4).T)
-    return zstandard.compress(planes.tobytes(), 3)
+    """Compressed unsigned 32-bit numbers: a byte for each, and what exceeds it apart from them."""
+    numbers = np.asarray(numbers)
+    large = numbers >= 255
+    first = np.where(large, 255, numbers).astype(np.uint8)
+    return len(first).to_bytes(8, "little") + zstandard.compress(first.tobytes() + _planes(numbers[large] - 255), 3)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
+    n = int.from_bytes(packed[:8], "little")
+    raw = np.frombuffer(zstandard.decompress(packed[8:]), np.uint8)
+    numbers = raw[:n].astype(np.uint32)
+    numbers[numbers == 255] += np.ascontiguousarray(raw[n:].reshape(4, -1).T).view("<u4").reshape(-1)
+    return numbers
 
 
 def pack_words(words: list) -> tuple:
@@ -108,7 +118,7 @@ def _blocks(batches, id_type, packets: int, block_chars: int):
         packet = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % packets
         by_packet = np.lexsort((code_of, packet))
         for part in np.split(by_packet, np.flatnonzero(np.diff(packet[by_packet])) + 1) if len(words) else []:
-            out.append([int(packet[part[0]]), block, None, None, pack(code_of[part]), *pack_words([words[i] for i in part])])
+            out.append([int(packet[part[0]]), block, None, None, pack(np.diff(code_of[part], prepend=np.uint32(0))), *pack_words([words[i] for i in part])])
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
     ids, codes, known, chars = [], [], defaultdict(count().__next__), 0
@@ -160,8 +170,9 @@ def _reassemble(rows: pa.Table) -> pa.Table:
     is_block = rows.column("sizes").is_valid()
     block, packets = rows.filter(is_block), rows.filter(pc.invert(is_block))
     codes, counts, ids = ([unpack(x.as_py()) for x in packets.column(c)] for c in ("codes", "counts", "ids"))
+    codes = [np.cumsum(steps) for steps in codes]
     none = [np.zeros(0, np.uint32)]
-    codes, counts, ids = (np.concatenate(x or none) for x in (codes, counts, ids))
+    codes, counts, ids = (np.concatenate([*none, *x]) for x in (codes, counts, ids))
     n_ids, first = np.zeros(len(codes), np.int32), np.zeros(len(codes), np.int32)
     n_ids[codes], first[codes] = counts, np.cumsum(counts) - counts
     flat, sizes = (unpack(block.column(c)[0].as_py()) for c in ("codes", "sizes"))

@@ -23,7 +23,7 @@ PERCENT = 75
 NEAR = 7  # a cut is the smallest hash among so many words on either side
 # Five bands of two hashes find 98 % of the pairs at the threshold and 99.9 % at 0.87.
 BANDS, ROWS = 5, 2
-MIN_WORDS = 30
+MIN_WORDS = 25
 
 _SEEDS = np.random.default_rng(20240303).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64)
 

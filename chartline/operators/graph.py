@@ -41,7 +41,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(spokes.unionByName(hub))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _signature(edges: DataFrame) -> tuple:
+    """Number of edges and a sum of their hashes, which tell two edge sets apart."""
+    row = edges.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")).alias("hashes")
+    ).first()
+    return row["n"], row["hashes"]
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label (smallest member id) and size for every vertex.
 
     Alternates the large-star and small-star rewrites (Kiveris et al., 2014)
@@ -50,23 +58,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ``b``.  Vertices without edges form components of size 1.
     """
     current = cut_lineage(_canonical(edges))
-    for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        marked = nxt.withColumn("in_new", F.lit(True)).join(
-            current.withColumn("in_old", F.lit(True)), ["a", "b"], "full_outer"
-        )
-        same = marked.where(F.col("in_new").isNull() | F.col("in_old").isNull()).isEmpty()
-        current = nxt
-        if same:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    labels = (
-        _both_ways(current)
-        .groupBy("u")
-        .agg(F.min("v").alias("mv"))
-        .select(F.col("u").alias("id"), F.least("u", "mv").alias("component"))
-    )
+    before, now = None, _signature(current)
+    while now != before and now[0]:
+        current = cut_lineage(_small_star(_large_star(current)))
+        before, now = now, _signature(current)
+    # Every edge now leads from a component's smallest vertex to another member.
+    labels = current.select(F.col("b").alias("id"), F.col("a").alias("component"))
     all_ids = vertices.select("id").distinct().join(labels, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")
     )
@@ -74,33 +71,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     return all_ids.join(sizes, "component").select("id", "component", "component_size")
 
 
-def _exact_scores(damping: float):
-    """Per component: solve (I - d A D^-1) x = 1 densely with numpy."""
-
-    def solve(pdf):
-        import numpy as np
-        import pandas as pd
-
-        ids = pd.unique(pd.concat([pdf["u"], pdf["v"]], ignore_index=True))
-        index = {k: i for i, k in enumerate(ids)}
-        n = len(ids)
-        adj = np.zeros((n, n))
-        adj[pdf["v"].map(index).to_numpy(), pdf["u"].map(index).to_numpy()] = 1.0
-        deg = adj.sum(axis=0)
-        x = np.linalg.solve(np.eye(n) - damping * adj / deg, np.ones(n))
-        return pd.DataFrame({"id": ids, "x": x})
-
-    return solve
-
-
 def pagerank(
-    vertices: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-10,
-    max_iter: int = 500,
-    check_every: int = 5,
-    exact_limit: int = 2048,
+    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, check_every: int = 5
 ) -> DataFrame:
     """PageRank of an undirected, unweighted graph with isolated vertices as dangling nodes.
 
@@ -108,89 +80,46 @@ def pagerank(
     + D/N), where D is the total score of vertices without edges, and sum to
     1.  The uniform part c = (1-d)/N + d*D/N is the same for every vertex and
     isolated vertices score exactly c, which gives c = (1-d) / (N - d*n0) for
-    n0 isolated vertices.  What remains, x = r / c with
-    x(v) = 1 + d * sum x(u)/deg(u), decouples by connected component:
-    components of at most ``exact_limit`` vertices are solved exactly in one
-    task each (a dense solve of bounded size); larger ones are solved by a
-    distributed Chebyshev iteration until the relative change is below ``tol``.
+    n0 isolated vertices.  What remains, x = r / c, solves
+    x(v) = 1 + d * sum x(u)/deg(u) over the vertices with edges.
+
+    With y = D^-1/2 x that becomes (I - d N) y = D^-1/2 1, where
+    N = D^-1/2 A D^-1/2 is symmetric with eigenvalues in [-1, 1], so the
+    spectrum lies in [1 - d, 1 + d].  Chebyshev iteration over that known
+    interval converges at a fixed rate, faster than power iteration, and runs
+    until the relative change is below ``tol``.  A round is one distributed
+    matrix-vector product.
 
     Returns ``id``, ``rank`` and ``degree``.
     """
-    und = _canonical(edges)
-    directed = cut_lineage(_both_ways(und))
+    directed = cut_lineage(_both_ways(_canonical(edges)))
     degrees = cut_lineage(directed.groupBy("u").agg(F.count(F.lit(1)).alias("degree")).withColumnRenamed("u", "id"))
     ids = vertices.select("id").distinct()
-    n = ids.count()
-    connected = degrees.count()
+    n, connected = ids.count(), degrees.count()
     c = (1.0 - damping) / (n - damping * (n - connected)) if n else 0.0
 
-    comps = connected_components(degrees.select("id"), und)
-    labelled = directed.join(comps.select(F.col("id").alias("u"), "component", "component_size"), "u")
-    small = labelled.where(F.col("component_size") <= exact_limit).select("component", "u", "v")
-    exact = small.groupBy("component").applyInPandas(_exact_scores(damping), "id string, x double")
-    large_edges = labelled.where(F.col("component_size") > exact_limit).select("u", "v")
-    iterated = _power_iteration(large_edges, degrees, damping, tol, max_iter, check_every)
-    x = exact.unionByName(iterated).join(degrees, "id")
-    return ids.join(x, "id", "left").select(
-        "id",
-        (F.lit(c) * F.coalesce("x", F.lit(1.0))).alias("rank"),
-        F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"),
-    )
-
-
-def _power_iteration(directed: DataFrame, degrees: DataFrame, damping, tol, max_iter, check_every) -> DataFrame:
-    """Solve x = 1 + d * A D^-1 x on the given edges by Chebyshev iteration.
-
-    With y = D^-1/2 x the system becomes (I - d N) y = D^-1/2 1, where
-    N = D^-1/2 A D^-1/2 is symmetric with eigenvalues in [-1, 1], so the
-    spectrum lies in [1 - d, 1 + d].  Chebyshev iteration over that known
-    interval needs no inner products and converges like conjugate gradients:
-    about 50 rounds to 1e-12 at d = 0.85, against about 170 for plain power
-    iteration.  Each round is one distributed matrix-vector product; edges
-    are hash-partitioned by source once and the vector by vertex, so the
-    joins need no shuffle and a round costs one exchange.
-    """
-    spark = directed.sparkSession
-    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Cached rather than checkpointed: a cached relation keeps its hash
-    # partitioning, which lets every round join without a shuffle.  Its
-    # lineage is short, so a lost block is cheap to recompute.
-    edges = directed.select("u", "v").repartition(n_parts, "u").persist()
-    if edges.isEmpty():
-        edges.unpersist()
-        return spark.createDataFrame([], "id string, x double")
-    deg = F.col("degree").cast("double")
-    state = (
-        edges.select(F.col("u").alias("id"))
-        .distinct()
-        .join(degrees, "id")
-        .select("id", (F.lit(1.0) / F.sqrt(deg)).alias("isd"), F.sqrt(deg).alias("sd"))
-        .withColumns({"y": F.lit(0.0), "r": F.col("isd"), "dk": F.col("isd")})
-        .repartition(n_parts, "id")
-    )
-    state = cut_lineage(state)
-    sigma, delta = 1.0 / damping, damping
-    rho = 1.0 / sigma
-    for i in range(1, max_iter + 1):
-        q = state.select(F.col("id").alias("u"), (F.col("isd") * F.col("dk")).alias("q"))
-        s = edges.join(q, "u").groupBy("v").agg(F.sum("q").alias("s")).withColumnRenamed("v", "id")
-        joined = state.join(s, "id", "left")
-        s_dk = F.col("dk") - damping * F.col("isd") * F.coalesce(F.col("s"), F.lit(0.0))
-        rho_next = 1.0 / (2.0 * sigma - rho)
-        r_next = F.col("r") - s_dk
-        state = joined.select(
+    root = F.sqrt(F.col("degree").cast("double"))
+    state = degrees.select("id", root.alias("sd"), F.lit(0.0).alias("y"), (1 / root).alias("r"), (1 / root).alias("dk"))
+    rho, rounds, change = damping, 0, float("inf") if connected else 0.0
+    while change >= tol:
+        flow = state.select(F.col("id").alias("u"), (F.col("dk") / F.col("sd")).alias("q"))
+        sums = directed.join(flow, "u").groupBy("v").agg(F.sum("q").alias("s")).withColumnRenamed("v", "id")
+        rho_next = 1.0 / (2.0 / damping - rho)
+        r_next = F.col("r") - (F.col("dk") - damping * F.col("s") / F.col("sd"))
+        state = state.join(sums, "id").select(
             "id",
-            "isd",
             "sd",
             (F.col("y") + F.col("dk")).alias("y"),
             r_next.alias("r"),
-            (rho_next * rho * F.col("dk") + (2.0 * rho_next / delta) * r_next).alias("dk"),
+            (rho_next * rho * F.col("dk") + (2.0 * rho_next / damping) * r_next).alias("dk"),
         )
-        rho = rho_next
-        if i % check_every == 0 or i == max_iter:
+        rho, rounds = rho_next, rounds + 1
+        if rounds % check_every == 0:
             state = cut_lineage(state)
             change = state.select(F.max(F.abs(F.col("dk")) / F.abs(F.col("y")))).first()[0]
-            if change is None or change < tol:
-                break
-    edges.unpersist()
-    return state.select("id", (F.col("sd") * F.col("y")).alias("x"))
+    x = state.select("id", (F.col("sd") * F.col("y")).alias("x")).join(degrees, "id")
+    return ids.join(x, "id", "left").select(
+        "id",
+        (F.lit(c) * F.coalesce("x", F.lit(1.0))).alias("rank"),
+        F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"),
+    )

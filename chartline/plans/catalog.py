@@ -80,34 +80,17 @@ def merge_catalog(catalog: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def upsert_catalog(store: TableStore, updates: DataFrame) -> DataFrame:
-    """Merge ``updates`` into the store's ``track_catalog`` table and return the actions.
-
-    The merged result is checkpointed before the table is overwritten, since
-    the merge reads the table it replaces.
-    """
-    store.create("track_catalog")
-    merged = cut_lineage(merge_catalog(store.read("track_catalog"), updates))
-    store.reset("track_catalog")
-    store.append("track_catalog", merged.select(*CATALOG_COLUMNS))
+    """Merge ``updates`` into the store's published ``track_catalog`` and return the actions."""
+    merged = cut_lineage(merge_catalog(store.published("track_catalog"), updates))
+    store.publish("track_catalog", merged.select(*CATALOG_COLUMNS))
     return merged
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the catalog from history, merge this week's rows, and merge them again.
-
-    Returns the actions of the first merge; the second must change nothing.
-    """
-    history = read_table(spark, data_dir, "chart_history")
-    current = read_table(spark, data_dir, "chart_current")
+    """Build the catalog from history and merge this week's rows; returns the action for each track."""
     store = TableStore(spark, new_workdir(spark, "catalog"), {"track_catalog": (CATALOG_SCHEMA, [])})
-    store.create("track_catalog")
-    store.append("track_catalog", catalog_entries(history))
-    updates = catalog_entries(current)
-    actions = upsert_catalog(store, updates)
-    again = upsert_catalog(store, updates)
-    if again.where(F.col("action").isin("inserted", "updated")).count():
-        raise RuntimeError("catalog rerun changed rows")
-    return actions
+    store.publish("track_catalog", catalog_entries(read_table(spark, data_dir, "chart_history")))
+    return upsert_catalog(store, catalog_entries(read_table(spark, data_dir, "chart_current")))
 
 
 VERSION_SCHEMA = T.StructType(
@@ -169,8 +152,8 @@ def merge_versions(dimension: DataFrame, new_rows: DataFrame, source: DataFrame
     Closed versions are kept as they are.  For each track with new rows its
     open version is re-seeded as a row at its ``valid_from`` and versioned
     again together with the new rows, numbering on from the open version.
-    This is exact when a track's new rows are not older than its open
-    version.  Tracks with older new rows are rebuilt from ``source`` (the
+    This is exact when a track's new rows are not older than its latest known
+    row.  Tracks with older new rows are rebuilt from ``source`` (the
     chart rows the dimension was built from) plus the new rows; without a
     source they are merged like the others.
     """
@@ -178,11 +161,9 @@ def merge_versions(dimension: DataFrame, new_rows: DataFrame, source: DataFrame
     open_ = dimension.where(F.col("is_current"))
     rebuild = None
     if source is not None:
+        known = source.groupBy("track_id").agg(F.max("load_timestamp").alias("latest"))
         rebuild = (
-            fresh.join(open_.select("track_id", "valid_from"), "track_id")
-            .where(F.col("load_timestamp") < F.col("valid_from"))
-            .select("track_id")
-            .distinct()
+            fresh.join(known, "track_id").where(F.col("load_timestamp") < F.col("latest")).select("track_id").distinct()
         )
         dimension = dimension.join(rebuild, "track_id", "left_anti")
         open_ = dimension.where(F.col("is_current"))
@@ -210,9 +191,6 @@ def track_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, "chart_history")
     current = read_table(spark, data_dir, "chart_current")
     store = TableStore(spark, new_workdir(spark, "versions"), {"track_versions": (VERSION_SCHEMA, [])})
-    store.create("track_versions")
-    store.append("track_versions", versions(history))
-    merged = cut_lineage(merge_versions(store.read("track_versions"), current, source=history))
-    store.reset("track_versions")
-    store.append("track_versions", merged)
-    return store.read("track_versions")
+    store.publish("track_versions", versions(history))
+    store.publish("track_versions", merge_versions(store.published("track_versions"), current, source=history))
+    return store.published("track_versions")

@@ -1,7 +1,7 @@
 """Table lifecycle, history rollover and the weekly refresh.
 
-The current table holds one partition per transform run (``run_id``); the
-history table is partitioned by archive batch and carries each row's chart week.  Rollover copies
+The current table holds one partition per transform run, named after a unique
+``run_id``; the history table is partitioned by archive batch and carries each row's chart week.  Rollover copies
 every current run into history with dynamic partition overwrite and only then
 empties the current table, so a rerun after a failure between the two steps
 rewrites the same history partitions instead of duplicating them.  The jobs
@@ -9,24 +9,36 @@ assume one writer at a time.
 """
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartline.functions import audit
 from chartline.functions.dates import week_ending
-from chartline.plans.load import LOAD_LAYOUTS, load_files
+from chartline.plans.load import LOAD_LAYOUTS, load_files, loaded_ids
 from chartline.plans.transform import chart_rows
 from chartline.schemas import CHART_COLUMNS
-from chartline.session import new_workdir, read_table
+from chartline.session import cut_lineage, new_workdir, read_table
 from chartline.sources.tables import TableStore, run_id_of
 
 CHART_TABLES = ["raw_tracks", "chart_current", "chart_history"]
 IMPORTED = "imported"
 
+TRANSFORM_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("load_id", T.StringType()),
+        T.StructField("run_time", T.TimestampNTZType()),
+        T.StructField("done", T.BooleanType()),
+        T.StructField("run_id", T.StringType()),
+    ]
+)
+CHART_LAYOUTS = dict(LOAD_LAYOUTS, transform_log=(TRANSFORM_LOG_SCHEMA, ["run_id"]))
+
 
 def chart_store(spark: SparkSession, root: str) -> TableStore:
-    return TableStore(spark, root, LOAD_LAYOUTS)
+    return TableStore(spark, root, CHART_LAYOUTS)
 
 
 def setup_tables(store: TableStore, reset=()) -> None:
@@ -40,6 +52,7 @@ def setup_tables(store: TableStore, reset=()) -> None:
         else:
             store.create(name)
     store.create("load_log")
+    store.create("transform_log")
 
 
 def import_chart_tables(store: TableStore, current: DataFrame = None, history: DataFrame = None) -> None:
@@ -47,7 +60,9 @@ def import_chart_tables(store: TableStore, current: DataFrame = None, history: D
     if current is not None:
         store.append(
             "chart_current",
-            current.select(*CHART_COLUMNS).withColumn("run_id", run_id_of(F.col("load_timestamp"))),
+            current.select(*CHART_COLUMNS).withColumn(
+                "run_id", F.concat(run_id_of(F.col("load_timestamp")), F.lit(f"-{uuid.uuid4().hex}"))
+            ),
         )
     if history is not None:
         store.append(
@@ -119,32 +134,44 @@ def table_setup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_after_setup bigint, rows_after_reset bigint")
 
 
+def transform_new_loads(store: TableStore, run_time: _dt.datetime) -> None:
+    """Transform every loaded but untransformed load into the current table and archive it.
+
+    A run first logs its loads under a unique run id and marks them done at
+    the end.  A run that was cut short is done again under its own id, which
+    replaces what it had written, in the current table and in history.
+    """
+    log = store.read("transform_log")
+    new = cut_lineage(loaded_ids(store).join(log.select("load_id"), "load_id", "left_anti"))
+    if not new.isEmpty():
+        run = new.select("load_id", audit.timestamp_literal(run_time).alias("run_time"), F.lit(False).alias("done"))
+        store.replace_partitions("transform_log", run.withColumn("run_id", F.lit(uuid.uuid4().hex)))
+    open_runs = store.read("transform_log").where(~F.col("done")).select("run_id", "run_time").distinct().collect()
+    for run_id, started in open_runs:  # this run, and any that stopped midway
+        loads = cut_lineage(store.read("transform_log").where(F.col("run_id") == run_id))
+        raw = store.read("raw_tracks").join(loads.select("load_id"), "load_id", "left_semi")
+        store.replace_partitions("chart_current", chart_rows(raw, started).withColumn("run_id", F.lit(run_id)))
+        rollover(store)
+        store.replace_partitions("transform_log", loads.withColumn("done", F.lit(True)))
+
+
 def refresh_week(
     store: TableStore, files: DataFrame, run_time: _dt.datetime = None, on_error: str = "skip"
-) -> dict:
-    """One weekly run: load new files, transform this run's loads, roll the week into history."""
+) -> None:
+    """One weekly run: load new files, transform what is new, roll the week into history."""
     run_time = run_time or audit.run_timestamp()
     setup_tables(store)
-    load_id = load_files(store, files, on_error=on_error, load_time=run_time)
-    new_raw = store.read("raw_tracks").where(F.col("load_id") == load_id)
-    rows = chart_rows(new_raw, run_time)
-    store.append("chart_current", rows.withColumn("run_id", run_id_of(F.col("load_timestamp"))))
-    rolled = rollover(store)
-    return {"load_id": load_id, "rolled_over": rolled}
+    load_files(store, files, on_error=on_error, load_time=run_time)
+    transform_new_loads(store, run_time)
+    rollover(store)
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole weekly flow over landed files and existing chart tables, run twice.
-
-    The second run finds no new files and must change nothing.  Returns the
-    final history table.
-    """
+    """The whole weekly flow over landed files and existing chart tables; returns the history table."""
     store = chart_store(spark, new_workdir(spark, "refresh"))
     setup_tables(store)
     import_chart_tables(
         store, read_table(spark, data_dir, "chart_current"), read_table(spark, data_dir, "chart_history")
     )
-    files = read_table(spark, data_dir, "stage_files", spread=True)
-    refresh_week(store, files)
-    refresh_week(store, files)
+    refresh_week(store, read_table(spark, data_dir, "stage_files"))
     return history_rows(store)

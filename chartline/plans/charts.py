@@ -16,7 +16,7 @@ from chartline.sources import captures as cap
 
 
 def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "playlist_captures", spread=True)
+    return read_table(spark, data_dir, "playlist_captures")
 
 
 def _complete_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def _complete_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per playlist and day: kept pages, item count and completeness."""
-    return cap.snapshots(_captures(spark, data_dir)).drop("pages", "market")
+    return cap.snapshots(_captures(spark, data_dir), keep="none").drop("pages", "market")
 
 
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +215,7 @@ def page_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from chartline.functions.names import snapshot_file_name
 
-    snaps = cap.snapshots(_captures(spark, data_dir))
+    snaps = cap.snapshots(_captures(spark, data_dir), keep="element")
     items = cap.snapshot_items(snaps)
     return items.select(
         "playlist_id",

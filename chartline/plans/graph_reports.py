@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartline.functions import json as js
+from chartline.functions.names import normalize_title
 from chartline.operators.graph import connected_components, pagerank
-from chartline.plans.raw_reports import artist_credits
-from chartline.session import cut_lineage
+from chartline.plans.raw_reports import artist_credits, documents
+from chartline.session import cut_lineage, read_table
 
 
 def _credit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +69,36 @@ def influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     vertices, _ = cocredit_graph(spark, data_dir, pairs)
     ranks = pagerank(vertices, full_cocredit_edges(pairs))
     return ranks.select(F.col("id").alias("artist_id"), "rank", "degree")
+
+
+def song_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One song id for all track ids of a song, across relinked and re-released copies.
+
+    Track ids belong together when they share a recording code, or a
+    normalised title and an artist, also through other track ids.  The song id
+    is the smallest of them.
+    """
+    t = F.col("t")
+    artists = F.transform(js.as_array(t, "$.artists"), lambda a: js.get_string(a, "$.id"))
+    tracks = documents(read_table(spark, data_dir, "raw_tracks")).select(
+        js.get_string(t, "$.id").alias("id"),
+        js.get_string(t, "$.external_ids.isrc").alias("isrc"),
+        js.get_string(t, "$.name").alias("name"),
+        artists.alias("artists"),
+    )
+    tracks = cut_lineage(tracks.where(F.col("id").isNotNull()).distinct())
+    titles = tracks.select("name").distinct().withColumn("title", normalize_title(F.col("name"))).where("title != ''")
+    by_code = tracks.where(F.col("isrc").isNotNull()).select("id", F.struct(F.lit("").alias("artist"), F.col("isrc").alias("text")).alias("shared"))
+    by_title = (
+        tracks.join(titles, "name")
+        .select("id", "title", F.explode("artists").alias("artist"))
+        .where(F.col("artist").isNotNull())
+        .select("id", F.struct(F.concat(F.lit("by "), "artist").alias("artist"), F.col("title").alias("text")).alias("shared"))
+    )
+    keys = cut_lineage(by_code.unionByName(by_title).distinct())
+    first = keys.groupBy("shared").agg(F.min("id").alias("a"))
+    links = keys.join(first, "shared").select("a", F.col("id").alias("b"))
+    songs = connected_components(tracks.select("id"), links)
+    return songs.select(
+        F.col("id").alias("track_id"), F.col("component").alias("song_id"), F.col("component_size").alias("n_track_ids")
+    )

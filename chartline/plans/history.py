@@ -5,7 +5,7 @@ America/Chicago cut-off is the first one strictly after the row's
 ``load_timestamp`` (read as UTC).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartline.functions.dates import week_ending
@@ -192,3 +192,32 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollover_rows(current: DataFrame, history: DataFrame) -> DataFrame:
     """The rolled-over history: history plus every current row, with chart weeks."""
     return with_week(history.select(*CHART_COLUMNS).unionByName(current.select(*CHART_COLUMNS)))
+
+
+def artist_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's longest run of consecutive chart weeks with at least one charting track.
+
+    Weeks without any chart row break no run.  Of equally long runs the
+    earliest counts.
+    """
+    rows = _history(spark, data_dir).unionByName(_current(spark, data_dir))
+    charted = rows.where(F.col("track_id").isNotNull()).select(
+        F.explode(artist_names(F.col("artists"))).alias("artist"), "week_ending"
+    )
+    # One row per chart week, so the numbering is small however large the tables are.
+    weeks = rows.select("week_ending").distinct().withColumn("week", F.row_number().over(Window.orderBy("week_ending")))
+    turn = F.row_number().over(Window.partitionBy("artist").orderBy("week"))
+    runs = (
+        charted.distinct()
+        .join(weeks, "week_ending")
+        .withColumn("run", F.col("week") - turn)
+        .groupBy("artist", "run")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("week_ending").alias("first"), F.max("week_ending").alias("last"))
+    )
+    longest = runs.groupBy("artist").agg(F.min(F.struct((-F.col("n")).alias("n"), "first", "last")).alias("r"))
+    return longest.select(
+        "artist",
+        (-F.col("r.n")).cast("int").alias("longest_streak"),
+        F.col("r.first").alias("streak_start"),
+        F.col("r.last").alias("streak_end"),
+    )

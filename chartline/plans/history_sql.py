@@ -161,3 +161,25 @@ FROM firsts
 
 # Every current row once; a table stored as one file is consumed by the first trigger.
 CHANGE_FEED_SQL = f"SELECT {COLS}, CAST(0 AS BIGINT) AS batch_id FROM chart_current"
+
+ARTIST_STREAKS_SQL = f"""
+WITH b AS (
+    SELECT *, {week_of('load_timestamp')} AS week_ending
+    FROM (SELECT {COLS} FROM chart_history UNION ALL SELECT {COLS} FROM chart_current)
+),
+w AS (SELECT week_ending, row_number() OVER (ORDER BY week_ending) AS week FROM (SELECT DISTINCT week_ending FROM b)),
+n AS (
+    SELECT DISTINCT unnest(string_split(coalesce(artists, ''), ', ')) AS artist, week_ending
+    FROM b WHERE track_id IS NOT NULL
+),
+r AS (
+    SELECT artist, week_ending, week - row_number() OVER (PARTITION BY artist ORDER BY week) AS run
+    FROM n JOIN w USING (week_ending) WHERE artist <> ''
+),
+s AS (
+    SELECT artist, CAST(count(*) AS INT) AS longest_streak, min(week_ending) AS streak_start, max(week_ending) AS streak_end
+    FROM r GROUP BY artist, run
+)
+SELECT * FROM s
+QUALIFY row_number() OVER (PARTITION BY artist ORDER BY longest_streak DESC, streak_start) = 1
+"""

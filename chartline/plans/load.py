@@ -2,16 +2,19 @@
 
 Every matching file is parsed as one JSON array and yields one raw row per
 element: the element's JSON text, a fresh UUID ``row_id``, the run's
-``load_date``, its ``source_path`` and 0-based ``pos``.  A load log (one row
-per file considered) remembers which paths were loaded, so a rerun adds
-nothing, and reports malformed files.
-
-Raw rows are written into a partition named after the load (``load_id``)
-with dynamic partition overwrite: replaying the same load after a failure
-replaces its own partition instead of adding duplicates.
+``load_date``, its ``source_path`` and 0-based ``pos``.  A load log remembers
+which paths were loaded, so a rerun adds nothing.  Malformed files are
+reported there and tried again by every later load, since an upload may still
+be completed.
+
+A load first plans: it logs its paths under its ``load_id``.  It then writes
+its raw rows, and last the outcome for each path, both into partitions named
+after the load.  A load that was cut short stays planned; the next one
+finishes it under its own id, which replaces whatever it had written.
 """
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ from chartline.functions import audit
 from chartline.functions import json as js
 from chartline.functions.names import DEFAULT_SNAPSHOT_GLOB, matches_glob
 from chartline.schemas import LOADED_RAW_SCHEMA
-from chartline.session import new_workdir, read_table
+from chartline.session import cut_lineage, new_workdir, read_table
 from chartline.sources.stage import parse_array
 from chartline.sources.tables import TABLE_LAYOUTS, TableStore
 
@@ -35,6 +38,8 @@ LOAD_LOG_SCHEMA = T.StructType(
     ]
 )
 
+PLANNED = "planned"
+
 LOAD_LAYOUTS = dict(TABLE_LAYOUTS, load_log=(LOAD_LOG_SCHEMA, ["load_id"]))
 
 
@@ -49,12 +54,38 @@ def load_store(spark: SparkSession, root: str) -> TableStore:
     return store
 
 
-def _load_id(candidates: DataFrame) -> str:
-    """A label determined by the set of candidate paths, so a replay reuses it."""
-    fp = candidates.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("path").cast("decimal(20,0)")).alias("h")
-    ).first()
-    return f"load-{fp['n']}-{fp['h'] or 0}"
+def _log_rows(rows: DataFrame, load_time: _dt.datetime, load_id: str, n_elements, status) -> DataFrame:
+    return rows.select(
+        "path",
+        audit.timestamp_literal(load_time).alias("loaded_at"),
+        n_elements.cast("int").alias("n_elements"),
+        status.alias("status"),
+        F.lit(load_id).alias("load_id"),
+    )
+
+
+def _run_load(store: TableStore, files: DataFrame, load_id: str) -> None:
+    """Write the raw rows of a planned load, then the outcome for each of its paths."""
+    planned = cut_lineage(store.read("load_log").where(F.col("load_id") == load_id).select("path", "loaded_at"))
+    load_time = planned.first()["loaded_at"]
+    # Contents are read and parsed once; both writes use the cached result.
+    parsed = (
+        planned.select("path")
+        .join(files, "path", "left")
+        .select("path", parse_array(F.col("content")).alias("arr"))
+        .persist()
+    )
+    try:
+        elements = parsed.where(F.col("arr").isNotNull()).select(
+            F.col("path").alias("source_path"), F.posexplode("arr").alias("pos", "v")
+        )
+        texts = elements.select(js.json_text(F.col("v")).alias("track"), "source_path", F.col("pos").cast("int").alias("pos"))
+        rows = audit.with_audit_columns(texts, load_time).withColumn("load_id", F.lit(load_id))
+        store.replace_partitions("raw_tracks", rows)
+        status = F.when(F.col("arr").isNull(), "malformed").otherwise("loaded")
+        store.replace_partitions("load_log", _log_rows(parsed, load_time, load_id, F.size("arr"), status))
+    finally:
+        parsed.unpersist()
 
 
 def load_files(
@@ -68,50 +99,37 @@ def load_files(
     """Append the elements of not-yet-loaded matching files to the raw table.
 
     ``files`` has ``path`` and ``content`` columns.  With ``on_error="fail"``
-    a matching file that is not a JSON array fails the load and nothing is
+    a new matching file that is not a JSON array fails the load and nothing is
     written; with ``"skip"`` it adds no rows and is logged as malformed.
+    A ``load_id`` that was used before is loaded again in its place.
     Returns the load id (the raw partition written).
     """
     if on_error not in ("fail", "skip"):
         raise ValueError("on_error must be 'fail' or 'skip'")
-    load_time = load_time or audit.run_timestamp()
     matching = files.where(matches_glob(F.col("path"), glob)).select("path", "content")
-    log = store.read("load_log")
-    if load_id is not None:
-        log = log.where(F.col("load_id") != load_id)
-    candidates = matching.join(log.select("path"), "path", "left_anti")
-    # Files are read and parsed once; the load id and both writes use the cached result.
-    parsed = candidates.select("path", parse_array(F.col("content")).alias("arr")).persist()
     if load_id is None:
-        load_id = _load_id(parsed)
+        cut_short = store.read("load_log").where(F.col("status") == PLANNED).select("load_id").distinct()
+        for row in cut_short.collect():  # loads that stopped midway, at most a few
+            _run_load(store, matching, row["load_id"])
+    load_id = load_id or f"load-{uuid.uuid4().hex}"
+    done = store.read("load_log").where((F.col("status") == "loaded") & (F.col("load_id") != load_id))
+    # Only paths are compared with the log; contents are read for new files alone.
+    new = cut_lineage(matching.select("path").join(done.select("path"), "path", "left_anti"))
     if on_error == "fail":
-        bad = parsed.where(F.col("arr").isNull()).select("path").limit(5).collect()
+        contents = new.join(matching, "path")
+        bad = contents.where(parse_array(F.col("content")).isNull()).select("path").limit(5).collect()
         if bad:
-            parsed.unpersist()
             raise MalformedFilesError("not JSON arrays: " + ", ".join(r["path"] for r in bad))
-    rows = parsed.where(F.col("arr").isNotNull()).select(
-        F.col("path").alias("source_path"), F.posexplode("arr").alias("pos", "v")
-    )
-    rows = audit.with_audit_columns(
-        rows.select(js.json_text(F.col("v")).alias("track"), "source_path", F.col("pos").cast("int").alias("pos")),
-        load_time,
-    ).withColumn("load_id", F.lit(load_id))
-    store.replace_partitions("raw_tracks", rows)
-    log_rows = parsed.select(
-        "path",
-        audit.timestamp_literal(load_time).alias("loaded_at"),
-        F.size("arr").cast("int").alias("n_elements"),
-        F.when(F.col("arr").isNull(), "malformed").otherwise("loaded").alias("status"),
-        F.lit(load_id).alias("load_id"),
-    )
-    store.replace_partitions("load_log", log_rows)
-    parsed.unpersist()
+    if not new.isEmpty():
+        plan = _log_rows(new, load_time or audit.run_timestamp(), load_id, F.lit(None), F.lit(PLANNED))
+        store.replace_partitions("load_log", plan)
+        _run_load(store, matching, load_id)
     return load_id
 
 
-def loaded_paths(store: TableStore) -> DataFrame:
-    """Paths whose elements are in the raw table (malformed files excluded)."""
-    return store.read("load_log").where(F.col("status") == "loaded").select("path").distinct()
+def loaded_ids(store: TableStore) -> DataFrame:
+    """Ids of the loads that added files to the raw table."""
+    return store.read("load_log").where(F.col("status") == "loaded").select("load_id").distinct()
 
 
 def raw_rows(store: TableStore, load_id: str = None) -> DataFrame:
@@ -122,13 +140,10 @@ def raw_rows(store: TableStore, load_id: str = None) -> DataFrame:
 
 
 def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every matching landed file into a fresh raw table, then rerun the load.
+    """Load every matching landed file into a fresh raw table and return it.
 
-    The rerun must add nothing.  Malformed files are skipped and logged.
-    Returns the raw table.
+    Malformed files are skipped and logged.
     """
-    files = read_table(spark, data_dir, "stage_files", spread=True)
     store = load_store(spark, new_workdir(spark, "bulk-load"))
-    load_files(store, files, on_error="skip")
-    load_files(store, files, on_error="skip")
+    load_files(store, read_table(spark, data_dir, "stage_files"), on_error="skip")
     return raw_rows(store)

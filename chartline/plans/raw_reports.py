@@ -6,7 +6,7 @@ are not valid JSON are treated as having no track here; the transform and the
 validation job decide what to do with them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartline.functions import dates, durations
@@ -15,7 +15,7 @@ from chartline.functions.names import normalize_title
 from chartline.operators.fingerprint import FINGERPRINT_COLUMNS, bag_fingerprint_aggs
 from chartline.operators.flatten import flatten_array, flatten_object
 from chartline.operators.listagg import collect_name_sets, join_distinct_sorted
-from chartline.operators.pivot import extract_keys, pivot_key_values
+from chartline.operators.pivot import extract_keys
 from chartline.schemas import TRACK_KEYS
 from chartline.session import cut_lineage, new_workdir, read_table
 
@@ -27,7 +27,7 @@ def documents(raw: DataFrame) -> DataFrame:
 
 
 def _tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents(read_table(spark, data_dir, "raw_tracks", spread=True))
+    return documents(read_table(spark, data_dir, "raw_tracks"))
 
 
 def typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,23 +70,21 @@ def pivot_fixed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.where(non_empty).select("row_id", "load_date", *extract_keys(t, TRACK_KEYS))
 
 
-MAX_PIVOT_KEYS = 10000
-
-
 def pivot_discovered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pivot flattened key/value rows over every top-level key present in the data.
+    """One row per non-empty track object with all its top-level keys, whatever they are.
 
-    The key list is the set of distinct key names (schema width, not data
-    volume); it is gathered first so the pivot itself needs no second pass.
-    More than ``MAX_PIVOT_KEYS`` distinct keys would not make a usable table
-    and fail the job.
+    ``keys`` maps each key found to its value as JSON text.  A map takes keys
+    of any spelling and number, and needs no pass over the data to learn them.
     """
-    kv = key_value_rows(spark, data_dir)
-    names = kv.select("key").distinct().limit(MAX_PIVOT_KEYS + 1).collect()
-    if len(names) > MAX_PIVOT_KEYS:
-        raise ValueError(f"more than {MAX_PIVOT_KEYS} distinct keys; pivot by a fixed list instead")
-    keys = sorted(r["key"] for r in names)
-    return pivot_key_values(kv, ["row_id", "load_date"], keys)
+    return keys_as_map(_tracks(spark, data_dir))
+
+
+def keys_as_map(tracks: DataFrame) -> DataFrame:
+    """``row_id``, ``load_date`` and the map ``keys`` of each non-empty object ``t``."""
+    found = js.as_object(F.col("t"))
+    return tracks.where(F.size(found) > 0).select(
+        "row_id", "load_date", F.transform_values(found, lambda _, value: js.json_text(value)).alias("keys")
+    )
 
 
 def artist_names_per_track(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +225,7 @@ def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     texts (row count, total length and two 64-bit hash sums), so loads are
     compared without shuffling their documents against each other.
     """
-    raw = read_table(spark, data_dir, "raw_tracks", spread=True)
+    raw = read_table(spark, data_dir, "raw_tracks")
     loads = raw.groupBy("load_date").agg(*bag_fingerprint_aggs(F.col("track")))
     firsts = loads.groupBy(*FINGERPRINT_COLUMNS).agg(F.min("load_date").alias("original_load"))
     out = loads.join(firsts, FINGERPRINT_COLUMNS).where(F.col("load_date") > F.col("original_load"))
@@ -286,7 +284,7 @@ def artist_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loads_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct loads per chart week of the load time."""
-    raw = read_table(spark, data_dir, "raw_tracks", spread=True)
+    raw = read_table(spark, data_dir, "raw_tracks")
     return raw.groupBy(dates.week_ending(F.col("load_date")).alias("week_ending")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("load_date").alias("n_loads")
     )
@@ -342,8 +340,8 @@ def top_credited_artists(spark: SparkSession, data_dir: str, share: float = 0.00
     approximation bound.
     """
     credits = artist_credits(spark, data_dir).where(F.col("artist_id").isNotNull())
-    counts = credits.groupBy("artist_id").agg(F.count(F.lit(1)).alias("est_credits"))
-    total = credits.select(F.count(F.lit(1))).scalar()
+    counts = cut_lineage(credits.groupBy("artist_id").agg(F.count(F.lit(1)).alias("est_credits")))
+    total = counts.select(F.sum("est_credits")).scalar()
     return counts.where(F.col("est_credits") >= total * F.lit(share))
 
 
@@ -388,7 +386,7 @@ def record_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     Flagged records (with their text, load time and reason) are written to a
     fresh quarantine table under the shared checkpoint folder.
     """
-    raw = read_table(spark, data_dir, "raw_tracks", spread=True)
+    raw = read_table(spark, data_dir, "raw_tracks")
     return quarantine_records(raw, new_workdir(spark, "raw-quarantine"))
 
 
@@ -399,10 +397,11 @@ def artist_credit_share_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     count).  Both counts are partial aggregates, so a hot artist or a hot week
     is reduced on every partition before the shuffle.
     """
-    credits = artist_credits(spark, data_dir).where(F.col("artist_id").isNotNull())
-    loads = _tracks(spark, data_dir).select("row_id", dates.week_ending(F.col("load_date")).alias("week_ending"))
-    weekly = credits.select("row_id", "artist_id").join(loads, "row_id")
-    per_artist = weekly.groupBy("week_ending", "artist_id").agg(F.count(F.lit(1)).alias("n_credits"))
-    per_week = weekly.groupBy("week_ending").agg(F.count(F.lit(1)).alias("week_credits"))
-    out = per_artist.join(per_week, "week_ending")
-    return out.select("week_ending", "artist_id", "n_credits", (F.col("n_credits") / F.col("week_credits")).alias("share"))
+    d = _tracks(spark, data_dir)
+    artists = F.transform(js.as_array(F.col("t"), "$.artists"), lambda a: js.get_string(a, "$.id"))
+    credits = d.select(dates.week_ending(F.col("load_date")).alias("week_ending"), F.explode(artists).alias("artist_id"))
+    per_artist = (
+        credits.where(F.col("artist_id").isNotNull()).groupBy("week_ending", "artist_id").agg(F.count(F.lit(1)).alias("n_credits"))
+    )
+    week_credits = F.sum("n_credits").over(Window.partitionBy("week_ending"))
+    return per_artist.select("week_ending", "artist_id", "n_credits", (F.col("n_credits") / week_credits).alias("share"))

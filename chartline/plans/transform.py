@@ -22,7 +22,7 @@ from chartline.functions import audit, dates, durations
 from chartline.functions import json as js
 from chartline.operators.listagg import collect_name_sets, join_distinct_sorted
 from chartline.schemas import CHART_COLUMNS, CHART_KEY, CHART_SCHEMA
-from chartline.session import new_workdir, read_table
+from chartline.session import cut_lineage, new_workdir, read_table
 from chartline.sources.tables import TableStore, run_id_for, run_id_of
 
 
@@ -114,59 +114,71 @@ def transform_raw_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the rows of this run as read back from the current table.
     """
-    raw = read_table(spark, data_dir, "raw_tracks", spread=True)
+    raw = read_table(spark, data_dir, "raw_tracks")
     load_time = audit.run_timestamp()
     store = TableStore(spark, new_workdir(spark, "transform"))
     append_to_current(store, chart_rows(raw, load_time))
     return read_run(store, load_time)
 
 
-def backfill_range(
-    store: TableStore,
-    raw: DataFrame,
-    start: _dt.datetime,
-    end: _dt.datetime,
-    run_time: _dt.datetime,
-) -> None:
-    """Recompute chart rows for raw rows loaded in [start, end) and replace that range's output.
+BACKFILL_SCHEMA = T.StructType(
+    [f for f in CHART_SCHEMA.fields if f.name in CHART_KEY]
+    + [
+        T.StructField("name_sets", T.ArrayType(T.ArrayType(T.StringType()))),
+        T.StructField("load_date", T.TimestampNTZType()),
+        T.StructField("is_row", T.BooleanType()),
+        T.StructField("load_key", T.StringType()),
+    ]
+)
+BACKFILL_LAYOUT = {"chart_backfill": (BACKFILL_SCHEMA, ["load_key"])}
+BACKFILL_COLUMNS = CHART_KEY[:1] + ["artists"] + CHART_KEY[1:] + ["range_start"]
 
-    Output goes to the ``chart_backfill`` table partitioned by the range start,
-    so a rerun of the same range overwrites its own partition and never
-    duplicates; other ranges are untouched.
-    """
+
+def _in_range(rows: DataFrame, start: _dt.datetime, end: _dt.datetime) -> DataFrame:
     ts = F.col("load_date")
-    in_range = raw.filter((ts >= audit.timestamp_literal(start)) & (ts < audit.timestamp_literal(end)))
-    rows = chart_rows(in_range, run_time).drop("load_timestamp")
-    rows = rows.withColumn("range_start", audit.timestamp_literal(start))
-    rows = rows.withColumn("range_key", run_id_of(F.col("range_start")))
-    store.replace_partitions("chart_backfill", rows)
+    return rows.filter((ts >= audit.timestamp_literal(start)) & (ts < audit.timestamp_literal(end)))
 
 
-BACKFILL_COLUMNS = CHART_KEY[:1] + ["artists"] + CHART_KEY[1:] + ["range_start"]
+def backfill_range(store: TableStore, raw: DataFrame, start: _dt.datetime, end: _dt.datetime) -> None:
+    """Recompute chart rows for raw rows loaded in [start, end) and replace the output of exactly those loads.
+
+    The ``chart_backfill`` table keeps each load's rows in a partition of its
+    own, so ranges may overlap, shrink or lose their raw rows.  A marker row
+    stands in every partition written, so that a load without output replaces
+    its earlier one too.
+    """
+    fields = track_fields(_in_range(raw, start, end)).where(F.size("artist_names") > 0)
+    rows = fields.groupBy("load_date", *CHART_KEY).agg(collect_name_sets(F.col("artist_names")).alias("name_sets"))
+    loads = _in_range(store.read("chart_backfill"), start, end).select("load_date").union(
+        _in_range(raw, start, end).select("load_date")
+    )
+    both = rows.withColumn("is_row", F.lit(True)).unionByName(
+        cut_lineage(loads.distinct()).withColumn("is_row", F.lit(False)), allowMissingColumns=True
+    )
+    store.replace_partitions("chart_backfill", both.withColumn("load_key", run_id_of(F.col("load_date"))))
 
 
-def backfill_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-run the transform over a load-time range, twice, and return the range's rows.
+def backfilled_rows(store: TableStore, start: _dt.datetime, end: _dt.datetime) -> DataFrame:
+    """Chart rows of all loads in [start, end), grouped over the loads."""
+    rows = _in_range(store.read("chart_backfill"), start, end).where("is_row")
+    grouped = rows.groupBy(*CHART_KEY).agg(F.flatten(F.collect_set("name_sets")).alias("name_sets"))
+    return grouped.select(
+        "*",
+        join_distinct_sorted(F.col("name_sets")).alias("artists"),
+        audit.timestamp_literal(start).alias("range_start"),
+    ).select(*BACKFILL_COLUMNS)
 
-    The range is the whole span of loads present in ``raw_tracks``
-    ([first load, last load + 1 microsecond)), so every raw row is covered;
-    the second run must leave exactly one copy of the range's rows.
-    """
-    raw = read_table(spark, data_dir, "raw_tracks", spread=True)
+
+def backfill_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the transform over the whole span of loads and return that range's rows."""
+    raw = read_table(spark, data_dir, "raw_tracks")
     bounds = raw.agg(F.min("load_date").alias("lo"), F.max("load_date").alias("hi")).first()
-    if bounds["lo"] is None:
-        start = end = _dt.datetime(1970, 1, 1)
-    else:
-        start, end = bounds["lo"], bounds["hi"] + _dt.timedelta(microseconds=1)
-    fields = [f for f in CHART_SCHEMA.fields if f.name != "load_timestamp"]
-    schema = T.StructType(
-        fields + [T.StructField("range_start", T.TimestampNTZType()), T.StructField("range_key", T.StringType())]
-    )
-    store = TableStore(spark, new_workdir(spark, "backfill"), {"chart_backfill": (schema, ["range_key"])})
+    start = bounds["lo"] or _dt.datetime(1970, 1, 1)
+    end = (bounds["hi"] or start) + _dt.timedelta(microseconds=1)
+    store = TableStore(spark, new_workdir(spark, "backfill"), BACKFILL_LAYOUT)
     store.create("chart_backfill")
-    for _ in range(2):
-        backfill_range(store, raw, start, end, audit.run_timestamp())
-    return store.read("chart_backfill").select(*BACKFILL_COLUMNS)
+    backfill_range(store, raw, start, end)
+    return backfilled_rows(store, start, end)
 
 
 def chart_rows_sql(spark: SparkSession, raw: DataFrame) -> DataFrame:

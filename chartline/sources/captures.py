@@ -33,21 +33,30 @@ def parse_captures(captures: DataFrame) -> DataFrame:
     )
 
 
-def compact_items(items) -> "F.Column":
-    """Per item: the fields chart reports need, plus the ``{"track": ...}`` wrapper text."""
-    return F.transform(
-        items,
-        lambda it: F.struct(
-            js.get_string(it, "$.track.id").alias("track_id"),
-            js.get_string(it, "$.track.name").alias("track_name"),
-            js.get(it, "$.track.explicit", "boolean").alias("explicit"),
-            (js.get(it, "$.track").isNull() | F.is_variant_null(js.get(it, "$.track"))).alias("null_track"),
-            js.wrap_track(js.get(it, "$.track")).alias("element"),
-        ),
+def _chart_fields(it):
+    return F.struct(
+        js.get_string(it, "$.track.id").alias("track_id"),
+        js.get_string(it, "$.track.name").alias("track_name"),
+        js.get(it, "$.track.explicit", "boolean").alias("explicit"),
+        (js.get(it, "$.track").isNull() | F.is_variant_null(js.get(it, "$.track"))).alias("null_track"),
     )
 
 
-def kept_pages(captures: DataFrame) -> DataFrame:
+def _whole_track(it):
+    return F.struct(js.wrap_track(js.get(it, "$.track")).alias("element"))
+
+
+#: What a page keeps of each item: the fields of chart reports, the
+#: ``{"track": ...}`` wrapper as JSON text, or nothing.
+ITEM_FIELDS = {"chart": _chart_fields, "element": _whole_track, "none": None}
+
+
+def compact_items(items, keep: str) -> "F.Column":
+    fields = ITEM_FIELDS[keep]
+    return F.transform(items, fields) if fields else F.lit(None)
+
+
+def kept_pages(captures: DataFrame, keep: str) -> DataFrame:
     """One row per (playlist, snapshot day, offset): the latest usable capture of that page."""
     usable = parse_captures(captures).where("usable").select(
         "playlist_id",
@@ -58,23 +67,24 @@ def kept_pages(captures: DataFrame) -> DataFrame:
         "market",
         "total",
         F.size("items").alias("n_items"),
-        compact_items(F.col("items")).alias("items"),
+        compact_items(F.col("items"), keep).alias("items"),
     )
     return first_by(
         usable,
         ["playlist_id", "snapshot_date", "page_offset"],
         [desc_time(F.col("requested_at")), asc(F.col("capture_id"))],
-        ["capture_id", "market", "total", "n_items", "items"],
+        ["capture_id", "requested_at", "market", "total", "n_items", "items"],
     )
 
 
-def snapshots(captures: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def snapshots(captures: DataFrame, keep: str = "chart", page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per playlist and day with a usable capture, with its kept pages.
 
     Columns: playlist_id, snapshot_date, total, n_pages, capture_ids, n_items,
     complete, market, pages (array of (page_offset, items) sorted by offset).
+    ``keep`` names what stays of each item (see ``ITEM_FIELDS``).
     """
-    pages = kept_pages(captures)
+    pages = kept_pages(captures, keep)
     snap = pages.groupBy("playlist_id", "snapshot_date").agg(
         F.max(F.when(F.col("page_offset") == 0, F.col("total"))).alias("total"),
         F.count(F.lit(1)).cast("int").alias("n_pages"),

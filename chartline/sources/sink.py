@@ -10,6 +10,7 @@ gets the next free ``_<n>`` suffix instead.
 """
 
 import sys
+import uuid
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -29,12 +30,7 @@ def _filesystem(root: str):
 
 
 def _target_name(fs, path: str, data: bytes) -> str:
-    """``path`` if free or already holding exactly ``data``, else the next free ``_<n>`` name.
-
-    A retried task finds the file its failed attempt wrote with the same
-    bytes and reuses it, so retries never leave a second copy; a different
-    file under the name is never overwritten.
-    """
+    """``path`` if free or already holding exactly ``data``, else the next free ``_<n>`` name."""
     import pyarrow.fs as pafs
 
     stem, dot, ext = path.rpartition(".")
@@ -53,6 +49,22 @@ def _target_name(fs, path: str, data: bytes) -> str:
         n += 1
 
 
+def _write_file(fs, path: str, data: bytes) -> str:
+    """Write under a temporary name, then rename.
+
+    Readers of the folder only ever see whole files, and a task that died
+    midway leaves nothing under the final name for its retry to avoid.
+    """
+    folder, _, name = path.rpartition("/")
+    fs.create_dir(folder, recursive=True)
+    part = f"{folder}/_{name}.{uuid.uuid4().hex}.tmp"
+    with fs.open_output_stream(part) as stream:
+        stream.write(data)
+    target = _target_name(fs, path, data)
+    fs.move(part, target)
+    return target
+
+
 def _writer(root: str):
     def write(batches):
         fs, base = _filesystem(root)
@@ -60,10 +72,7 @@ def _writer(root: str):
             out = []
             for rel, text in zip(pdf["rel_path"], pdf["text"]):
                 data = text.encode("utf-8")
-                target = _target_name(fs, f"{base.rstrip('/')}/{rel}", data)
-                fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                with fs.open_output_stream(target) as stream:
-                    stream.write(data)
+                target = _write_file(fs, f"{base.rstrip('/')}/{rel}", data)
                 out.append((rel, target, len(data)))
             yield pd.DataFrame(out, columns=["rel_path", "written_path", "bytes"])
 

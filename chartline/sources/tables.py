@@ -6,6 +6,8 @@ keeping its schema (a missing table is no error), ``append`` adds rows and
 which makes replays of the same batch idempotent.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,8 @@ HISTORY_PARTITIONS = ["archive_id"]
 RAW_TABLE_SCHEMA = T.StructType(list(LOADED_RAW_SCHEMA.fields) + [T.StructField("load_id", T.StringType())])
 RAW_PARTITIONS = ["load_id"]
 
+POINTER_SCHEMA = "version bigint, folder string"
+
 TABLE_LAYOUTS = {
     "raw_tracks": (RAW_TABLE_SCHEMA, RAW_PARTITIONS),
     "chart_current": (CURRENT_SCHEMA, CURRENT_PARTITIONS),
@@ -107,6 +111,32 @@ class TableStore:
             .parquet(self.path(name))
         )
 
+    def publish(self, name: str, df: DataFrame) -> None:
+        """Replace the whole table by ``df``, which may be computed from it.
+
+        The rows go to a folder of their own, and a pointer to it is added
+        last.  Until then readers see the earlier rows, also after a crash.
+        """
+        folder = uuid.uuid4().hex
+        df.select(*[f.name for f in self.schema(name).fields]).write.parquet(f"{self.path(name)}/{folder}")
+        latest = self._latest(name)
+        pointer = self.spark.createDataFrame([(latest[0] + 1 if latest else 1, folder)], POINTER_SCHEMA)
+        pointer.coalesce(1).write.mode("append").parquet(f"{self.path(name)}-versions")
+
+    def _latest(self, name: str):
+        try:
+            pointers = self.spark.read.schema(POINTER_SCHEMA).parquet(f"{self.path(name)}-versions")
+        except AnalysisException:
+            return None
+        return pointers.orderBy(F.desc("version")).first()
+
+    def published(self, name: str) -> DataFrame:
+        """The rows last published, none when nothing was."""
+        latest = self._latest(name)
+        if latest is None:
+            return self._empty(name)
+        return self.spark.read.schema(self.schema(name)).parquet(f"{self.path(name)}/{latest['folder']}")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 

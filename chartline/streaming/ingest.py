@@ -33,6 +33,8 @@ def stage_stream(
         spark.readStream.option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .option("latestFirst", "false")
+        # A file may land long after newer ones; by default such files are skipped.
+        .option("maxFileAge", "36500d")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

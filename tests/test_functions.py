@@ -152,3 +152,15 @@ def test_wall_clock_values_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert row["t"] == ts
     assert row["w"] == dt.date(2024, 1, 5)
+
+
+def test_keys_of_any_spelling_become_a_map(spark):
+    import json
+
+    from chartline.plans.raw_reports import documents, keys_as_map
+
+    track = {"name": "a", "Name": "b", "we`ird.key": 1, "": None, "list": [1]}
+    rows = [("1", json.dumps({"track": track})), ("2", '{"track": {}}'), ("3", '{"track": null}')]
+    raw = spark.createDataFrame(rows, "row_id string, track string").selectExpr("*", "timestamp_ntz '2024-01-01' load_date")
+    found = {r["row_id"]: r["keys"] for r in keys_as_map(documents(raw)).collect()}
+    assert found == {"1": {"name": '"a"', "Name": '"b"', "we`ird.key": "1", "": "null", "list": "[1]"}}

@@ -64,11 +64,9 @@ def test_pagerank_matches_dense_power_iteration(spark):
     ids, edges = _graph(seed=3)
     v = spark.createDataFrame([(i,) for i in ids], "id string")
     e = spark.createDataFrame(edges, "a string, b string")
-    # Components solved exactly, then the same graph by distributed iteration
-    # (with a smaller damping factor, which converges in fewer rounds).
-    for exact_limit, damping, tol, err in ((2048, 0.85, 1e-10, 1e-12), (1, 0.5, 1e-9, 1e-8)):
+    for damping, tol, err in ((0.85, 1e-12, 1e-12), (0.5, 1e-9, 1e-8)):
         expected, degrees = _pagerank_dense(ids, edges, damping)
-        got = pagerank(v, e, damping=damping, exact_limit=exact_limit, tol=tol).collect()
+        got = pagerank(v, e, damping=damping, tol=tol).collect()
         assert abs(sum(r["rank"] for r in got) - 1.0) < err * len(ids)
         for r in got:
             assert abs(r["rank"] - expected[r["id"]]) < err

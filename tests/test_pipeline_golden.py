@@ -155,12 +155,3 @@ def test_replaying_a_load_replaces_its_own_partition(spark, scratch):
     # A later load of the same files adds nothing.
     load_files(store, files, load_id="batch-000000000008")
     assert store.count("raw_tracks") == 7
-
-
-def test_spreading_only_widens_narrow_scans(spark, scratch):
-    from chartline.session import spread_partitions
-
-    narrow = spark.range(100).coalesce(1)
-    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_partitions(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread_partitions(wide) is wide

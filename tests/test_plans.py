@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from chartline.plans import history, raw_reports
+from chartline.plans import charts, history, raw_reports
 from chartline.plans.transform import chart_rows
 from tests.conftest import data_dir
 
@@ -51,3 +51,12 @@ def test_sql_form_of_the_transform_matches_the_dataframe_form(spark):
         via_sql = chart_rows_sql(spark, raw).collect()
         via_df = chart_rows(raw, dt.datetime(2024, 1, 1)).drop("load_timestamp").collect()
         assert bag(via_sql) == bag(via_df)
+
+
+def test_chart_reports_carry_no_track_texts(spark):
+    for report in (charts.positions, charts.page_assembly):
+        assert "element" not in _plan(report(spark, data_dir("sf0.01")))
+
+
+def test_weekly_credit_shares_need_no_join(spark):
+    assert "Join" not in _plan(raw_reports.artist_credit_share_weekly(spark, data_dir("sf0.01")))

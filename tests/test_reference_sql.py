@@ -65,6 +65,7 @@ CASES = {
     "artist_weekly_top": (history.artist_weekly_top, history_sql.ARTIST_WEEKLY_TOP_SQL),
     "current_vs_last_week": (history.current_vs_last_week, history_sql.CURRENT_VS_LAST_SQL),
     "release_age": (history.release_age, history_sql.RELEASE_AGE_SQL),
+    "artist_streaks": (history.artist_streaks, history_sql.ARTIST_STREAKS_SQL),
     "duration_histogram": (history.duration_histogram, history_sql.DURATION_HISTOGRAM_SQL),
     "rollover": (chart_tables.rollover_history, history_sql.ROLLOVER_SQL),
     "table_setup": (chart_tables.table_setup_counts, history_sql.TABLE_SETUP_SQL),

@@ -90,7 +90,7 @@ def test_first_sightings_and_weekly_counts_survive_restarts(spark, scratch):
     counters.run_first_sightings(spark, src, store, os.path.join(scratch, "ck1"))
     counters.run_weekly_counts(spark, src, store, os.path.join(scratch, "ck2"))
     counters.run_first_sightings(spark, src, store, os.path.join(scratch, "ck1"))
-    seen = {r["track_id"]: (r["first_load"], r["first_title"]) for r in store.read("first_seen").collect()}
+    seen = {r["track_id"]: (r["first_load"], r["first_title"]) for r in counters.first_sightings_result(store).collect()}
     assert seen == {"a": (t1, "A"), "b": (t2, "x")}
     weekly = {r["week_ending"]: (r["n_rows"], r["n_tracks"]) for r in counters.weekly_counts_result(store).collect()}
     assert weekly == {dt.date(2024, 1, 5): (2, 1), dt.date(2024, 1, 12): (3, 2)}
@@ -105,7 +105,7 @@ def test_capture_dedup_catches_late_stored_copies(spark, scratch):
         return (cid, "p", None, url, base + dt.timedelta(minutes=minutes), status, b)
 
     first = [cap(1, 5), cap(2, 6), cap(3, 7, b='{"items": [1]}'), cap(4, 8, status=502)]
-    late = [cap(5, 1), cap(6, 9, url="u2")]
+    late = [cap(5, -11 * 24 * 60), cap(6, 9, url="u2")]  # one copy was requested eleven days earlier
     spark.createDataFrame(first, CAPTURES_SCHEMA).coalesce(1).write.mode("append").parquet(src)
     store = TableStore(spark, os.path.join(scratch, "s"), counters.DEDUP_LAYOUT)
     ck = os.path.join(scratch, "ck")

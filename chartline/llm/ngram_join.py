@@ -71,31 +71,30 @@ def set_id(elements: np.ndarray) -> int:
     return int(mix(elements.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(elements))).view(np.int64)[0])
 
 
-def _describe(batches):
-    for batch in batches:
-        sets = [shingles(word_hashes(t)) for t in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) for s in sets], pa.int64())],
-            ["doc_id", "n_shingles", "node"],
-        )
+def _rows(batches):
+    """A row for each document, under a key of its own and with need -1, and one for each key of its set."""
+    from pyspark import TaskContext
 
-
-def _keys(batches):
+    number = TaskContext.get().partitionId() << 40
     seen = set()  # copies within one task need no keys of their own
     for batch in batches:
-        nodes, needs, keys = [], [], []
-        for text in batch.column("text").to_pylist():
-            elements = shingles(word_hashes(text))
-            node = set_id(elements)
+        sets = [shingles(word_hashes(t)) for t in batch.column("text").to_pylist()]
+        size = len(sets)
+        nodes, keys = [np.array([set_id(s) for s in sets], np.int64)], [np.arange(number, number + size)]
+        needs = [np.full(size, -1, np.int32)]
+        number += size
+        for elements, node in zip(sets, nodes[0].tolist()):
             if len(elements) and node not in seen:
                 seen.add(node)
                 for found, need in keys_and_need(elements):
-                    keys.append(found)
+                    keys.append(found.view(np.int64))
                     nodes.append(np.full(len(found), node))
                     needs.append(np.full(len(found), need, np.int32))
-        if keys:
-            columns = [pa.array(np.concatenate(c)) for c in (nodes, needs, [k.view(np.int64) for k in keys])]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "need", "key"])
+        nodes, needs, keys = (pa.array(np.concatenate(c)) for c in (nodes, needs, keys))
+        rest = len(nodes) - size
+        doc_ids = pa.concat_arrays([batch.column("doc_id"), pa.nulls(rest, batch.schema.field("doc_id").type)])
+        counts = pa.concat_arrays([pa.array([len(s) for s in sets], pa.int64()), pa.nulls(rest, pa.int64())])
+        yield pa.RecordBatch.from_arrays([doc_ids, counts, nodes, needs, keys], ["doc_id", "n_shingles", "node", "need", "key"])
 
 
 def _packed_sets(batches):
@@ -116,19 +115,20 @@ def join_documents(docs: DataFrame) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
-    described = cut_lineage(texts.mapInArrow(_describe, f"doc_id {id_type}, n_shingles long, node long"))
-
+    schema = f"doc_id {id_type}, n_shingles long, node long, need int, key long"
     line = Window.partitionBy("key").orderBy("node")
-    shared = (
-        texts.select("text").mapInArrow(_keys, "node long, need int, key long")
+    folder = new_workdir(docs.sparkSession, "shared-segments")
+    (
+        texts.mapInArrow(_rows, schema)
         .select("*", F.lag("node").over(line).alias("before"), F.lead("node").over(line).alias("after"))
-        .where("before != node or after != node")
-        .select("node", "need", "key")
+        .where("need < 0 or before != node or after != node")
+        .drop("before", "after")
         .distinct()
+        .write.parquet(folder)
     )
-    folder = new_workdir(docs.sparkSession, "shared-segments")
-    shared.write.parquet(folder)
-    shared = docs.sparkSession.read.schema("node long, need int, key long").parquet(folder)
+    stored = docs.sparkSession.read.schema(schema).parquet(folder)
+    described = stored.where("need < 0").select("doc_id", "n_shingles", "node")
+    shared = stored.where("need >= 0").select("node", "need", "key")
     # Keys of one band of a set share their need; a set whose unmatched segments exceed the bound drops out.
     partnered = shared.groupBy("node", "need").agg(F.count(F.lit(1)).alias("found")).where("found >= need")
     keys = cut_lineage(shared.join(partnered.select("node", "need"), ["node", "need"]))

@@ -26,7 +26,7 @@ from chartline.llm.similar_sets import BYTE_VALUES, DOWN, UP, mix, only_ids
 from chartline.session import cut_lineage, new_workdir, read_table
 
 LENGTH = 200
-REACH = 96  # an anchor lies within so many bytes of a string's start
+REACH = 48  # an anchor lies within so many bytes of a string's start
 GRAM = 8
 PIECE = 1 << 20
 
@@ -54,9 +54,9 @@ def _anchors(piece: np.ndarray, count: int) -> tuple:
     hashes = _Hashes(piece)
     at = np.arange(count + REACH - 1)
     low = (hashes.of(at, at + GRAM) >> np.uint64(21) << np.uint64(21)) | at.astype(np.uint64)
-    for step in (1, 2, 4, 8, 16, 32):
+    for step in (1, 2, 4, 8, 16):
         low = np.minimum(low[:-step], low[step:])
-    low = np.minimum(low[: count], low[REACH - 64 : REACH - 64 + count])
+    low = np.minimum(low[:count], low[REACH - 32 : REACH - 32 + count])  # two stretches of 32 cover the reach
     anchor = (low & np.uint64((1 << 21) - 1)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
     last = np.append(first[1:], count) - 1
@@ -161,11 +161,17 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     order = ["lead", "digest", "node", "start"]
     suffixes = chosen.mapInArrow(_suffix_rows, "lead long, digest long, node long, start long")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    compared = cut_lineage(
+    schema = "lead long, digest long, node long, start long, repeated boolean, border boolean"
+    compared = (
         suffixes.repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
-        .mapInArrow(_compare_neighbours, "lead long, digest long, node long, start long, repeated boolean, border boolean")
+        .mapInArrow(_compare_neighbours, schema)
     )
+    # Only borders are compared again, so the others need no contents.
+    contents = [F.when(F.col("border"), F.col(c)).alias(c) for c in ("lead", "digest")]
+    folder = new_workdir(spark, "suffixes")
+    compared.select(*contents, "node", "start", "repeated", "border").write.parquet(folder)
+    compared = spark.read.schema(schema).parquet(folder)
     across = (
         compared.where("border").groupBy("lead", "digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("lead", "digest")
     )

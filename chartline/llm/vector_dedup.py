@@ -244,10 +244,12 @@ def link_vectors(embeddings: DataFrame, shard_size: int = SHARD) -> DataFrame:
         .groupBy("content")
         .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("space").alias("space"), F.first("vector").alias("vector"))
     )
+    # Few rows mean much work here, so tasks are not merged by the size of their data.
+    tasks = int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = distinct.groupBy("space").agg(F.ceil(F.count(F.lit(1)) / F.lit(shard_size)).alias("shards"))
     dealt = cut_lineage(distinct.join(counts, "space").withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards"))))
     graphs = cut_lineage(
-        dealt.groupBy("space", "shard").applyInArrow(
+        dealt.repartition(tasks, "space", "shard").groupBy("space", "shard").applyInArrow(
             _build,
             "space long, shard long, ids array<long>, weights array<long>, vectors binary, layers array<binary>, beam int",
         )
@@ -256,7 +258,7 @@ def link_vectors(embeddings: DataFrame, shard_size: int = SHARD) -> DataFrame:
     blocks = dealt.withColumn("part", part).groupBy("space", "part").applyInArrow(
         _block, "space long, asked array<long>, queries binary"
     )
-    found = cut_lineage(blocks.join(graphs, "space").mapInArrow(_search, "node long, links long, root long"))
+    found = cut_lineage(blocks.join(graphs, "space").repartition(tasks).mapInArrow(_search, "node long, links long, root long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     edges = found.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
     components = connected_components(distinct.select(F.col("node").alias("id")), edges)

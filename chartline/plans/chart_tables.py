@@ -73,10 +73,11 @@ def import_chart_tables(store: TableStore, current: DataFrame = None, history: D
         )
 
 
-def rollover(store: TableStore) -> bool:
+def rollover(store: TableStore, consume=None) -> bool:
     """Archive every row of the current table into history, then empty the current table.
 
-    Returns False (and does nothing) when the current table has no rows.
+    ``consume()``, when given, runs before the table is emptied, for readers
+    such as a change feed that must see its rows first.  Returns False (and does nothing) when the current table has no rows.
     """
     store.create("chart_current")
     store.create("chart_history")
@@ -90,6 +91,8 @@ def rollover(store: TableStore) -> bool:
         }
     )
     store.replace_partitions("chart_history", rows)
+    if consume is not None:
+        consume()
     store.reset("chart_current")
     return True
 
@@ -134,7 +137,7 @@ def table_setup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_after_setup bigint, rows_after_reset bigint")
 
 
-def transform_new_loads(store: TableStore, run_time: _dt.datetime) -> None:
+def transform_new_loads(store: TableStore, run_time: _dt.datetime, consume=None) -> None:
     """Transform every loaded but untransformed load into the current table and archive it.
 
     A run first logs its loads under a unique run id and marks them done at
@@ -151,19 +154,22 @@ def transform_new_loads(store: TableStore, run_time: _dt.datetime) -> None:
         loads = cut_lineage(store.read("transform_log").where(F.col("run_id") == run_id))
         raw = store.read("raw_tracks").join(loads.select("load_id"), "load_id", "left_semi")
         store.replace_partitions("chart_current", chart_rows(raw, started).withColumn("run_id", F.lit(run_id)))
-        rollover(store)
+        rollover(store, consume)
         store.replace_partitions("transform_log", loads.withColumn("done", F.lit(True)))
 
 
 def refresh_week(
-    store: TableStore, files: DataFrame, run_time: _dt.datetime = None, on_error: str = "skip"
+    store: TableStore, files: DataFrame, run_time: _dt.datetime = None, on_error: str = "skip", consume=None
 ) -> None:
-    """One weekly run: load new files, transform what is new, roll the week into history."""
+    """One weekly run: load new files, transform what is new, roll the week into history.
+
+    ``consume()`` runs before the current table is emptied (see :func:`rollover`).
+    """
     run_time = run_time or audit.run_timestamp()
     setup_tables(store)
     load_files(store, files, on_error=on_error, load_time=run_time)
-    transform_new_loads(store, run_time)
-    rollover(store)
+    transform_new_loads(store, run_time, consume)
+    rollover(store, consume)
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="chartline-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chartline-tests-"))
     yield session
 
 

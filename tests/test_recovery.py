@@ -11,6 +11,7 @@ from chartline.plans import catalog, chart_tables, transform
 from chartline.plans import load as loading
 from chartline.sources import stage
 from chartline.sources.tables import TableStore
+from chartline.streaming import feed
 
 DAY = dt.datetime(2024, 5, 1)
 
@@ -87,8 +88,8 @@ def test_transform_cut_short_is_archived_once(spark, landing, monkeypatch):
     land(folder, "chart_a_2024-05-01.json", [element("1")])
     archive, calls = chart_tables.rollover, []
 
-    def crash_after_archiving(store):
-        archive(store)
+    def crash_after_archiving(store, consume):
+        archive(store, consume)
         calls.append(1)
         if len(calls) == 1:
             raise OSError("lost")
@@ -141,3 +142,17 @@ def test_backfill_ranges(spark, scratch):
     assert ids() == ["1", "2", "3", "4", "5", "6"]
     transform.backfill_range(store, raw.where("row_id != '4'"), *days(4, 6))  # one load lost its rows
     assert ids() == ["1", "2", "3", "5", "6"]
+
+
+def test_change_feed_sees_rows_before_they_are_archived(spark, landing, scratch):
+    store, folder = landing
+    feeds = TableStore(spark, os.path.join(scratch, "feed"), feed.FEED_LAYOUT)
+
+    def consume():
+        feed.run_change_feed(spark, store.path("chart_current"), feeds, os.path.join(scratch, "checkpoint"))
+
+    for day in (1, 2):
+        land(folder, f"chart_a_2024-05-0{day}.json", [element(str(day))])
+        chart_tables.refresh_week(store, stage.scan_stage(spark, folder), DAY, consume=consume)
+    assert store.count("chart_current") == 0
+    assert sorted(r["track_id"] for r in feeds.read("change_feed").collect()) == ["1", "2"]

@@ -43,8 +43,10 @@ def stage_stream(
         if archive_uri:
             reader = reader.option("sourceArchiveDir", archive_uri)
     files = reader.text(stage_uri, wholetext=True)
+    # The metadata column escapes names as in a URL, where a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return files.select(
-        relative_path(F.col("_metadata.file_path"), stage_uri).alias("path"),
+        relative_path(path, stage_uri).alias("path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         F.col("value").alias("content"),
     )

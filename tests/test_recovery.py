@@ -12,6 +12,7 @@ from chartline.plans import load as loading
 from chartline.sources import stage
 from chartline.sources.tables import TableStore
 from chartline.streaming import feed
+from chartline.streaming.ingest import run_ingest
 
 DAY = dt.datetime(2024, 5, 1)
 
@@ -156,3 +157,12 @@ def test_change_feed_sees_rows_before_they_are_archived(spark, landing, scratch)
         chart_tables.refresh_week(store, stage.scan_stage(spark, folder), DAY, consume=consume)
     assert store.count("chart_current") == 0
     assert sorted(r["track_id"] for r in feeds.read("change_feed").collect()) == ["1", "2"]
+
+
+def test_bulk_load_and_stream_name_files_alike(spark, landing, scratch):
+    store, folder = landing
+    name = "chart_new + old 100%_2024-05-01.json"
+    land(folder, name, [element("1")])
+    loading.load_files(store, stage.scan_stage(spark, folder))
+    run_ingest(spark, folder, store, os.path.join(scratch, "ingest"))
+    assert paths(store) == [name]

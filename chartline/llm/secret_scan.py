@@ -28,7 +28,7 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CREDENTIAL = re.compile(
-    r"""(?ai:\b(?:pass(?:word|wd|phrase|code)|pwd|secret|credentials?|token|api[_ -]?key))["']?"""
+    r"""(?ai:pass(?:word|wd|phrase|code)|pwd|secret|credentials?|token|api[_ -]?key)["']?"""
     r"""(?:\x20*(?:[:=]|->)\x20*|\x20(?ai:is|was)\x20)["']?([^\x20\x09-\x0D"']+)"""
 )
 
@@ -46,20 +46,38 @@ UNLISTED_WORD = 5.0  # log10 of the words in a large dictionary
 DATE = re.compile(r"(?:(?:19|20)\d\d([-./]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-./]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d)")
 YEAR = re.compile(r"(?:19|20)\d\d")
 REPEAT = re.compile(r"(.{1,4}?)\1{2,}", re.S)
-LETTERS = re.compile(r"[^\W\d_]{3,}")
+JOINERS = "-_.:/,+@#="  # the signs that people put between words, tried first
+#: Numbers, also written with separators; each digit is guessed as a digit.
+NUMBER = re.compile(r"[0-9]+(?:[-.,:/][0-9]+)+|[0-9]{2,}")
+#: Words in usual case, also two joined by a capital (GitHub) or with a short part before or after (e-mail, sign-in).
+WORD = re.compile(
+    r"(?:[^\W\d_]{1,2}[-/])?"
+    r"(?:(?:[A-Z][^\W\d_A-Z]{2,}|[^\W\d_A-Z]{3,})(?:[A-Z][^\W\d_A-Z]{2,})?|[A-Z]{3,})"
+    r"(?:[-/][^\W\d_]{1,2}(?![^\W\d_]))?"
+)
 CONSONANTS = re.compile(r"[bcdfghjklmnpqrstvwxz]{6,}", re.I)
 
 
+def character_cost(value: str) -> float:
+    """log10 of the characters to try at each place, given the classes that ``value`` uses."""
+    digits = any(c.isdigit() for c in value)
+    signs = any(not c.isalnum() for c in value)
+    upper = any(c.isupper() for c in value)
+    other = any(c.isalpha() and not c.isupper() for c in value)
+    return math.log10(max(10, 10 * digits + 33 * signs + 26 * upper + 26 * other))
+
+
 def guess_cost(value: str) -> float:
     """log10 of the guesses needed for ``value``, split at the lowest total cost."""
     low = value.lower()
     plain = low.translate(LOOKALIKES)
     n = len(value)
+    each = character_cost(value)
     best = [0.0] + [math.inf] * n
-    word_ends = {m.start(): m.end() for m in LETTERS.finditer(value) if not CONSONANTS.search(m[0])}
+    word_ends = {m.start(): m.end() for m in WORD.finditer(value) if not CONSONANTS.search(m[0])}
     for i in range(n):
         here = best[i]
-        reach = [(i + 1, 1.0)]  # brute force: ten guesses a character
+        reach = [(i + 1, 1.0 if value[i] in JOINERS else each)]  # brute force
         for size in range(3, 10):
             rank = WORD_RANK.get(low[i : i + size]) or 2 * WORD_RANK.get(plain[i : i + size], 0)
             if rank:
@@ -70,8 +88,10 @@ def guess_cost(value: str) -> float:
             reach.append((m.end(), 4.6))  # days in a century
         if m := YEAR.match(value, i):
             reach.append((m.end(), 2.0))
+        if m := NUMBER.match(value, i):
+            reach.append((m.end(), float(sum(c.isdigit() for c in m[0]))))
         if m := REPEAT.match(value, i):
-            reach.append((m.end(), len(m[1]) + math.log10(len(m[0]) / len(m[1]))))
+            reach.append((m.end(), each * len(m[1]) + math.log10(len(m[0]) / len(m[1]))))
         for row in WALKS:
             for keys in (row, row[::-1]):
                 at, size = keys.find(low[i]), 0

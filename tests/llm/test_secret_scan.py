@@ -1,7 +1,7 @@
 import hashlib
 import re
 
-from chartline.llm.secret_scan import document_secrets, find_secrets, guess_cost, mask_secrets
+from chartline.llm.secret_scan import _mask, document_secrets, find_secrets, guess_cost, mask_secrets, secret_spans
 from tests.conftest import data_dir
 
 
@@ -35,6 +35,21 @@ def test_guess_cost_orders_values():
     assert max(map(guess_cost, easy)) < 9 <= min(map(guess_cost, hard))
 
 
+def test_short_values_and_prefixed_names():
+    # All credentials here are made up for this test.
+    found = {
+        "pwd: kT7$pQ2x": "kT7$pQ2x",
+        "DB_PASSWORD=x9$Kq!7vLz#2": "x9$Kq!7vLz#2",
+        "client_secret: m4$Zr8wQ": "m4$Zr8wQ",
+        "DB_PASSWORD=Tr0ub4dor$9!kQ": "Tr0ub4dor$9!kQ",
+    }
+    for text, value in found.items():
+        assert value in [text[a:b] for a, kind, b in secret_spans(text, 9.0) if kind == 3], text
+    assert _mask("x DB_PASSWORD=Tr0ub4dor$9!kQ y", 9.0) == "x DB_[secret] y"
+    for word in ("optional", "GitHub", "in/out", "sign-in", "10,000", "24-hour", "<required>"):
+        assert secret_spans(f"the token is {word} here", 9.0) == [], word
+
+
 def test_odd_rows(spark):
     # All credentials here are made up for this test.
     rows = [

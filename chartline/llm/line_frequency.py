@@ -2,8 +2,8 @@
 
 Lines that many different documents of one source carry (navigation, notices,
 footers) are not content.  Their normalised text is hashed, the distinct
-documents that hold each hash are counted per source, and lines above the
-limits are taken out.  Documents of which too little is left are rejected.
+documents that hold each hash are counted per source, and lines above either
+limit, a number of documents or a share of them, are taken out.  Documents of which too little is left are rejected.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,7 @@ from chartline.session import cut_lineage, read_table
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SYMBOL_PATTERN = r"[#*$%&|<>]"
+LEAST_DOCS = 10  # that a line needs in a small source
 
 
 def _sum(values: Column) -> Column:
@@ -98,18 +99,20 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 
 def frequent_lines(lines: DataFrame, min_docs: int, min_share: float) -> DataFrame:
-    """Lines in at least ``min_docs`` different documents and ``min_share`` of those of their host.
+    """Lines in at least ``min_docs`` different documents of a host, or in ``min_share`` of them.
 
-    Exact copies of a document count as one document.
+    Exact copies of a document count as one document.  The share lets lines of
+    small hosts count; it needs ``LEAST_DOCS`` documents, as fewer may just
+    quote each other.
     """
     distinct = lines.select("host", "line", "content").distinct()
-    counts = distinct.groupBy("host", "line").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= min_docs)
+    counts = distinct.groupBy("host", "line").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= min(min_docs, LEAST_DOCS))
     hosts = (
         lines.select("host", "content").distinct().groupBy(F.col("host").alias("of_host")).agg(F.count(F.lit(1)).alias("all_docs"))
     )
     return (
         counts.join(hosts, F.col("host") == F.col("of_host"))
-        .where(F.col("docs") >= min_share * F.col("all_docs"))
+        .where((F.col("docs") >= min_docs) | (F.col("docs") >= min_share * F.col("all_docs")))
         .select("host", "line", "docs")
     )
 

@@ -42,6 +42,17 @@ def test_frequent_lines_reject_depleted_documents(spark):
     assert {i for i, ok in kept.items() if not ok} == set(range(30))
 
 
+def test_a_notice_counts_in_small_and_very_large_sources(spark):
+    notice = " ".join(f"notice{j}" for j in range(100))
+    rows = [(i, f"{notice}\n{made_up(i, 60)}", "small") for i in range(12)]
+    rows += [(100 + i, made_up(100 + i, 60), "small") for i in range(18)]
+    rows += [(1000 + i, f"{notice}\n{made_up(1000 + i, 60)}", "large") for i in range(55)]
+    rows += [(2000 + i, made_up(2000 + i, 60), "large") for i in range(6000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    rejected = {r.doc_id for r in line_frequency_rules(df).where("not kept").collect()}
+    assert rejected == {*range(12), *range(1000, 1055)}
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, None, "clash"),

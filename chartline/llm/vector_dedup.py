@@ -3,9 +3,10 @@
 Vectors of one label are dealt to shards of bounded size.  Each shard gets a
 hierarchical navigable small-world graph, built in growing batches; its beam
 width is doubled until a sample of searches finds what brute force finds.
-Every vector is then searched in every shard of its label.  A search walks
-from the top layer to the nearest vectors, and on from there through all
-vectors within the threshold, whose cosine is computed in double precision.
+Every two shards of a label are then searched once, and each shard in itself.
+A search walks from the top layer to the nearest vectors, and on from there
+through all vectors within the threshold, whose cosine is computed in double
+precision.  Each pair found counts once for both of its vectors.
 """
 
 import numpy as np
@@ -137,10 +138,18 @@ class SmallWorld:
         return found
 
     def audit(self, cosine: float) -> None:
-        """Double the beam until sampled searches find what brute force finds."""
-        sample = self.vectors[:: max(1, len(self.vectors) // AUDITED)]
-        there = (sample @ self.vectors.T >= cosine).sum()
-        while sum(map(len, self.within(sample, cosine))) < RECALL * there and self.beam < len(self.vectors):
+        """Double the beam until sampled vectors find, on average, their share of what brute force finds.
+
+        Each vector that has others near it weighs the same, so that a large
+        group does not hide what small ones miss.
+        """
+        at = np.arange(0, len(self.vectors), max(1, len(self.vectors) // AUDITED))
+        there = (self.vectors[at] @ self.vectors.T >= cosine).sum(axis=1) - 1
+        at, there = at[there > 0], there[there > 0]
+        while len(at) and self.beam < len(self.vectors):
+            found = self.within(self.vectors[at], cosine)
+            if np.mean([np.count_nonzero(f != i) for f, i in zip(found, at)] / there) >= RECALL:
+                break
             self.beam *= 2
 
 
@@ -180,42 +189,53 @@ def _build(rows: pa.Table) -> pa.Table:
     )
 
 
+def _links_within(pairs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weight of all vectors linked to each, given found pairs as packed bits; a pair found from one side counts for both."""
+    n = len(weights)
+    links = np.zeros(n, np.int64)
+    for first in range(0, n, 1024):
+        there = np.unpackbits(pairs[first : first + 1024], axis=1, count=n)
+        back = np.unpackbits(pairs[:, first // 8 : first // 8 + 128], axis=1)[:, : len(there)]
+        links[first : first + 1024] = (there | back.T) @ weights
+    return links
+
+
 def _search(batches):
-    """Links of one block of vectors in one shard: how many, and the smallest vector joined to each by them."""
+    """Links between two shards, or within one: their number for each vector, and the smallest vector joined to it by them."""
     for batch in batches:
         for row in batch.to_pylist():
             ids, weights = np.array(row["ids"]), np.array(row["weights"])
             vectors = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
             layers = [np.frombuffer(x, np.int32).reshape(len(ids), LINKS) for x in row["layers"]]
             graph = SmallWorld(vectors, layers, row["beam"])
-            asked = np.array(row["asked"])
+            asked, copies = np.array(row["asked"]), np.array(row["copies"])
             queries = np.frombuffer(row["queries"]).reshape(len(asked), -1)
-            found = [f for part in range(0, len(asked), 256) for f in graph.within(queries[part : part + 256], COSINE)]
-            links = np.array([weights[f].sum() for f in found], np.int64)
             nodes, at = np.unique(np.concatenate([asked, ids]), return_inverse=True)
-            a = np.repeat(at[: len(asked)], [len(f) for f in found])
-            root = _local_roots(a, at[len(asked) :][np.concatenate(found)], len(nodes))
-            joined = np.flatnonzero(root != np.arange(len(nodes)))
+            asked_at, ids_at = at[: len(asked)], at[len(asked) :]
+            every = np.arange(len(nodes))
+            root, links = every, np.zeros(len(nodes), np.int64)
+            within = row["by"] == row["shard"]
+            pairs = np.zeros((len(ids), -(-len(ids) // 8)) if within else 0, np.uint8)
+            for first in range(0, len(asked), 256):
+                found = graph.within(queries[first : first + 256], COSINE)
+                a = np.repeat(np.arange(first, first + len(found)), [len(f) for f in found])
+                b = np.concatenate(found)
+                if within:
+                    bits = np.eye(len(found), len(ids), first, dtype=bool)  # each vector counts itself
+                    bits[a - first, b] = True
+                    pairs[first : first + len(found)] = np.packbits(bits, axis=1)
+                else:
+                    np.add.at(links, asked_at[a], weights[b])
+                    np.add.at(links, ids_at[b], copies[a])
+                root = _local_roots(np.append(asked_at[a], every), np.append(ids_at[b], root), len(nodes))
+            if within:
+                np.add.at(links, ids_at, _links_within(pairs, weights))
+            some = np.flatnonzero(links)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([asked, nodes[joined]])),
-                    pa.array(np.concatenate([links, np.zeros(len(joined), np.int64)])),
-                    pa.array(np.concatenate([asked, nodes[root[joined]]])),
-                ],
-                ["node", "links", "root"],
+                [pa.array(nodes[some]), pa.array(links[some]), pa.array(nodes[root[some]])], ["node", "links", "root"]
             )
 
 
-def _block(rows: pa.Table) -> pa.Table:
-    return pa.table(
-        {
-            "space": rows.column("space")[:1],
-            "asked": [rows.column("node").to_pylist()],
-            "queries": pa.array([_unit(rows.column("vector").to_pylist()).tobytes()], pa.binary()),
-        }
-    )
-
-
 def link_vectors(embeddings: DataFrame, shard_size: int = SHARD) -> DataFrame:
     """Links and component of every vector.
 
@@ -254,11 +274,11 @@ def link_vectors(embeddings: DataFrame, shard_size: int = SHARD) -> DataFrame:
             "space long, shard long, ids array<long>, weights array<long>, vectors binary, layers array<binary>, beam int",
         )
     )
-    part = F.pmod(F.xxhash64("node", F.lit("block")), 4 * F.col("shards"))
-    blocks = dealt.withColumn("part", part).groupBy("space", "part").applyInArrow(
-        _block, "space long, asked array<long>, queries binary"
+    asked = graphs.select(
+        "space", F.col("shard").alias("by"), F.col("ids").alias("asked"), F.col("weights").alias("copies"), F.col("vectors").alias("queries")
     )
-    found = cut_lineage(blocks.join(graphs, "space").repartition(tasks).mapInArrow(_search, "node long, links long, root long"))
+    both = asked.join(graphs, "space").where("by <= shard")
+    found = cut_lineage(both.repartition(tasks).mapInArrow(_search, "node long, links long, root long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     edges = found.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
     components = connected_components(distinct.select(F.col("node").alias("id")), edges)

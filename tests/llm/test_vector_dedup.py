@@ -1,6 +1,7 @@
 import numpy as np
+import pyarrow as pa
 
-from chartline.llm.vector_dedup import SmallWorld, _unit, link_vectors
+from chartline.llm.vector_dedup import LINKS, SmallWorld, _search, _unit, link_vectors
 
 
 def clustered(rng, groups, size, dims=16, noise=0.05):
@@ -31,6 +32,31 @@ def test_graph_finds_nearest_vectors():
     assert sum(map(len, found)) >= 0.98 * sum(map(len, there))
 
 
+def test_pairs_found_from_one_side_count_for_both():
+    # Without links a search sees the first vector only: not itself, nor any other.
+    vectors = _unit([[1.0, 0.0], [1.0, 0.1], [0.0, 1.0]])
+    empty = np.full((3, LINKS), -1, np.int32).tobytes()
+    shard = {"ids": [5, 6, 7], "weights": [1, 2, 1], "vectors": vectors.tobytes(), "layers": [empty], "beam": 16, "shard": 0}
+    asked = {"asked": [5, 6, 7], "copies": [1, 2, 1], "queries": vectors.tobytes(), "by": 0}
+    other = {"asked": [1, 2], "copies": [3, 1], "queries": vectors[1:].tobytes(), "by": 1}
+    within, between = (
+        {n: (k, r) for b in _search([pa.RecordBatch.from_pylist([shard | q])]) for n, k, r in zip(*b.to_pydict().values())}
+        for q in (asked, other)
+    )
+    assert within == {5: (3, 5), 6: (3, 5), 7: (1, 7)}
+    assert between == {1: (1, 1), 5: (3, 1)}
+
+
+def test_audit_sees_small_groups_beside_a_large_one():
+    rng = np.random.default_rng(3)
+    large, small = clustered(rng, 1, 900), np.repeat(rng.normal(size=(50, 16)), 2, axis=0)
+    graph = SmallWorld.build(_unit(np.vstack([large, small]).tolist()))
+    for links in graph.layers:  # no way leads to the small groups
+        links[links >= 900] = -1
+    graph.audit(0.93)
+    assert graph.beam > 16
+
+
 def test_links_match_brute_force_over_shards(spark):
     rng = np.random.default_rng(2)
     vectors = np.vstack([clustered(rng, 30, 8), clustered(rng, 2, 60, noise=0.15), rng.normal(size=(150, 16))])

@@ -152,8 +152,8 @@ def merge_versions(dimension: DataFrame, new_rows: DataFrame, source: DataFrame
     Closed versions are kept as they are.  For each track with new rows its
     open version is re-seeded as a row at its ``valid_from`` and versioned
     again together with the new rows, numbering on from the open version.
-    This is exact when a track's new rows are not older than its latest known
-    row.  Tracks with older new rows are rebuilt from ``source`` (the
+    This is exact when a track's new rows are newer than its latest known
+    row.  Tracks with new rows as old or older are rebuilt from ``source`` (the
     chart rows the dimension was built from) plus the new rows; without a
     source they are merged like the others.
     """
@@ -163,7 +163,7 @@ def merge_versions(dimension: DataFrame, new_rows: DataFrame, source: DataFrame
     if source is not None:
         known = source.groupBy("track_id").agg(F.max("load_timestamp").alias("latest"))
         rebuild = (
-            fresh.join(known, "track_id").where(F.col("load_timestamp") < F.col("latest")).select("track_id").distinct()
+            fresh.join(known, "track_id").where(F.col("load_timestamp") <= F.col("latest")).select("track_id").distinct()
         )
         dimension = dimension.join(rebuild, "track_id", "left_anti")
         open_ = dimension.where(F.col("is_current"))

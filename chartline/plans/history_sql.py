@@ -100,6 +100,10 @@ UNION ALL
 SELECT {COLS}, {week_of('load_timestamp')} AS week_ending FROM chart_current
 """
 
+ARCHIVES_SQL = f"""
+SELECT *, CAST(dense_rank() OVER (ORDER BY week_ending) AS INT) AS archive_no FROM ({ROLLOVER_SQL})
+"""
+
 TABLE_SETUP_SQL = """
 SELECT 'raw_tracks' AS table_name, CAST(0 AS BIGINT) AS rows_after_setup, CAST(0 AS BIGINT) AS rows_after_reset
 UNION ALL SELECT 'chart_current', (SELECT count(*) FROM chart_current), 0

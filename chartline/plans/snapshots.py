@@ -61,33 +61,38 @@ def write_dated_arrays(elements: DataFrame, root: str) -> DataFrame:
 
     One file per snapshot date and source array, so no file grows with the
     size of a day; a run token in each name keeps names from being reused.
+    Files of elements without a date carry none in their name.
     """
     token = uuid.uuid4().hex[:12]
     arrays = elements.groupBy("snapshot_date", "path").agg(
         json_array_text(F.col("element"), F.col("pos")).alias("text")
     )
+    date = F.date_format("snapshot_date", "yyyy-MM-dd")
     rel = F.concat(
-        F.date_format("snapshot_date", "yyyy-MM-dd"),
+        F.coalesce(date, F.lit("undated")),
         F.lit(f"/snap-{token}-"),
         F.abs(F.xxhash64("path")).cast("string"),
-        F.lit("_"),
-        F.date_format("snapshot_date", "yyyy-MM-dd"),
+        F.coalesce(F.concat(F.lit("_"), date), F.lit("")),
         F.lit(".json"),
     )
     return write_named_files(arrays.select(rel.alias("rel_path"), "text"), root)
 
 
-def snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write landed elements as dated array files, then read every written file back."""
-    files = read_table(spark, data_dir, "stage_files")
-    elements = dated_elements(files).where(F.col("snapshot_date").isNotNull())
-    root = new_workdir(spark, "roundtrip")
-    write_dated_arrays(elements, root).count()
+def write_and_read_back(files: DataFrame, root: str) -> DataFrame:
+    """Write the elements of landed files as dated array files under ``root``, then read every written file."""
+    spark = files.sparkSession
+    if not write_dated_arrays(dated_elements(files), root).count():
+        return spark.createDataFrame([], "snapshot_date date, element string")
     back = stage.scan_stage(spark, root, glob="*.json")
     read_back = stage.stage_elements(back, glob="*.json", keep_malformed=False)
     return read_back.select(snapshot_date_from_name(F.col("path")).alias("snapshot_date"), "element")
 
 
+def snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed elements written as dated array files and read back."""
+    return write_and_read_back(read_table(spark, data_dir, "stage_files"), new_workdir(spark, "roundtrip"))
+
+
 def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track elements of landed files and of captured responses, stacked with duplicates."""
     staged = stage.stage_elements(read_table(spark, data_dir, "stage_files"), keep_malformed=False).select(

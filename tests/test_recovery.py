@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from chartline.plans import catalog, chart_tables, transform
+from chartline.plans import catalog, chart_tables, snapshots, transform
 from chartline.plans import load as loading
 from chartline.sources import stage
 from chartline.sources.tables import TableStore
@@ -166,3 +166,23 @@ def test_bulk_load_and_stream_name_files_alike(spark, landing, scratch):
     loading.load_files(store, stage.scan_stage(spark, folder))
     run_ingest(spark, folder, store, os.path.join(scratch, "ingest"))
     assert paths(store) == [name]
+
+
+def test_new_row_as_old_as_the_latest_known_one(spark):
+    def chart(*rows):
+        full = [(title, "A", "1", 5, "00:01:00", 1, None, dt.datetime(2024, 1, day)) for title, day in rows]
+        return spark.createDataFrame(full, transform.CHART_SCHEMA)
+
+    known, new = chart(("b", 1), ("b", 5)), chart(("a", 5))
+    merged = catalog.merge_versions(catalog.versions(known), new, source=known)
+    found = sorted((r["version"], r["song_title"], r["valid_from"].day) for r in merged.collect())
+    assert found == [(1, "b", 1), (2, "a", 5), (3, "b", 5)]
+
+
+def test_undated_snapshot_files_keep_their_elements(spark, scratch):
+    files = [("p/chart_us.json", '[{"track": {"id": "1"}}, {"track": null}]'), ("p/chart_us_2024-05-01.json", '[{"track": {"id": "1"}}]')]
+    df = spark.createDataFrame(files, "path string, content string")
+    rows = [(r["snapshot_date"], r["element"]) for r in snapshots.write_and_read_back(df, os.path.join(scratch, "a")).collect()]
+    one = '{"track":{"id":"1"}}'
+    assert len(rows) == 3 and set(rows) == {(None, '{"track":null}'), (None, one), (DAY.date(), one)}
+    assert snapshots.write_and_read_back(df.limit(0), os.path.join(scratch, "b")).count() == 0

@@ -27,6 +27,29 @@ def with_parsed(df, text: Column, name: str = "doc", strict: bool = True):
     return df.select("*", F.explode(F.array(parse_document(text, strict=strict))).alias(name))
 
 
+# Strings, numbers with an exponent, and all other characters of a JSON text.
+_JSON_PARTS = r'"(?:[^"\\]++|\\.)*+"|-?[0-9.]+[eE][+-]?[0-9]+|[^"]'
+_EXPONENT = r"[0-9][eE][+-]?[0-9]"
+
+
+def plain_numbers(text: Column) -> Column:
+    """JSON text with numbers such as ``1.5e3`` written out, so that equal numbers become equal variants.
+
+    Variants keep numbers with an exponent as doubles and others as decimals.
+    Numbers that a decimal cannot hold exactly stay as they are.
+    """
+
+    def written_out(part):
+        exact = part.try_cast("decimal(38,18)")
+        same = exact.cast("double") == part.try_cast("double")
+        return F.when(part.rlike(r"^-?[0-9.]+[eE]") & same, exact.cast("string")).otherwise(part)
+
+    parts = F.regexp_extract_all(text, F.lit(_JSON_PARTS), F.lit(0))
+    # Most texts have digits around an e only inside strings, after a quote or letter.
+    suspect = text.rlike(r"[:,\[\s]-?[0-9.]*" + _EXPONENT)
+    return F.when(suspect, F.array_join(F.transform(parts, written_out), "")).otherwise(text)
+
+
 def get(v: Column, path: str, type_name: str = "variant") -> Column:
     """Typed path lookup; missing keys, JSON nulls and cast failures give NULL."""
     return F.try_variant_get(v, path, type_name)

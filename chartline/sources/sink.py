@@ -22,7 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WRITTEN_SCHEMA = "rel_path string, written_path string, bytes long"
 
 
-def _filesystem(root: str):
+def filesystem(root: str):
     import pyarrow.fs as pafs
 
     uri = root if "://" in root else ("file://" + root.split(":", 1)[1] if root.startswith("file:") else root)
@@ -67,7 +67,7 @@ def _write_file(fs, path: str, data: bytes) -> str:
 
 def _writer(root: str):
     def write(batches):
-        fs, base = _filesystem(root)
+        fs, base = filesystem(root)
         for pdf in batches:
             out = []
             for rel, text in zip(pdf["rel_path"], pdf["text"]):

@@ -24,6 +24,7 @@ from chartline.session import cut_lineage, new_workdir, read_table
 
 PERCENT = 75
 WHOLE_SETS = 5  # up to this size, similar sets differ in one element at most
+OUTPUT_DOCUMENTS = 500
 SINGLE_ELEMENTS = 64  # below this size, every element is a segment
 
 
@@ -77,7 +78,8 @@ def _rows(batches):
 
     number = TaskContext.get().partitionId() << 40
     seen = set()  # copies within one task need no keys of their own
-    for batch in batches:
+    # A document has up to two keys for every word, so few documents make an output batch.
+    for batch in (b.slice(i, OUTPUT_DOCUMENTS) for b in batches for i in range(0, b.num_rows, OUTPUT_DOCUMENTS)):
         sets = [shingles(word_hashes(t)) for t in batch.column("text").to_pylist()]
         size = len(sets)
         nodes, keys = [np.array([set_id(s) for s in sets], np.int64)], [np.arange(number, number + size)]

@@ -1,6 +1,7 @@
 """Shared parts of the near-duplicate operators: shingle sets, exact verification and grouping."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -106,16 +107,75 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     def linked(x, y):
         return similar(x, y, percent)
 
+    # Sizes alone rule out many pairs before any set is sent.
+    sizes = sets.select("node", F.octet_length("elements").alias("size"))
+    left, right = (sizes.select(F.col("node").alias(n), F.col("size").alias(f"size_{n}")) for n in "ab")
+    near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    pairs = pairs.join(left, "a").join(right, "b").where(near).select("a", "b")
     left = sets.select(F.col("node").alias("a"), F.col("elements").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("elements").alias("y"))
     return pairs.join(left, "a").join(right, "b").where(linked("x", "y")).select("a", "b")
 
 
-def _neighbours(rows: DataFrame, group: str) -> DataFrame:
-    """Pairs of nodes that follow each other within a group, in the order of their ids."""
-    after = F.lead("node").over(Window.partitionBy(group).orderBy("node"))
-    pairs = rows.select(F.col("node").alias("a"), after.alias("b"))
-    return pairs.where("b is not null and a != b").distinct()
+def _neighbours(keys: DataFrame, samples: int, salt: int) -> DataFrame:
+    """Pairs of nodes of different components that follow each other under a shared key.
+
+    Every node takes part with ``samples`` of its keys, chosen alike by all
+    nodes.  The order under each key is random, so that a node of a large group
+    meets a new neighbour with every key.
+    """
+    picks = [F.min(F.struct(F.xxhash64("key", F.lit(salt + i)).alias("order"), "key")).alias(f"pick{i}") for i in range(samples)]
+    picked = (
+        keys.groupBy("node", "component")
+        .agg(*picks)
+        .select("node", "component", F.explode(F.array_distinct(F.array(*[F.col(f"pick{i}")["key"] for i in range(samples)]))).alias("key"))
+    )
+    line = Window.partitionBy("key").orderBy(F.xxhash64("node", "key"), "node")
+    after = F.lead(F.struct("node", "component")).over(line)
+    pairs = picked.select("node", "component", after.alias("after")).where("component != after.component")
+    return pairs.select(F.least("node", "after.node").alias("a"), F.greatest("node", "after.node").alias("b")).distinct()
+
+
+def _open_keys(keys: DataFrame, components: DataFrame) -> DataFrame:
+    """Keys that nodes of several components share, for nodes that have enough of them to link to another component."""
+    placed = keys.join(components, "node")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
+    rows = placed.join(mixed.select("key"), "key")
+    enough = rows.groupBy("node", "need").agg(F.count(F.lit(1)).alias("found")).where("found >= need")
+    return cut_lineage(rows.join(enough, ["node", "need"]).select("node", "key", "need", "component"))
+
+
+def _element_rows(batches):
+    for batch in batches:
+        for node, component, packed in zip(*(c.to_pylist() for c in batch.columns)):
+            elements = np.frombuffer(packed, np.int64)
+            columns = [np.full(len(elements), node), np.full(len(elements), component), np.full(len(elements), len(elements)), elements]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "component", "size", "element"])
+
+
+def _remaining_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair of nodes of different components that can be similar.
+
+    With the elements of all sets in one order, rarest first, two similar sets
+    share one of their first elements: the larger one among as many as it may
+    lack in the smaller one, and one more.  Elements that only one set has
+    come first and match nothing.
+    """
+    rows = sets.select("node", "component", "elements").mapInArrow(_element_rows, "node long, component long, size long, element long")
+    rows = cut_lineage(rows)
+    spread = rows.groupBy("element").agg(F.count(F.lit(1)).alias("spread")).where("spread > 1")
+    line = Window.partitionBy("node").orderBy("spread", "element")
+    shared = rows.join(spread, "element").select(
+        "*", F.row_number().over(line).alias("place"), F.count(F.lit(1)).over(Window.partitionBy("node")).alias("found")
+    )
+    place = F.col("place") + F.col("size") - F.col("found")
+    larger = shared.where(place <= F.floor(F.col("size") * (100 - percent) / 100) + 1)
+    smaller = shared.where(place <= F.floor(F.col("size") * (100 - percent) / (100 + percent)) + 1)
+    left = smaller.select("element", *(F.col(c).alias(f"{c}_a") for c in ("node", "component", "size")))
+    right = larger.select("element", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "size")))
+    fits = (F.col("size_a") <= F.col("size_b")) & (100 * F.col("size_a") >= percent * F.col("size_b"))
+    pairs = left.join(right, "element").where(fits & (F.col("component_a") != F.col("component_b")))
+    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def link_similar(keys: DataFrame, sets: DataFrame, percent: int, samples: int = 8) -> DataFrame:
@@ -125,36 +185,22 @@ def link_similar(keys: DataFrame, sets: DataFrame, percent: int, samples: int =
     when it shares at least ``need`` keys of either side.  Returns ``node`` and
     ``component`` (its smallest node).
 
-    Most members of a large group are linked through a few sampled keys, where
-    each node meets only its neighbour in line.  Every pair that shares enough
-    keys and is not in one component by then is verified after that, so no
-    component is missed.
+    Most members of a large group are linked in a few rounds, in which each
+    node meets one neighbour under each of a few sampled keys.  The rounds end
+    when they link few nodes.  Every pair that can be similar and is not in one
+    component by then is verified after that, so no component is missed.
     """
-    nodes = keys.select(F.col("node").alias("id")).distinct()
-    picks = [F.min(F.struct(F.xxhash64("key", F.lit(i)).alias("order"), "key")).alias(f"pick{i}") for i in range(samples)]
-    picked = (
-        keys.groupBy("node")
-        .agg(*picks)
-        .select("node", F.explode(F.array(*[F.col(f"pick{i}")["key"] for i in range(samples)])).alias("key"))
-        .distinct()
-    )
-    links = cut_lineage(verified_links(_neighbours(picked, "key"), sets, percent))
-    first = connected_components(nodes, links).select(F.col("id").alias("node"), "component")
-    placed = cut_lineage(keys.join(first, "node"))
-
-    mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    open_rows = placed.join(mixed.select("key"), "key")
-    left = open_rows.select("key", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("need").alias("na"))
-    right = open_rows.select("key", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("need").alias("nb"))
-    rest = (
-        left.join(right, "key")
-        .where("ca < cb")
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("shared"), F.max(F.greatest("na", "nb")).alias("need"))
-        .where("shared >= need")
-        .select("a", "b")
-    )
-    more = cut_lineage(verified_links(rest, sets, percent))
-    if more.isEmpty():
-        return first
-    return connected_components(nodes, links.unionByName(more)).select(F.col("id").alias("node"), "component")
+    nodes = cut_lineage(keys.select(F.col("node").alias("id")).distinct())
+    components = nodes.select(F.col("id").alias("node"), F.col("id").alias("component"))
+    links, few, number, searching = None, nodes.count() // 50, 0, True
+    while searching:
+        left = _open_keys(keys, components)
+        found = cut_lineage(verified_links(_neighbours(left, samples, number * samples), sets, percent))
+        searching = found.count() > few
+        if not searching:
+            apart = sets.join(left.select("node", "component").distinct(), "node")
+            found = found.unionByName(cut_lineage(verified_links(_remaining_pairs(apart, percent), sets, percent)))
+        links = found if links is None else links.unionByName(found)
+        components = cut_lineage(connected_components(nodes, links).select(F.col("id").alias("node"), "component"))
+        number += 1
+    return components

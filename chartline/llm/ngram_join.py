@@ -132,8 +132,8 @@ def join_documents(docs: DataFrame) -> DataFrame:
     described = stored.where("need < 0").select("doc_id", "n_shingles", "node")
     shared = stored.where("need >= 0").select("node", "need", "key")
     # Keys of one band of a set share their need; a set whose unmatched segments exceed the bound drops out.
-    partnered = shared.groupBy("node", "need").agg(F.count(F.lit(1)).alias("found")).where("found >= need")
-    keys = cut_lineage(shared.join(partnered.select("node", "need"), ["node", "need"]))
+    found = F.count(F.lit(1)).over(Window.partitionBy("node", "need"))
+    keys = cut_lineage(shared.withColumn("found", found).where("found >= need").drop("found"))
 
     one_each = (
         only_ids(described, "node", keys.select("node").distinct()).groupBy("node").agg(F.min("doc_id").alias("doc_id"))

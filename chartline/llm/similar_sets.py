@@ -117,7 +117,7 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return pairs.join(left, "a").join(right, "b").where(linked("x", "y")).select("a", "b")
 
 
-def _neighbours(keys: DataFrame, samples: int, salt: int) -> DataFrame:
+def _neighbours(keys: DataFrame, components: DataFrame, samples: int, salt: int) -> DataFrame:
     """Pairs of nodes of different components that follow each other under a shared key.
 
     Every node takes part with ``samples`` of its keys, chosen alike by all
@@ -125,35 +125,31 @@ def _neighbours(keys: DataFrame, samples: int, salt: int) -> DataFrame:
     meets a new neighbour with every key.
     """
     picks = [F.min(F.struct(F.xxhash64("key", F.lit(salt + i)).alias("order"), "key")).alias(f"pick{i}") for i in range(samples)]
-    picked = (
-        keys.groupBy("node", "component")
-        .agg(*picks)
-        .select("node", "component", F.explode(F.array_distinct(F.array(*[F.col(f"pick{i}")["key"] for i in range(samples)]))).alias("key"))
-    )
+    chosen = F.array_distinct(F.array(*[F.col(f"pick{i}")["key"] for i in range(samples)]))
+    picked = keys.groupBy("node").agg(*picks).select("node", F.explode(chosen).alias("key")).join(components, "node")
     line = Window.partitionBy("key").orderBy(F.xxhash64("node", "key"), "node")
     after = F.lead(F.struct("node", "component")).over(line)
     pairs = picked.select("node", "component", after.alias("after")).where("component != after.component")
     return pairs.select(F.least("node", "after.node").alias("a"), F.greatest("node", "after.node").alias("b")).distinct()
 
 
-def _open_keys(keys: DataFrame, components: DataFrame) -> DataFrame:
-    """Keys that nodes of several components share, for nodes that have enough of them to link to another component."""
-    placed = keys.join(components, "node")
-    mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    rows = placed.join(mixed.select("key"), "key")
-    enough = rows.groupBy("node", "need").agg(F.count(F.lit(1)).alias("found")).where("found >= need")
-    return cut_lineage(rows.join(enough, ["node", "need"]).select("node", "key", "need", "component"))
+def _open_nodes(keys: DataFrame, components: DataFrame) -> DataFrame:
+    """Nodes with their component that share enough keys with other components to link to one."""
+    line = Window.partitionBy("key")
+    mixed = F.min("component").over(line) != F.max("component").over(line)
+    rows = keys.join(components, "node").withColumn("mixed", mixed).where("mixed")
+    enough = rows.groupBy("node", "need", "component").agg(F.count(F.lit(1)).alias("found")).where("found >= need")
+    return cut_lineage(enough.select("node", "component").distinct())
 
 
 def _element_rows(batches):
     for batch in batches:
-        for node, component, packed in zip(*(c.to_pylist() for c in batch.columns)):
+        for node, packed in zip(*(c.to_pylist() for c in batch.columns)):
             elements = np.frombuffer(packed, np.int64)
-            columns = [np.full(len(elements), node), np.full(len(elements), component), np.full(len(elements), len(elements)), elements]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "component", "size", "element"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(elements), node)), pa.array(elements)], ["node", "element"])
 
 
-def _remaining_pairs(sets: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Every pair of nodes of different components that can be similar.
 
     With the elements of all sets in one order, rarest first, two similar sets
@@ -161,18 +157,24 @@ def _remaining_pairs(sets: DataFrame, percent: int) -> DataFrame:
     lack in the smaller one, and one more.  Elements that only one set has
     come first and match nothing.
     """
-    rows = sets.select("node", "component", "elements").mapInArrow(_element_rows, "node long, component long, size long, element long")
-    rows = cut_lineage(rows)
-    spread = rows.groupBy("element").agg(F.count(F.lit(1)).alias("spread")).where("spread > 1")
-    line = Window.partitionBy("node").orderBy("spread", "element")
-    shared = rows.join(spread, "element").select(
-        "*", F.row_number().over(line).alias("place"), F.count(F.lit(1)).over(Window.partitionBy("node")).alias("found")
+    described = cut_lineage(sets.join(nodes, "node").select("node", "component", (F.octet_length("elements") / 8).cast("int").alias("size")))
+    rows = sets.join(nodes, "node", "left_semi").select("node", "elements").mapInArrow(_element_rows, "node long, element long")
+    spread = F.count(F.lit(1)).over(Window.partitionBy("element"))
+    of_node = Window.partitionBy("node")
+    shared = rows.withColumn("spread", spread).where("spread > 1").select(
+        "node",
+        "element",
+        F.row_number().over(of_node.orderBy("spread", "element")).alias("place"),
+        F.count(F.lit(1)).over(of_node).alias("found"),
     )
     place = F.col("place") + F.col("size") - F.col("found")
-    larger = shared.where(place <= F.floor(F.col("size") * (100 - percent) / 100) + 1)
-    smaller = shared.where(place <= F.floor(F.col("size") * (100 - percent) / (100 + percent)) + 1)
-    left = smaller.select("element", *(F.col(c).alias(f"{c}_a") for c in ("node", "component", "size")))
-    right = larger.select("element", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "size")))
+    lacks = F.col("size") * (100 - percent)
+    first = cut_lineage(shared.join(described, "node").where(place <= F.floor(lacks / 100) + 1).withColumn("place", place))
+    smaller = first.where(F.col("place") <= F.floor(lacks / (100 + percent)) + 1)
+    left, right = (
+        df.select("element", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size")))
+        for df, side in ((smaller, "a"), (first, "b"))
+    )
     fits = (F.col("size_a") <= F.col("size_b")) & (100 * F.col("size_a") >= percent * F.col("size_b"))
     pairs = left.join(right, "element").where(fits & (F.col("component_a") != F.col("component_b")))
     return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
@@ -194,12 +196,11 @@ def link_similar(keys: DataFrame, sets: DataFrame, percent: int, samples: int =
     components = nodes.select(F.col("id").alias("node"), F.col("id").alias("component"))
     links, few, number, searching = None, nodes.count() // 50, 0, True
     while searching:
-        left = _open_keys(keys, components)
-        found = cut_lineage(verified_links(_neighbours(left, samples, number * samples), sets, percent))
+        found = cut_lineage(verified_links(_neighbours(keys, components, samples, number * samples), sets, percent))
         searching = found.count() > few
         if not searching:
-            apart = sets.join(left.select("node", "component").distinct(), "node")
-            found = found.unionByName(cut_lineage(verified_links(_remaining_pairs(apart, percent), sets, percent)))
+            pairs = _remaining_pairs(_open_nodes(keys, components), sets, percent)
+            found = found.unionByName(cut_lineage(verified_links(pairs, sets, percent)))
         links = found if links is None else links.unionByName(found)
         components = cut_lineage(connected_components(nodes, links).select(F.col("id").alias("node"), "component"))
         number += 1

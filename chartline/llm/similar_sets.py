@@ -172,10 +172,13 @@ def _remaining_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFra
     first = cut_lineage(shared.join(described, "node").where(place <= F.floor(lacks / 100) + 1).withColumn("place", place))
     smaller = first.where(F.col("place") <= F.floor(lacks / (100 + percent)) + 1)
     left, right = (
-        df.select("element", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size")))
+        df.select("element", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "place")))
         for df, side in ((smaller, "a"), (first, "b"))
     )
     fits = (F.col("size_a") <= F.col("size_b")) & (100 * F.col("size_a") >= percent * F.col("size_b"))
+    # Of the first element that two sets share, both sides hold what they can still share after it.
+    still = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) + 1
+    fits &= (100 + percent) * still >= percent * (F.col("size_a") + F.col("size_b"))
     pairs = left.join(right, "element").where(fits & (F.col("component_a") != F.col("component_b")))
     return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 

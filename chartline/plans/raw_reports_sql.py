@@ -43,6 +43,20 @@ SELECT track_id,
 FROM names GROUP BY track_id
 """
 
+ALBUM_SCOREBOARD_SQL = f"""
+WITH docs AS ({RAW_DOCS}),
+rows AS (
+    SELECT row_id, load_date, t -> 'album' ->> 'id' AS album_id, t ->> 'id' AS track_id, {rounded("t ->> 'popularity'")} AS popularity,
+           CASE WHEN json_type(t -> 'artists') = 'ARRAY' THEN CAST(t -> 'artists' AS JSON[]) ELSE [] END AS a
+    FROM docs WHERE (t -> 'album' ->> 'id') IS NOT NULL
+),
+names AS (SELECT album_id, string_agg(DISTINCT name, ', ' ORDER BY name) AS artists
+          FROM (SELECT album_id, unnest(a) ->> 'name' AS name FROM rows) GROUP BY album_id)
+SELECT album_id, count(*) AS n_rows, count(DISTINCT track_id) AS n_tracks, coalesce(any_value(artists), '') AS artists,
+       max(popularity) AS top_popularity, avg(popularity) AS avg_popularity, max(load_date) AS last_load
+FROM rows LEFT JOIN names USING (album_id) GROUP BY album_id
+"""
+
 DURATION_TEXTS_SQL = f"""
 WITH docs AS ({RAW_DOCS}),
 v AS (

@@ -3,6 +3,7 @@
 import pytest
 
 from chartline.plans import (
+    album_scores,
     capture_sql,
     catalog,
     chart_tables,
@@ -77,6 +78,7 @@ CASES = {
     "top_credited_artists": (raw_reports.top_credited_artists, raw_reports_sql.TOP_CREDITED_ARTISTS_SQL),
     "distinct_tracks_weekly": (raw_reports.distinct_tracks_weekly_estimate, raw_reports_sql.DISTINCT_TRACKS_WEEKLY_SQL),
     "change_feed": (streams.change_feed, history_sql.CHANGE_FEED_SQL),
+    "album_scoreboard": (album_scores.album_scoreboard, raw_reports_sql.ALBUM_SCOREBOARD_SQL),
     "backfill": (transform.backfill_transform, transform_sql.BACKFILL_SQL),
 }
 

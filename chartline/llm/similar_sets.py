@@ -12,6 +12,7 @@ from chartline.session import cut_lineage
 SHINGLE_WORDS = 5
 MOST_POWERS = 2**20 + 512
 BROADCAST_IDS = 1_000_000
+PARITIES = 4  # numbers of 64 bits that sketch a set
 
 _random = np.random.default_rng(20240101)
 BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -107,16 +108,19 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     def linked(x, y):
         return similar(x, y, percent)
 
-    # Sizes alone rule out many pairs before any set is sent.
-    sizes = sets.select("node", F.octet_length("elements").alias("size"))
-    left, right = (sizes.select(F.col("node").alias(n), F.col("size").alias(f"size_{n}")) for n in "ab")
-    near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    pairs = pairs.join(left, "a").join(right, "b").where(near).select("a", "b")
     left = sets.select(F.col("node").alias("a"), F.col("elements").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("elements").alias("y"))
     return pairs.join(left, "a").join(right, "b").where(linked("x", "y")).select("a", "b")
 
 
+def _of_like_size(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes allow them to be similar, so that the sets of others need not be sent."""
+    sizes = sets.select("node", F.octet_length("elements").alias("size"))
+    left, right = (sizes.select(F.col("node").alias(n), F.col("size").alias(f"size_{n}")) for n in "ab")
+    near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    return pairs.join(left, "a").join(right, "b").where(near).select("a", "b")
+
+
 def _neighbours(keys: DataFrame, components: DataFrame, samples: int, salt: int) -> DataFrame:
     """Pairs of nodes of different components that follow each other under a shared key.
 
@@ -149,6 +153,17 @@ def _element_rows(batches):
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(elements), node)), pa.array(elements)], ["node", "element"])
 
 
+def _described(batches):
+    """Size of each set, and for 256 classes of elements whether it has an odd number of them."""
+    for batch in batches:
+        sets = [np.frombuffer(packed, np.uint8).reshape(-1, 8)[:, 0] for packed in batch.column("elements").to_pylist()]
+        odd = [np.packbits(np.bincount(s, minlength=64 * PARITIES) & 1).view(np.int64) for s in sets]
+        odd = np.array(odd, np.int64).reshape(-1, PARITIES)
+        columns = [batch.column("node"), batch.column("component"), pa.array([len(s) for s in sets], pa.int64())]
+        names = ["node", "component", "size", *(f"odd{i}" for i in range(PARITIES))]
+        yield pa.RecordBatch.from_arrays(columns + [pa.array(odd[:, i].copy()) for i in range(PARITIES)], names)
+
+
 def _remaining_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Every pair of nodes of different components that can be similar.
 
@@ -157,7 +172,9 @@ def _remaining_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFra
     lack in the smaller one, and one more.  Elements that only one set has
     come first and match nothing.
     """
-    described = cut_lineage(sets.join(nodes, "node").select("node", "component", (F.octet_length("elements") / 8).cast("int").alias("size")))
+    odd = [f"odd{i}" for i in range(PARITIES)]
+    schema = ", ".join(f"{c} long" for c in ("node", "component", "size", *odd))
+    described = cut_lineage(sets.join(nodes, "node").select("node", "component", "elements").mapInArrow(_described, schema))
     rows = sets.join(nodes, "node", "left_semi").select("node", "elements").mapInArrow(_element_rows, "node long, element long")
     spread = F.count(F.lit(1)).over(Window.partitionBy("element"))
     of_node = Window.partitionBy("node")
@@ -172,13 +189,16 @@ def _remaining_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFra
     first = cut_lineage(shared.join(described, "node").where(place <= F.floor(lacks / 100) + 1).withColumn("place", place))
     smaller = first.where(F.col("place") <= F.floor(lacks / (100 + percent)) + 1)
     left, right = (
-        df.select("element", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "place")))
+        df.select("element", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "place", *odd)))
         for df, side in ((smaller, "a"), (first, "b"))
     )
     fits = (F.col("size_a") <= F.col("size_b")) & (100 * F.col("size_a") >= percent * F.col("size_b"))
     # Of the first element that two sets share, both sides hold what they can still share after it.
     still = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) + 1
     fits &= (100 + percent) * still >= percent * (F.col("size_a") + F.col("size_b"))
+    # Every class of elements with an odd number in one set only has an element that the sets don't share.
+    apart = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in odd)
+    fits &= (100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
     pairs = left.join(right, "element").where(fits & (F.col("component_a") != F.col("component_b")))
     return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
@@ -199,7 +219,8 @@ def link_similar(keys: DataFrame, sets: DataFrame, percent: int, samples: int =
     components = nodes.select(F.col("id").alias("node"), F.col("id").alias("component"))
     links, few, number, searching = None, nodes.count() // 50, 0, True
     while searching:
-        found = cut_lineage(verified_links(_neighbours(keys, components, samples, number * samples), sets, percent))
+        pairs = _of_like_size(_neighbours(keys, components, samples, number * samples), sets, percent)
+        found = cut_lineage(verified_links(pairs, sets, percent))
         searching = found.count() > few
         if not searching:
             pairs = _remaining_pairs(_open_nodes(keys, components), sets, percent)

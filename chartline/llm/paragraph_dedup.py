@@ -79,12 +79,13 @@ def _elements(batches):
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every run of repeated paragraphs of ``min_words`` words or more.
+    """The passages in runs of repeated paragraphs of ``min_words`` words or more.
 
     Needs ``doc_id`` and ``text``.  Returns ``doc_id``, ``start`` (its first
     word, counted from 0), ``words`` (that repeat), ``component_id`` (the smallest
     ``doc_id`` that has part of the passage) and ``removed`` (false where the
-    passage is the one occurrence that stays).  Documents without repeated
+    passage is the one occurrence that stays; a run that has both is reported in
+    parts, so that one copy of every paragraph stays).  Documents without repeated
     passages have no rows.  Null and empty texts have no paragraphs.  Rows with
     the same id are copies of each other and are reported once; rows without
     an id count as occurrences but are not reported.
@@ -124,13 +125,17 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     order = Window.partitionBy("doc_id").orderBy("place")
     # A single paragraph that was changed does not end a run.
     starts = F.coalesce(F.col("place") - F.lag("place").over(order) > 2, F.lit(True)).cast("int")
-    runs = marked.withColumn("starts", starts).withColumn("run", F.sum("starts").over(order)).groupBy("doc_id", "run").agg(
+    runs = marked.withColumn("starts", starts).withColumn("run", F.sum("starts").over(order))
+    # Within a run, paragraphs that stay and paragraphs that go are reported apart.
+    turns = F.coalesce(F.col("later") != F.lag("later").over(order), F.lit(True)).cast("int")
+    long = F.sum("words").over(Window.partitionBy("doc_id", "run")) >= min_words
+    parts = runs.withColumns({"turns": turns, "long": long}).withColumn("part", F.sum("turns").over(order)).where("long")
+    return parts.groupBy("doc_id", "run", "part").agg(
         F.min("start").alias("start"),
         F.sum("words").alias("words"),
         F.min("owner").alias("component_id"),
         F.max("later").alias("removed"),
-    )
-    return runs.where(F.col("words") >= min_words).select("doc_id", "start", "words", "component_id", "removed")
+    ).select("doc_id", "start", "words", "component_id", "removed")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

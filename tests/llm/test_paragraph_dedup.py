@@ -51,3 +51,19 @@ def test_odd_rows(spark):
     out = [(r.doc_id, r.start, r.words, r.component_id) for r in repeated_passages(df).collect()]
     assert (3, 0, 60, 3) in out and {r[0] for r in out} <= {3, 4}
     assert repeated_passages(df.limit(0)).collect() == []
+
+
+def test_one_copy_of_each_passage_stays(spark):
+    rng = random.Random(12)
+
+    def passage(name, size=80):
+        return " ".join(f"{name}{rng.randrange(10**6)}" for _ in range(size))
+
+    p, q = passage("p"), passage("q")
+    df = spark.createDataFrame([(1, q), (2, f"{p} {q}"), (3, p)], "doc_id long, text string")
+    kept = {1: q.split(), 2: f"{p} {q}".split(), 3: p.split()}
+    for r in repeated_passages(df).where("removed").collect():
+        kept[r.doc_id][r.start : r.start + r.words] = [None] * r.words
+    left = {w for words in kept.values() for w in words if w}
+    assert left == set(p.split()) | set(q.split())
+    assert sum(w is None for words in kept.values() for w in words) > 100

@@ -19,7 +19,8 @@ from chartline.session import cut_lineage, read_table
 
 COSINE = 0.93
 SHARD = 16_384
-LINKS = 24  # neighbours of a vector in one layer
+LINKS = 32  # neighbours of a vector in one layer
+CHOSEN = 24  # of them taken at a time; the others stay free, so that lists are seldom chosen anew
 BUILD_BEAM = 48
 LAYER_SHARE = 1 / 16  # of the vectors in a layer that are in the next one too
 AUDITED = 64
@@ -31,6 +32,7 @@ class SmallWorld:
 
     def __init__(self, vectors: np.ndarray, layers: list, beam: int = 16):
         self.vectors, self.layers, self.beam = vectors, layers, beam
+        self.near = vectors.astype(np.float32)  # for finding the way; links are decided by the vectors themselves
 
     @classmethod
     def build(cls, vectors: np.ndarray) -> "SmallWorld":
@@ -44,7 +46,7 @@ class SmallWorld:
             new = np.arange(done, min(n, done + min(done, 512)))
             start = np.zeros((len(new), 1), np.int64)
             for layer in range(top[0], -1, -1):
-                near = graph._beam(layer, vectors[new], start, BUILD_BEAM if layer <= top[new].max() else 4)
+                near = graph._beam(layer, graph.near[new], start, BUILD_BEAM if layer <= top[new].max() else 4)
                 start = np.where(near >= 0, near, 0)[:, :4]
                 here = top[new] >= layer
                 graph._connect(layer, new[here], near[here])
@@ -57,7 +59,7 @@ class SmallWorld:
         seen = np.zeros((len(queries), len(self.vectors) + 1), bool)
         seen[:, -1] = True
         beam = np.full((len(queries), width), -1, np.int64)
-        score = np.full((len(queries), width), -np.inf)
+        score = np.full((len(queries), width), -np.inf, np.float32)
         opened = np.ones((len(queries), width), bool)
         fresh = start
         while True:
@@ -65,7 +67,7 @@ class SmallWorld:
             fresh[:, 1:][fresh[:, 1:] == fresh[:, :-1]] = -1
             fresh = np.where(seen[rows, fresh], -1, fresh)
             seen[rows, fresh] = True
-            value = np.where(fresh >= 0, np.einsum("qkd,qd->qk", self.vectors[fresh], queries), -np.inf)
+            value = np.where(fresh >= 0, (self.near[fresh] @ queries[:, :, None])[:, :, 0], -np.inf)
             all_ids, all_scores = np.hstack([beam, fresh]), np.hstack([score, value])
             all_open = np.hstack([opened, fresh < 0])
             best = np.argsort(-all_scores, axis=1, kind="stable")[:, :width]
@@ -83,35 +85,54 @@ class SmallWorld:
         """Link new vectors to near ones, those of their own batch included, spread over all directions."""
         if not len(new):
             return
-        links, vectors = self.layers[layer], self.vectors
+        links, vectors = self.layers[layer], self.near
         among = vectors[new] @ vectors[new].T
         np.fill_diagonal(among, -np.inf)
         mates = np.argsort(-among, axis=1)[:, :LINKS]
         mates = np.where(np.take_along_axis(among, mates, 1) > -np.inf, new[mates], -1)
         both = np.hstack([near, mates])
         links[new] = self._spread(vectors[new], both)
-        for a, row in zip(new, links[new]):
-            for b in row[row >= 0]:
-                free = np.flatnonzero(links[b] < 0)
-                if a in links[b]:
-                    continue
-                if len(free):
-                    links[b, free[0]] = a
-                else:
-                    links[b] = self._spread(vectors[b : b + 1], np.append(links[b], a)[None, :].astype(np.int64))[0]
+        self._link_back(layer, np.repeat(new, LINKS), links[new].ravel())
+
+    def _link_back(self, layer: int, a: np.ndarray, b: np.ndarray) -> None:
+        """Let each of ``b`` link to its ``a`` too; where links run out, some are given up for good directions."""
+        links = self.layers[layer]
+        there = b >= 0
+        a, b = a[there], b[there]
+        there = (links[b] == a[:, None]).any(axis=1)
+        a, b = a[~there], b[~there]
+        if not len(a):
+            return
+        score = np.einsum("kd,kd->k", self.near[a], self.near[b])
+        order = np.lexsort((-score, b))
+        a, b = a[order], b[order]
+        of, first, count = np.unique(b, return_index=True, return_counts=True)
+        place = np.arange(len(b)) - np.repeat(first, count)
+        near = place < LINKS
+        added = np.full((len(of), LINKS), -1, np.int32)
+        added[np.repeat(np.arange(len(of)), count)[near], place[near]] = a[near]
+        both = np.hstack([links[of], added])
+        both = np.take_along_axis(both, np.argsort(both < 0, axis=1, kind="stable"), 1)
+        full = both[:, LINKS] >= 0
+        links[of[~full]] = both[~full, :LINKS]
+        of, both = of[full], both[full]
+        for at in range(0, len(of), 1024):
+            part = slice(at, at + 1024)
+            width = (both[part] >= 0).sum(axis=1).max()
+            links[of[part]] = self._spread(self.near[of[part]], both[part, :width])
 
     def _spread(self, of: np.ndarray, near: np.ndarray) -> np.ndarray:
-        """Up to LINKS neighbours: first those nearer to the vector than to any chosen one, then the nearest others."""
-        score = np.where(near >= 0, np.einsum("qkd,qd->qk", self.vectors[near], of), -np.inf)
+        """Up to CHOSEN neighbours: first those nearer to the vector than to any chosen one, then the nearest others."""
+        score = np.where(near >= 0, (self.near[near] @ of[:, :, None])[:, :, 0], -np.inf)
         order = np.argsort(-score, axis=1, kind="stable")
         near, score = np.take_along_axis(near, order, 1), np.take_along_axis(score, order, 1)
-        points = self.vectors[near]
-        between = np.einsum("qid,qjd->qij", points, points)
+        points = self.near[near]
+        between = points @ points.transpose(0, 2, 1)
         chosen = np.zeros(near.shape, bool)
         for i in range(near.shape[1]):
             hidden = (chosen & (between[:, i] > score[:, i : i + 1])).any(axis=1)
-            chosen[:, i] = (near[:, i] >= 0) & ~hidden & (chosen.sum(axis=1) < LINKS - LINKS // 3)
-        rank = np.argsort(~chosen, axis=1, kind="stable")[:, :LINKS]
+            chosen[:, i] = (near[:, i] >= 0) & ~hidden & (chosen.sum(axis=1) < CHOSEN - CHOSEN // 3)
+        rank = np.argsort(~chosen, axis=1, kind="stable")[:, :CHOSEN]
         out = np.take_along_axis(near, rank, 1)
         if out.shape[1] < LINKS:
             out = np.hstack([out, np.full((len(out), LINKS - out.shape[1]), -1)])
@@ -121,7 +142,7 @@ class SmallWorld:
         """For each query, the vectors found at ``cosine`` or more."""
         start = np.zeros((len(queries), 1), np.int64)
         for layer in range(len(self.layers) - 1, -1, -1):
-            near = self._beam(layer, queries, start, self.beam)
+            near = self._beam(layer, queries.astype(np.float32), start, self.beam)
             start = np.where(near >= 0, near, 0)
         found = []
         for query, first in zip(queries, start):

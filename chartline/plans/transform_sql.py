@@ -36,3 +36,20 @@ GROUP BY ALL
 BACKFILL_SQL = f"""
 SELECT *, (SELECT min(load_date) FROM raw_tracks) AS range_start FROM ({CHART_ROWS_SQL})
 """
+
+# Every distinct chart row that the documents give or the chart tables hold, and where it is found.
+CHART_AUDIT_SQL = f"""
+WITH both_sides AS (
+    SELECT *, true AS from_raw, NULL::TIMESTAMP AS load_timestamp FROM ({CHART_ROWS_SQL})
+    UNION ALL BY NAME SELECT *, false AS from_raw FROM chart_history
+    UNION ALL BY NAME SELECT *, false AS from_raw FROM chart_current
+)
+SELECT
+    song_title, artists, track_id, popularity, song_duration_mins, track_number, release_date,
+    CASE WHEN bool_and(from_raw) THEN 'raw_only' WHEN bool_or(from_raw) THEN 'both' ELSE 'chart_only' END AS status,
+    count(*) FILTER (NOT from_raw) AS n_chart_rows,
+    min(load_timestamp) AS first_charted,
+    max(load_timestamp) AS last_charted
+FROM both_sides
+GROUP BY ALL
+"""

@@ -6,6 +6,7 @@ from chartline.plans import (
     album_scores,
     capture_sql,
     catalog,
+    chart_audit,
     chart_tables,
     charts,
     capture_reports,
@@ -79,6 +80,7 @@ CASES = {
     "distinct_tracks_weekly": (raw_reports.distinct_tracks_weekly_estimate, raw_reports_sql.DISTINCT_TRACKS_WEEKLY_SQL),
     "change_feed": (streams.change_feed, history_sql.CHANGE_FEED_SQL),
     "album_scoreboard": (album_scores.album_scoreboard, raw_reports_sql.ALBUM_SCOREBOARD_SQL),
+    "chart_audit": (chart_audit.chart_reconciliation, transform_sql.CHART_AUDIT_SQL),
     "backfill": (transform.backfill_transform, transform_sql.BACKFILL_SQL),
 }
 

@@ -9,8 +9,10 @@ the value into words, dates, repeats, keyboard walks and brute-force spans at
 the lowest total cost, and values above a limit are secrets.
 """
 
+import itertools
 import math
 import re
+from bisect import bisect_right
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +42,18 @@ COMMON_WORDS = (
 WORD_RANK = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
 #: Keys that lie side by side, and the two orders that people type out.
 WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "qwertzuiop", "yxcvbnm", "azertyuiop", "abcdefghijklmnopqrstuvwxyz")
+#: Each key's places in the walks of either direction.
+PLACES = {}
+for _row in WALKS:
+    for _keys in (_row, _row[::-1]):
+        for _at, _key in enumerate(_keys):
+            PLACES.setdefault(_key, []).append((_keys, _at))
 #: Digits and signs that stand for letters.
 LOOKALIKES = str.maketrans("013457@$", "oleastas")
 UNLISTED_WORD = 5.0  # log10 of the words in a large dictionary
 DATE = re.compile(r"(?:(?:19|20)\d\d([-./]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-./]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d)")
 YEAR = re.compile(r"(?:19|20)\d\d")
-REPEAT = re.compile(r"(.{1,4}?)\1{2,}", re.S)
+LONGEST_REPEATED = 4
 JOINERS = "-_.:/,+@#="  # the signs that people put between words, tried first
 #: Numbers, also written with separators; each digit is guessed as a digit.
 NUMBER = re.compile(r"[0-9]+(?:[-.,:/][0-9]+)+|[0-9]{2,}")
@@ -67,6 +75,31 @@ def character_cost(value: str) -> float:
     return math.log10(max(10, 10 * digits + 33 * signs + 26 * upper + 26 * other))
 
 
+def number_ends(value: str) -> dict:
+    """For each digit from which a number goes on, the number's end and the digits up to there."""
+    ends = {}
+    for m in NUMBER.finditer(value):
+        digits = 0
+        for i in range(m.end() - 1, m.start() - 1, -1):
+            if value[i] in "0123456789":
+                digits += 1
+                if digits > 1:
+                    ends[i] = m.end(), float(digits)
+    return ends
+
+
+def repeat_ends(value: str) -> dict:
+    """For each place where up to four characters stand three times or more in a row: their number and the end."""
+    ends = {}
+    for size in range(LONGEST_REPEATED, 0, -1):  # the shortest is kept
+        same = 0  # characters from here on that equal the one ``size`` places later
+        for i in range(len(value) - size - 1, -1, -1):
+            same = same + 1 if value[i] == value[i + size] else 0
+            if same >= 2 * size:
+                ends[i] = size, i + size * (1 + same // size)
+    return ends
+
+
 def guess_cost(value: str) -> float:
     """log10 of the guesses needed for ``value``, split at the lowest total cost."""
     low = value.lower()
@@ -75,6 +108,7 @@ def guess_cost(value: str) -> float:
     each = character_cost(value)
     best = [0.0] + [math.inf] * n
     word_ends = {m.start(): m.end() for m in WORD.finditer(value) if not CONSONANTS.search(m[0])}
+    numbers, repeats = number_ends(value), repeat_ends(value)
     for i in range(n):
         here = best[i]
         reach = [(i + 1, 1.0 if value[i] in JOINERS else each)]  # brute force
@@ -88,17 +122,17 @@ def guess_cost(value: str) -> float:
             reach.append((m.end(), 4.6))  # days in a century
         if m := YEAR.match(value, i):
             reach.append((m.end(), 2.0))
-        if m := NUMBER.match(value, i):
-            reach.append((m.end(), float(sum(c.isdigit() for c in m[0]))))
-        if m := REPEAT.match(value, i):
-            reach.append((m.end(), each * len(m[1]) + math.log10(len(m[0]) / len(m[1]))))
-        for row in WALKS:
-            for keys in (row, row[::-1]):
-                at, size = keys.find(low[i]), 0
-                while at >= 0 and i + size < n and at + size < len(keys) and keys[at + size] == low[i + size]:
-                    size += 1
-                if size >= 4:
-                    reach.append((i + size, math.log10(2 * len(WALKS) * len(row))))
+        if i in numbers:
+            reach.append(numbers[i])
+        if i in repeats:
+            size, end = repeats[i]
+            reach.append((end, each * size + math.log10((end - i) / size)))
+        for keys, at in PLACES.get(low[i], ()):
+            size = 1
+            while i + size < n and at + size < len(keys) and keys[at + size] == low[i + size]:
+                size += 1
+            if size >= 4:
+                reach.append((i + size, math.log10(2 * len(WALKS) * len(keys))))
         for end, cost in reach:
             if end <= n:
                 best[end] = min(best[end], here + cost)
@@ -110,11 +144,14 @@ def secret_spans(text: str, min_cost: float) -> list:
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(spans)
+    spans.sort()
+    starts, reach = [a for a, _, _ in spans], list(itertools.accumulate((b for _, _, b in spans), max))
     for m in CREDENTIAL.finditer(text):
         start, value = m.start(1), m[1].rstrip(".,;:!?)")
         end = start + len(value)
-        if len(value) >= 6 and not any(a <= start and end <= b for a, _, b in known) and guess_cost(value) >= min_cost:
+        before = bisect_right(starts, start)
+        known = before and reach[before - 1] >= end
+        if len(value) >= 6 and not known and guess_cost(value) >= min_cost:
             spans.append((start, 3, end))
     return sorted(spans)
 

@@ -1,6 +1,13 @@
+import functools
 import hashlib
+import math
+import random
 import re
+import time
 
+import pytest
+
+from chartline.llm import secret_scan
 from chartline.llm.secret_scan import _mask, document_secrets, find_secrets, guess_cost, mask_secrets, secret_spans
 from tests.conftest import data_dir
 
@@ -35,6 +42,54 @@ def test_guess_cost_orders_values():
     assert max(map(guess_cost, easy)) < 9 <= min(map(guess_cost, hard))
 
 
+def least_cost(value):
+    """The cost of the cheapest split, trying every one that the rules allow at each place."""
+    low, each = value.lower(), secret_scan.character_cost(value)
+    plain, n = low.translate(secret_scan.LOOKALIKES), len(value)
+    words = {m.start(): m.end() for m in secret_scan.WORD.finditer(value) if not secret_scan.CONSONANTS.search(m[0])}
+
+    @functools.cache
+    def rest(i):
+        if i == n:
+            return 0.0
+        costs = [(1.0 if value[i] in secret_scan.JOINERS else each) + rest(i + 1)]
+        for end in range(i + 3, n + 1):
+            rank = secret_scan.WORD_RANK.get(low[i:end]) or 2 * secret_scan.WORD_RANK.get(plain[i:end], 0)
+            costs += [math.log10(rank + 1) + rest(end)] if rank else []
+            for row in secret_scan.WALKS:
+                if end - i >= 4 and (low[i:end] in row or low[i:end] in row[::-1]):
+                    longer = low[i : end + 1]
+                    if end == n or not (longer in row or longer in row[::-1]):
+                        costs.append(math.log10(2 * len(secret_scan.WALKS) * len(row)) + rest(end))
+        if i in words:
+            costs.append(secret_scan.UNLISTED_WORD + rest(words[i]))
+        for pattern, cost in ((secret_scan.DATE, 4.6), (secret_scan.YEAR, 2.0)):
+            if m := pattern.match(value, i):
+                costs.append(cost + rest(m.end()))
+        if m := secret_scan.NUMBER.match(value, i):
+            costs.append(sum(c.isdigit() for c in m[0]) + rest(m.end()))
+        if m := re.compile(r"(.{1,4}?)\1{2,}", re.S).match(value, i):
+            costs.append(each * len(m[1]) + math.log10(len(m[0]) / len(m[1])) + rest(m.end()))
+        return min(costs)
+
+    return rest(0)
+
+
+def test_guess_cost_is_the_least_of_all_splits():
+    rng = random.Random(5)
+    parts = ["password", "s3cret", "qwerty", "4321", "1999-12-31", "2024", "abab", "aaa", "xK", "#", "-", ".", "7", "12", "Green", "é", "٣"]
+    for _ in range(3000):
+        value = "".join(rng.choices(parts, k=rng.randint(1, 7)))
+        assert guess_cost(value) == pytest.approx(least_cost(value)), value
+
+
+def test_long_values_take_time_by_their_length():
+    for value in ("0123456789" * 10000, "7" * 100000, "1-" * 50000, "ab" * 50000):
+        started = time.process_time()
+        guess_cost(value)
+        assert time.process_time() - started < 5
+
+
 def test_short_values_and_prefixed_names():
     # All credentials here are made up for this test.
     found = {

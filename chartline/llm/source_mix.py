@@ -159,9 +159,9 @@ def apply_mix(docs: DataFrame) -> DataFrame:
     copies = (
         mix_sources(docs)
         .groupBy(F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"))
-        .agg(F.max("copies").alias("mix_copies"))
-        .where("mix_copies > 0")
+        .agg(F.max("copies").alias("copies"))
+        .where("copies > 0")
+        .select("mix_id", "mix_source", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("turn"))
     )
     same = docs["doc_id"].eqNullSafe(copies["mix_id"]) & docs["source"].eqNullSafe(copies["mix_source"])
-    repeated = docs.join(copies, same).withColumn("mix_turn", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    return docs.join(copies, same).select(*[docs[c] for c in docs.columns])

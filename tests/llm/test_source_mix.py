@@ -57,5 +57,9 @@ def test_odd_rows(spark):
     assert all(r.copies == 0 for r in out if r.source == "empty")
     assert all(math.isfinite(r.target) for r in out)
     assert apply_mix(df).columns == df.columns
+    clashing = df.selectExpr("doc_id", "text", "source", "1 AS mix_copies", "2 AS turn", "'z' AS mix_id")
+    repeated = apply_mix(clashing).collect()
+    assert {(r.mix_copies, r.turn, r.mix_id) for r in repeated} == {(1, 2, "z")}
+    assert len(repeated) == apply_mix(df).count() > 0
     assert mix_sources(df.limit(0)).collect() == []
     assert apply_mix(df.limit(0)).collect() == []

@@ -1,6 +1,6 @@
 """Reference SQL for the reports over the current and history chart tables."""
 
-from chartline.plans.sql_fragments import week_of
+from chartline.plans.sql_fragments import RAW_DOCS, week_of
 
 COLS = "song_title, artists, track_id, popularity, song_duration_mins, track_number, release_date, load_timestamp"
 HISTORY_WEEKS = f"SELECT *, {week_of('load_timestamp')} AS week_ending FROM chart_history"
@@ -187,3 +187,29 @@ s AS (
 SELECT * FROM s
 QUALIFY row_number() OVER (PARTITION BY artist ORDER BY longest_streak DESC, streak_start) = 1
 """
+
+# The history with true durations, from the load nearest to each row: the last one before it, else the first after.
+REPAIRED_HISTORY_SQL = f"""
+WITH docs AS ({RAW_DOCS}),
+loads AS (
+    SELECT t ->> 'id' AS track_id, load_date, min(CAST(CAST(t ->> 'duration_ms' AS DOUBLE) AS BIGINT)) AS ms
+    FROM docs
+    WHERE json_type(t -> 'duration_ms') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+      AND CAST(t ->> 'duration_ms' AS DOUBLE) >= 0 AND CAST(t ->> 'duration_ms' AS DOUBLE) % 1 = 0
+    GROUP BY ALL
+),
+numbered AS (SELECT *, row_number() OVER () AS n FROM chart_history),
+nearest AS (
+    SELECT n, coalesce(
+        arg_max(ms, load_date) FILTER (load_date <= load_timestamp),
+        arg_min(ms, load_date) FILTER (load_date > load_timestamp)) AS duration_ms
+    FROM numbered JOIN loads USING (track_id)
+    GROUP BY n
+)
+SELECT
+    song_title, artists, track_id, popularity,
+    CASE WHEN duration_ms IS NULL THEN song_duration_mins ELSE printf('%02d:%02d:%02d',
+        duration_ms // 3600000, duration_ms // 60000 % 60, duration_ms // 1000 % 60) END AS song_duration_mins,
+    track_number, release_date, load_timestamp, song_duration_mins AS old_duration, duration_ms
+FROM numbered LEFT JOIN nearest USING (n)
+"""

@@ -10,6 +10,7 @@ from chartline.plans import (
     chart_tables,
     charts,
     capture_reports,
+    duration_repair,
     events,
     history,
     history_sql,
@@ -81,6 +82,7 @@ CASES = {
     "change_feed": (streams.change_feed, history_sql.CHANGE_FEED_SQL),
     "album_scoreboard": (album_scores.album_scoreboard, raw_reports_sql.ALBUM_SCOREBOARD_SQL),
     "chart_audit": (chart_audit.chart_reconciliation, transform_sql.CHART_AUDIT_SQL),
+    "repaired_history": (duration_repair.repaired_history, history_sql.REPAIRED_HISTORY_SQL),
     "backfill": (transform.backfill_transform, transform_sql.BACKFILL_SQL),
 }
 

@@ -24,10 +24,10 @@ REPAIR_LAYOUT = {"chart_history": (REPAIRED_SCHEMA, [])}
 
 def loaded_durations(raw: DataFrame) -> DataFrame:
     """The smallest duration that each load gives a track."""
-    parsed = js.with_parsed(raw, F.col("track"), "_raw", strict=False).select("load_date", js.track_of(F.col("_raw")).alias("doc"))
-    found = js.get(F.col("doc"), "$.duration_ms")
+    parsed = js.with_parsed(raw, F.col("track"), "_raw", strict=False)
+    found = js.get(F.col("_raw"), "$.track.duration_ms")
     rows = parsed.select(
-        js.get_string(F.col("doc"), "$.id").alias("track_id"),
+        js.get_string(F.col("_raw"), "$.track.id").alias("track_id"),
         F.col("load_date").alias("at"),
         F.when(value_kind(found) == "bigint", js.get(found, "$", "bigint")).alias("loaded_ms"),
     )
@@ -40,12 +40,15 @@ def durations_at(durations: DataFrame, moments: DataFrame) -> DataFrame:
     """Each track's duration as last loaded by a moment, or else as first loaded after it.
 
     A track's rows in the window are its loads and moments, not its documents.
+    Both directions look back along their own order, which takes one step a
+    row; a frame that reaches forward to the end is read again for every row.
     """
-    line = Window.partitionBy("track_id").orderBy("at")
-    before = line.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    after = line.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    earlier, later = (
+        Window.partitionBy("track_id").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        for order in (F.asc("at"), F.desc("at"))
+    )
     both = durations.unionByName(moments, allowMissingColumns=True)
-    nearest = F.coalesce(F.last("loaded_ms", True).over(before), F.first("loaded_ms", True).over(after))
+    nearest = F.coalesce(F.last("loaded_ms", True).over(earlier), F.last("loaded_ms", True).over(later))
     return both.withColumn("duration_ms", nearest).where("loaded_ms is null").select("track_id", "at", "duration_ms")
 
 

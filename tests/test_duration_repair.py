@@ -34,3 +34,9 @@ def test_reruns_and_failures(spark, scratch):
     for _ in range(2):
         repair.repair_history(store, raw)
         assert durations() == sorted(((i, d, text, "old") for (i, d), text in zip(history, right)), key=str)
+
+
+def test_cost_of_a_track_grows_with_its_loads(spark):
+    rows = spark.createDataFrame([("1", dt.datetime(2024, 5, 1), 5)], "track_id string, at timestamp_ntz, loaded_ms bigint")
+    plan = repair.durations_at(rows, rows.drop("loaded_ms"))._jdf.queryExecution().executedPlan().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan

@@ -67,13 +67,8 @@ def track_fields(raw: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
-def chart_rows(raw: DataFrame, load_time: _dt.datetime, strict: bool = True) -> DataFrame:
-    """Typed chart rows of a set of raw documents.
-
-    Drops documents whose track is null or no object and those whose artist
-    list is missing, null or empty.  One row per distinct combination of the
-    six key columns (NULLs equal); ``load_timestamp`` is ``load_time``.
-    """
+def _grouped_tracks(raw: DataFrame, by: list, strict: bool = True) -> DataFrame:
+    """Tracks with artists grouped by the columns ``by``, with the artist names of each group as ``name_sets``."""
     fields = track_fields(raw, strict=strict).withColumn(
         "has_artists", F.coalesce(F.size("artist_names") > 0, F.lit(False))
     )
@@ -81,11 +76,21 @@ def chart_rows(raw: DataFrame, load_time: _dt.datetime, strict: bool = True) ->
     # first: a filter would be pushed below the projection and parse every
     # document a second time.  A group survives when any of its rows has
     # artists, and only those rows contribute names.
-    grouped = fields.groupBy(*CHART_KEY).agg(
+    grouped = fields.groupBy(*by).agg(
         collect_name_sets(F.when(F.col("has_artists"), F.col("artist_names"))).alias("name_sets"),
         F.max("has_artists").alias("has_artists"),
     )
-    return grouped.where("has_artists").select(
+    return grouped.where("has_artists").drop("has_artists")
+
+
+def chart_rows(raw: DataFrame, load_time: _dt.datetime, strict: bool = True) -> DataFrame:
+    """Typed chart rows of a set of raw documents.
+
+    Drops documents whose track is null or no object and those whose artist
+    list is missing, null or empty.  One row per distinct combination of the
+    six key columns (NULLs equal); ``load_timestamp`` is ``load_time``.
+    """
+    return _grouped_tracks(raw, CHART_KEY, strict).select(
         "song_title",
         join_distinct_sorted(F.col("name_sets")).alias("artists"),
         "track_id",
@@ -127,10 +132,10 @@ BACKFILL_SCHEMA = T.StructType(
         T.StructField("name_sets", T.ArrayType(T.ArrayType(T.StringType()))),
         T.StructField("load_date", T.TimestampNTZType()),
         T.StructField("is_row", T.BooleanType()),
-        T.StructField("load_key", T.StringType()),
+        T.StructField("load_week", T.DateType()),
     ]
 )
-BACKFILL_LAYOUT = {"chart_backfill": (BACKFILL_SCHEMA, ["load_key"])}
+BACKFILL_LAYOUT = {"chart_backfill": (BACKFILL_SCHEMA, ["load_week"])}
 BACKFILL_COLUMNS = CHART_KEY[:1] + ["artists"] + CHART_KEY[1:] + ["range_start"]
 
 
@@ -142,20 +147,24 @@ def _in_range(rows: DataFrame, start: _dt.datetime, end: _dt.datetime) -> DataFr
 def backfill_range(store: TableStore, raw: DataFrame, start: _dt.datetime, end: _dt.datetime) -> None:
     """Recompute chart rows for raw rows loaded in [start, end) and replace the output of exactly those loads.
 
-    The ``chart_backfill`` table keeps each load's rows in a partition of its
-    own, so ranges may overlap, shrink or lose their raw rows.  A marker row
-    stands in every partition written, so that a load without output replaces
-    its earlier one too.
+    The ``chart_backfill`` table has a partition for each week from Monday,
+    however many loads it had, and its rows keep the time of their load.
+    Ranges may overlap, shrink, lose their raw rows or end within a week, whose
+    other loads stay.  A marker row stands in every partition written, so that
+    a week without output replaces its earlier one too.
     """
-    fields = track_fields(_in_range(raw, start, end)).where(F.size("artist_names") > 0)
-    rows = fields.groupBy("load_date", *CHART_KEY).agg(collect_name_sets(F.col("artist_names")).alias("name_sets"))
-    loads = _in_range(store.read("chart_backfill"), start, end).select("load_date").union(
-        _in_range(raw, start, end).select("load_date")
-    )
-    both = rows.withColumn("is_row", F.lit(True)).unionByName(
-        cut_lineage(loads.distinct()).withColumn("is_row", F.lit(False)), allowMissingColumns=True
-    )
-    store.replace_partitions("chart_backfill", both.withColumn("load_key", run_id_of(F.col("load_date"))))
+    week = F.trunc("load_date", "week").alias("load_week")
+    first, last = (moment.date() - _dt.timedelta(days=moment.weekday()) for moment in (start, end))
+    stored = store.read("chart_backfill").where(F.col("load_week").between(first, last))
+    at_edges = stored.where(F.col("load_week").isin(first, last) & F.col("is_row"))
+    before, after = (F.col("load_date") < audit.timestamp_literal(start)), (F.col("load_date") >= audit.timestamp_literal(end))
+    kept = cut_lineage(at_edges.where(before | after))
+    weeks = stored.select("load_week").union(_in_range(raw, start, end).select(week)).distinct()
+    markers = cut_lineage(weeks).withColumn("is_row", F.lit(False))
+
+    rows = _grouped_tracks(_in_range(raw, start, end), ["load_date", *CHART_KEY])
+    new = rows.select("*", F.lit(True).alias("is_row"), week)
+    store.replace_partitions("chart_backfill", new.unionByName(kept).unionByName(markers, allowMissingColumns=True))
 
 
 def backfilled_rows(store: TableStore, start: _dt.datetime, end: _dt.datetime) -> DataFrame:

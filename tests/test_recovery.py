@@ -145,6 +145,19 @@ def test_backfill_ranges(spark, scratch):
     assert ids() == ["1", "2", "3", "5", "6"]
 
 
+def test_backfill_of_part_of_a_week_keeps_its_other_loads(spark, scratch):
+    rows = [(str(i), dt.datetime(2024, 1, 1, i), json.dumps(element(str(i)))) for i in range(1, 7)]
+    raw = spark.createDataFrame(rows, "row_id string, load_date timestamp_ntz, track string")
+    store = TableStore(spark, scratch, transform.BACKFILL_LAYOUT)
+    store.create("chart_backfill")
+    day = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    transform.backfill_range(store, raw, *day)
+    transform.backfill_range(store, raw.where("row_id != '3'"), dt.datetime(2024, 1, 1, 3), dt.datetime(2024, 1, 1, 5))
+    assert sorted(r["track_id"] for r in transform.backfilled_rows(store, *day).collect()) == ["1", "2", "4", "5", "6"]
+    # The loads of a week share a partition, so that many loads don't make many folders.
+    assert [f for f in os.listdir(store.path("chart_backfill")) if "=" in f] == ["load_week=2024-01-01"]
+
+
 def test_change_feed_sees_rows_before_they_are_archived(spark, landing, scratch):
     store, folder = landing
     feeds = TableStore(spark, os.path.join(scratch, "feed"), feed.FEED_LAYOUT)

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chartline.llm.ngram_join import set_id
-from chartline.llm.similar_sets import link_similar, mix, only_ids, shingles, word_hashes
+from chartline.llm.similar_sets import SHINGLE_WORDS, link_similar, mix, only_ids, shingle_hashes, word_hashes
 from chartline.session import cut_lineage, new_workdir, read_table
 
 PERCENT = 75
@@ -24,58 +23,101 @@ NEAR = 7  # a cut is the smallest hash among so many words on either side
 # Five bands of two hashes find 98 % of the pairs at the threshold and 99.9 % at 0.87.
 BANDS, ROWS = 5, 2
 MIN_WORDS = 25
+GROUP_CHARACTERS = 2**17
+OWNER_BITS = 22  # of a number that sorts elements by their paragraph
 
 _SEEDS = np.random.default_rng(20240303).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64)
 
 
-def cut_paragraphs(words: np.ndarray) -> np.ndarray:
-    """Where paragraphs start, among the hashed words of a text."""
-    n = len(words)
-    if n <= 2 * NEAR:
-        return np.zeros(min(n, 1), np.int64)
-    lowest = np.lib.stride_tricks.sliding_window_view(words, 2 * NEAR + 1).min(axis=1)
-    inner = np.flatnonzero(words[NEAR : n - NEAR] == lowest) + NEAR
-    return np.concatenate([[0], inner]).astype(np.int64)
-
-
-def _paragraphs(text):
-    """Start, number of words and shingle set of each paragraph."""
-    words = word_hashes(text)
-    starts = cut_paragraphs(words)
-    for start, end in zip(starts, np.append(starts[1:], len(words))):
-        yield start, end - start, shingles(words[start:end])
+def _lowest_near(words: np.ndarray) -> np.ndarray:
+    """The smallest of every ``2 * NEAR + 1`` neighbouring hashes."""
+    width, size = 2 * NEAR + 1, 1
+    while 2 * size <= width:
+        words, size = np.minimum(words[:-size], words[size:]), 2 * size
+    return np.minimum(words[: len(words) - width + size], words[width - size :])
+
+
+def cut_paragraphs(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where paragraphs start, among the hashed words of texts of ``sizes`` words that follow each other."""
+    cut = np.zeros(len(words), bool)
+    if len(words) > 2 * NEAR:
+        cut[NEAR:-NEAR] = words[NEAR:-NEAR] == _lowest_near(words)
+    ends = np.cumsum(sizes)
+    place = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
+    cut &= (place >= NEAR) & (place < np.repeat(sizes, sizes) - NEAR)
+    cut[(ends - sizes)[sizes > 0]] = True
+    return np.flatnonzero(cut)
+
+
+def _shingles(words: np.ndarray, sizes: np.ndarray) -> tuple:
+    """The shingle sets of paragraphs of ``sizes`` words that follow each other, and the size of each set."""
+    ends = np.cumsum(sizes)
+    elements = shingle_hashes(words, SHINGLE_WORDS)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    inside = np.arange(len(elements)) + SHINGLE_WORDS <= ends[owner[: len(elements)]]
+    elements, owner = [elements[inside]], [owner[: len(inside)][inside]]
+    for size in range(1, SHINGLE_WORDS):
+        short = np.flatnonzero(sizes == size)
+        if len(short):
+            elements.append(shingle_hashes(words, size)[ends[short] - size])
+            owner.append(short)
+    elements, owner = np.concatenate(elements), np.concatenate(owner)
+    if len(sizes) < 2**OWNER_BITS:
+        # One number sorts by paragraph, then by the upper bits of the element.
+        order = np.argsort(owner.astype(np.uint64) << np.uint64(64 - OWNER_BITS) | elements >> np.uint64(OWNER_BITS))
+    else:
+        order = np.lexsort((elements, owner))
+    elements, owner = elements[order], owner[order]
+    first = np.append(True, (elements[1:] != elements[:-1]) | (owner[1:] != owner[:-1]))[: len(elements)]
+    return elements[first], np.bincount(owner[first], minlength=len(sizes))
+
+
+def _paragraphs(batches):
+    """For groups of texts: their rows, then text, place, start, words, id and set size of each paragraph, and all sets."""
+    for batch in batches:
+        texts = batch.column("text").to_pylist()
+        lengths = np.cumsum([len(t or "") for t in texts])
+        first = 0
+        while first < len(texts):
+            # Texts are hashed many at a time, which costs far less than a step for each paragraph.
+            before = lengths[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(lengths, before + GROUP_CHARACTERS, "right")))
+            hashed = [word_hashes(t) for t in texts[first:last]]
+            words, counts = np.concatenate(hashed), np.array([len(h) for h in hashed])
+            if len(words):
+                starts = cut_paragraphs(words, counts)
+                sizes = np.diff(starts, append=len(words))
+                elements, members = _shingles(words, sizes)
+                sets = np.cumsum(members) - members
+                nodes = mix(np.add.reduceat(elements, sets) + members.astype(np.uint64)).view(np.int64)
+                text = np.repeat(np.arange(len(counts)), counts)[starts]
+                start = starts - (np.cumsum(counts) - counts)[text]
+                place = np.arange(len(starts)) - np.searchsorted(text, text)
+                yield batch.slice(first, last - first), (text, place, start, sizes, nodes), elements, sets
+            first = last
 
 
 def _places(batches):
-    for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            found = [(int(s), int(n), set_id(e)) for s, n, e in _paragraphs(text)]
-            if found:
-                starts, sizes, nodes = zip(*found)
-                columns = [[doc_id] * len(found), range(len(found)), starts, sizes, nodes]
-                kinds = [batch.schema.field("doc_id").type, *[pa.int64()] * 4]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "place", "start", "words", "node"])
+    for rows, (text, *columns), _, _ in _paragraphs(batches):
+        ids = rows.column("doc_id").take(pa.array(text))
+        yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["doc_id", "place", "start", "words", "node"])
 
 
 def _bands(batches):
-    for batch in batches:
-        for text in batch.column("text").to_pylist():
-            sets = [e for _, _, e in _paragraphs(text)]
-            if sets:
-                first = np.cumsum([0, *map(len, sets[:-1])])
-                low = np.minimum.reduceat(mix(np.concatenate(sets)[:, None] ^ _SEEDS), first, axis=0)
-                keys = np.stack([mix(low[:, b * ROWS] * np.uint64(31) + low[:, b * ROWS + 1] + np.uint64(b)) for b in range(BANDS)], axis=1)
-                nodes = np.repeat([set_id(e) for e in sets], BANDS)
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(keys.ravel().view(np.int64))], ["node", "key"])
+    for _, (*_, nodes), elements, sets in _paragraphs(batches):
+        low = [np.minimum.reduceat(mix(elements ^ seed), sets) for seed in _SEEDS]
+        keys = [mix(low[b * ROWS] * np.uint64(31) + low[b * ROWS + 1] + np.uint64(b)).view(np.int64) for b in range(BANDS)]
+        # Equal paragraphs of a group need their keys only once.
+        once = np.unique(nodes, return_index=True)[1]
+        columns = [np.tile(nodes[once], BANDS), np.concatenate([k[once] for k in keys])]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "key"])
 
 
 def _elements(batches):
-    for batch in batches:
-        for text in batch.column("text").to_pylist():
-            sets = [e for _, _, e in _paragraphs(text)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([set_id(e) for e in sets], pa.int64()), pa.array([e.tobytes() for e in sets], pa.binary())], ["node", "elements"]
-            )
+    for _, (*_, nodes), elements, sets in _paragraphs(batches):
+        ends = np.append(sets, len(elements)).astype(np.int32) * elements.itemsize
+        packed = pa.Array.from_buffers(pa.binary(), len(sets), [None, pa.py_buffer(ends), pa.py_buffer(elements)])
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), packed], ["node", "elements"])
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -65,16 +65,20 @@ def word_endings(text: str) -> np.ndarray:
     return mix(raw[end - 1].astype(np.uint64) * np.uint64(256) + raw[np.maximum(end - 2, start)])
 
 
+def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """One hash for every ``size`` words that follow each other."""
+    count = max(0, len(words) - size + 1)
+    total = np.full(count, size, np.uint64)
+    for i in range(size):
+        total += words[i : count + i] * _PLACES[i]
+    return mix(total)
+
+
 def shingles(words: np.ndarray) -> np.ndarray:
     """Sorted distinct hashes of the five-word shingles; fewer words make one shingle."""
-    n = len(words)
-    if n == 0:
+    if len(words) == 0:
         return words
-    size = min(n, SHINGLE_WORDS)
-    total = np.full(n - size + 1, np.uint64(size), np.uint64)
-    for i in range(size):
-        total += words[i : n - size + 1 + i] * _PLACES[i]
-    total = mix(total)
+    total = shingle_hashes(words, min(len(words), SHINGLE_WORDS))
     total.sort()
     return total[np.append(True, total[1:] != total[:-1])]
 

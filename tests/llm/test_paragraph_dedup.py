@@ -1,6 +1,9 @@
 import random
 
-from chartline.llm.paragraph_dedup import document_passages, repeated_passages
+import numpy as np
+
+from chartline.llm.paragraph_dedup import NEAR, _shingles, cut_paragraphs, document_passages, repeated_passages
+from chartline.llm.similar_sets import shingles, word_hashes
 from tests.conftest import data_dir
 
 
@@ -67,3 +70,18 @@ def test_one_copy_of_each_passage_stays(spark):
     left = {w for words in kept.values() for w in words if w}
     assert left == set(p.split()) | set(q.split())
     assert sum(w is None for words in kept.values() for w in words) > 100
+
+
+def test_texts_hashed_together_are_cut_as_if_alone():
+    rng = random.Random(6)
+    texts = [" ".join(made_up(rng, n)) for n in (0, 1, 4, 14, 15, 300, 0, 40)] + ["a b a a " * 30]
+    hashed = [word_hashes(t) for t in texts]
+    expected = []
+    for words in hashed:
+        n = len(words)
+        cuts = [i for i in range(n) if i == 0 or NEAR <= i < n - NEAR and words[i] == min(words[i - NEAR : i + NEAR + 1])]
+        expected += [shingles(words[a:b]).tolist() for a, b in zip(cuts, cuts[1:] + [n])]
+    words = np.concatenate(hashed)
+    starts = cut_paragraphs(words, np.array([len(h) for h in hashed]))
+    elements, members = _shingles(words, np.diff(starts, append=len(words)))
+    assert [sorted(part.tolist()) for part in np.split(elements, np.cumsum(members)[:-1])] == expected

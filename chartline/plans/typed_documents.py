@@ -1,23 +1,23 @@
 """Documents of unknown shape in a typed table whose columns follow their fields.
 
 A field is a path of object keys to a value that is no object; arrays stay
-whole.  Each load is written once, in a partition of its own, with one stored
-column for each field and kind of value that its documents bring.  Stored rows
-are therefore never rewritten: they read as NULL in a column that came later,
-and a field whose kind changes gets a second stored column, which reading puts
-together with the first.
+whole.  Loads that are added together share a partition, with one stored column
+for each field and kind of value that their documents bring.  Stored rows are
+never rewritten: they read as NULL in a column that came later, and a field
+whose kind changes gets a second stored column, which reading puts together
+with the first.  A table of loads says in which partition each load counts.
 """
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartline.functions import json as js
 from chartline.functions.dates import week_ending
 from chartline.session import cut_lineage, new_workdir, read_table
-from chartline.sources.tables import TableStore, run_id_of
+from chartline.sources.tables import TableStore
 
 #: Kinds of values, and the type of the stored column that holds each.
 STORED_TYPES = {
@@ -33,18 +33,21 @@ FIELDS_SCHEMA = T.StructType(
         T.StructField("load_date", T.TimestampNTZType()),
         T.StructField("keys", T.ArrayType(T.StringType())),
         T.StructField("kind", T.StringType()),
-        T.StructField("load_key", T.StringType()),
+        T.StructField("batch", T.LongType()),
     ]
 )
-FIELDS_LAYOUT = {"document_fields": (FIELDS_SCHEMA, ["load_key"])}
+LOADS_SCHEMA = T.StructType([T.StructField("load_date", T.TimestampNTZType()), T.StructField("batch", T.LongType())])
+FIELDS_LAYOUT = {"document_fields": (FIELDS_SCHEMA, ["batch"]), "document_loads": (LOADS_SCHEMA, ["batch"])}
 
 
-def value_kind(value: Column) -> Column:
+def value_kind(value: Column, name: Column = None) -> Column:
     """The kind of a variant: a key of ``STORED_TYPES``, ``object``, or ``null``.
 
     Whole numbers within the range of BIGINT are ``bigint``, however written.
+    ``name`` is the value's ``schema_of_variant``, for callers that have it as
+    a column, so that it is found once and not for every kind.
     """
-    name = F.schema_of_variant(value)
+    name = F.schema_of_variant(value) if name is None else name
     number = js.get(value, "$", "double")
     whole = name.rlike(r"^(BIGINT|DECIMAL\(\d+,0\))$") | (name.isin("DOUBLE", "FLOAT") & (number == F.floor(number)))
     return (
@@ -67,8 +70,11 @@ def document_fields(docs: DataFrame) -> DataFrame:
     found = docs.sparkSession.createDataFrame([], "load_date timestamp_ntz, keys array<string>, kind string")
     while True:
         inside = level.select("load_date", "keys", F.explode(js.as_object(F.col("value"))).alias("key", "value"))
-        keys = F.concat("keys", F.array("key"))
-        level = cut_lineage(inside.select("load_date", keys.alias("keys"), "value", value_kind(F.col("value")).alias("kind")))
+        inside = inside.withColumn("name", F.schema_of_variant("value"))
+        kind = value_kind(F.col("value"), F.col("name")).alias("kind")
+        kinds = inside.select("load_date", F.concat("keys", F.array("key")).alias("keys"), "value", kind)
+        # Only objects are opened again, so other values need not be kept.
+        level = cut_lineage(kinds.withColumn("value", F.when(F.col("kind") == "object", F.col("value"))))
         if level.isEmpty():
             return found
         found = found.unionByName(level.select("load_date", "keys", "kind").distinct())
@@ -111,8 +117,8 @@ def _documents_store(spark: SparkSession, root: str, kinds: dict) -> TableStore:
         for kind in sorted(found & set(STORED_TYPES))
     ]
     fixed = [T.StructField("row_id", T.StringType()), T.StructField("load_date", T.TimestampNTZType())]
-    schema = T.StructType(fixed + columns + [T.StructField("load_key", T.StringType())])
-    return TableStore(spark, root, {"documents": (schema, ["load_key"])})
+    schema = T.StructType(fixed + columns + [T.StructField("batch", T.LongType())])
+    return TableStore(spark, root, {"documents": (schema, ["batch"])})
 
 
 def _stored_value(doc: Column, keys: tuple, kind: str, kinds: set) -> Column:
@@ -124,12 +130,29 @@ def _stored_value(doc: Column, keys: tuple, kind: str, kinds: set) -> Column:
     return value if kind == "array" else js.get(value, "$", kind)
 
 
+def _last_batch(log: TableStore) -> int:
+    return log.read("document_loads").agg(F.max("batch")).first()[0] or 0
+
+
+def _counting(log: TableStore, rows: DataFrame) -> DataFrame:
+    """The rows of complete batches, without those of loads that a later batch has again."""
+    latest = F.max("batch").over(Window.partitionBy("load_date"))
+    replaced = log.read("document_loads").withColumn("latest", latest).where("batch < latest").select("batch", F.col("load_date").alias("_load"))
+    same = (rows["batch"] == replaced["batch"]) & rows["load_date"].eqNullSafe(replaced["_load"])
+    return rows.where(rows["batch"] <= _last_batch(log)).join(replaced, same, "left_anti")
+
+
 def add_loads(spark: SparkSession, root: str, raw: DataFrame) -> None:
     """Store the track documents of whole loads under ``root``.
 
     Rows whose track is no object are left out.  A load that is offered again,
-    for instance after a failure, replaces itself.
+    for instance after a failure, replaces itself.  Its rows count once the
+    table of loads names their partition, which is written last.
     """
+    log = TableStore(spark, root, FIELDS_LAYOUT)
+    log.create("document_loads")
+    number = _last_batch(log) + 1
+    batch = F.lit(number).cast("bigint").alias("batch")
     parsed = js.with_parsed(raw, F.col("track"), "_raw", strict=False)
     docs = parsed.select("row_id", "load_date", js.track_of(F.col("_raw")).alias("doc")).where(js.is_object(F.col("doc")))
     fields = cut_lineage(document_fields(docs))
@@ -140,9 +163,9 @@ def add_loads(spark: SparkSession, root: str, raw: DataFrame) -> None:
         for keys, found in kinds.items()
         for kind in found & set(STORED_TYPES)
     }
-    load_key = run_id_of(F.col("load_date")).alias("load_key")
-    store.replace_partitions("documents", docs.select("row_id", "load_date", load_key, *(c.alias(n) for n, c in columns.items())))
-    TableStore(spark, root, FIELDS_LAYOUT).replace_partitions("document_fields", fields.select("*", load_key))
+    store.replace_partitions("documents", docs.select("row_id", "load_date", batch, *(c.alias(n) for n, c in columns.items())))
+    log.replace_partitions("document_fields", fields.select("*", batch))
+    log.replace_partitions("document_loads", store.read("documents").where(F.col("batch") == number).select("load_date", "batch").distinct())
 
 
 def column_type(kinds: set) -> str:
@@ -164,22 +187,22 @@ def _field_value(keys: tuple, kinds: set) -> Column:
 
 
 def _stored_fields(spark: SparkSession, root: str) -> tuple:
-    fields = TableStore(spark, root, FIELDS_LAYOUT).read("document_fields")
+    log = TableStore(spark, root, FIELDS_LAYOUT)
+    fields = _counting(log, log.read("document_fields"))
     kinds = _kinds_by_field(fields)
-    return fields, kinds, {keys: found for keys, found in kinds.items() if found != {"object"}}
+    docs = _counting(log, _documents_store(spark, root, kinds).read("documents"))
+    return fields, docs, {keys: found for keys, found in kinds.items() if found != {"object"}}
 
 
 def typed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All stored documents: ``row_id``, ``load_date``, then one typed column for each field, named by its path."""
-    _, kinds, columns = _stored_fields(spark, root)
-    docs = _documents_store(spark, root, kinds).read("documents")
+    _, docs, columns = _stored_fields(spark, root)
     return docs.select("row_id", "load_date", *(_field_value(k, found).alias(field_name(k)) for k, found in columns.items()))
 
 
 def column_report(spark: SparkSession, root: str) -> DataFrame:
     """One row for each field: its column's type, when it was added, and the rows with and without a value."""
-    fields, kinds, columns = _stored_fields(spark, root)
-    docs = _documents_store(spark, root, kinds).read("documents")
+    fields, docs, columns = _stored_fields(spark, root)
     counts = docs.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.array(*(F.count(_field_value(keys, found)) for keys, found in columns.items())).cast("array<bigint>").alias("filled"),

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 from chartline.plans import typed_documents as typed
 from chartline.session import new_workdir, read_table
@@ -63,6 +64,17 @@ def test_new_fields_kinds_and_repeated_loads(spark):
     assert tuple(out["3-0"])[1:] == ("text", 5, None)
 
 
+def test_loads_added_together_share_a_folder(spark, scratch):
+    # Made-up documents, loaded at forty different times.
+    rows = [(str(i), dt.datetime(2024, 5, 1, 0, i), json.dumps({"track": {"a": i}})) for i in range(40)]
+    raw = spark.createDataFrame(rows, "row_id string, load_date timestamp_ntz, track string")
+    typed.add_loads(spark, scratch, raw)
+    typed.add_loads(spark, scratch, raw.where("row_id < '2'"))
+    for table in ("documents", "document_fields"):
+        assert len([f for f in os.listdir(f"{scratch}/{table}") if "=" in f]) == 2
+    assert sorted(r["a"] for r in typed.typed_documents(spark, scratch).collect()) == list(range(40))
+
+
 def test_columns_of_raw_tracks(spark):
     for scale in ("sf0.001", "odd"):
         rows = read_table(spark, data_dir(scale), "raw_tracks").select("load_date", "track").collect()

@@ -25,6 +25,7 @@ def stage_stream(
     stage_uri: str,
     glob: str = DEFAULT_SNAPSHOT_GLOB,
     max_files_per_trigger: int = None,
+    max_bytes_per_trigger: int = None,
     clean_source: str = None,
     archive_uri: str = None,
 ) -> DataFrame:
@@ -38,6 +39,8 @@ def stage_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if clean_source:
         reader = reader.option("cleanSource", clean_source)
         if archive_uri:
@@ -62,13 +65,16 @@ def start_ingest(
     available_now: bool = True,
     processing_time: str = None,
     max_files_per_trigger: int = None,
+    max_bytes_per_trigger: int = None,
     clean_source: str = None,
     archive_uri: str = None,
 ) -> StreamingQuery:
     """Start loading newly landed files into ``store``'s raw table.
 
     ``available_now`` processes everything present and stops; otherwise the
-    query runs every ``processing_time`` (for example ``"1 minute"``).
+    query runs every ``processing_time`` (for example ``"1 minute"``).  A batch
+    costs seconds however small it is, so many small files are better limited
+    by ``max_bytes_per_trigger`` than by their number.
     """
     store.create("raw_tracks")
     store.create("load_log")
@@ -83,7 +89,7 @@ def start_ingest(
             load_id=f"batch-{batch_id:012d}",
         )
 
-    files = stage_stream(spark, stage_uri, glob, max_files_per_trigger, clean_source, archive_uri)
+    files = stage_stream(spark, stage_uri, glob, max_files_per_trigger, max_bytes_per_trigger, clean_source, archive_uri)
     writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -26,6 +26,15 @@ def _doc(track_id, name="x"):
     return {"track": {"id": track_id, "name": name, "artists": [{"name": "a"}]}}
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    for i in range(5):
+        _land(f"{scratch}/stage", f"chart_us_2024-01-0{i + 1}.json", [_doc(str(i))], 1_700_000_000 + i)
+    for limit, batches in ((2**20, 1), (1, 5)):
+        store = TableStore(spark, f"{scratch}/{limit}", LOAD_LAYOUTS)
+        run_ingest(spark, f"{scratch}/stage", store, f"{scratch}/{limit}/ck", max_bytes_per_trigger=limit)
+        assert (store.count("raw_tracks"), store.read("raw_tracks").select("load_id").distinct().count()) == (5, batches)
+
+
 def test_auto_ingest_loads_each_file_once_across_restarts(spark, scratch):
     stage = os.path.join(scratch, "stage")
     store = TableStore(spark, os.path.join(scratch, "tables"), LOAD_LAYOUTS)

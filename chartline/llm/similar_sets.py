@@ -12,7 +12,7 @@ from chartline.session import cut_lineage
 SHINGLE_WORDS = 5
 MOST_POWERS = 2**20 + 512
 BROADCAST_IDS = 1_000_000
-PARITIES = 4  # numbers of 64 bits that sketch a set
+PARITIES = 16  # numbers of 64 bits that sketch a set
 
 _random = np.random.default_rng(20240101)
 BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -158,9 +158,9 @@ def _element_rows(batches):
 
 
 def _described(batches):
-    """Size of each set, and for 256 classes of elements whether it has an odd number of them."""
+    """Size of each set, and for 64 * ``PARITIES`` classes of elements whether it has an odd number of them."""
     for batch in batches:
-        sets = [np.frombuffer(packed, np.uint8).reshape(-1, 8)[:, 0] for packed in batch.column("elements").to_pylist()]
+        sets = [np.frombuffer(packed, np.uint16)[::4] % (64 * PARITIES) for packed in batch.column("elements").to_pylist()]
         odd = [np.packbits(np.bincount(s, minlength=64 * PARITIES) & 1).view(np.int64) for s in sets]
         odd = np.array(odd, np.int64).reshape(-1, PARITIES)
         columns = [batch.column("node"), batch.column("component"), pa.array([len(s) for s in sets], pa.int64())]

@@ -1,6 +1,9 @@
 import random
 
+import numpy as np
+
 from chartline.llm.ngram_join import join_documents, one_of_each_group
+from chartline.llm.similar_sets import _remaining_pairs
 from tests.conftest import data_dir
 
 
@@ -72,3 +75,15 @@ def test_odd_rows(spark):
     )
     assert join_documents(df.limit(0)).collect() == []
     assert one_of_each_group(df.limit(0)).collect() == []
+
+
+def test_loose_copies_are_ruled_out_before_sets_are_compared(spark):
+    """Variants of one set that all differ a little too much leave few pairs to verify."""
+    rng = np.random.default_rng(4)
+    base, rows = rng.integers(1, 2**63, 146), []
+    for node in range(60):
+        own = np.sort(np.append(rng.permutation(base)[:132], rng.integers(1, 2**63, 14)))
+        rows.append((node, bytearray(own.tobytes())))
+    sets = spark.createDataFrame(rows, "node long, elements binary")
+    nodes = sets.selectExpr("node", "node AS component")
+    assert _remaining_pairs(nodes, sets, 75).count() < 60  # of 1,770

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from chartline.llm.similar_sets import BYTE_VALUES, DOWN, UP, mix, only_ids
 from chartline.session import cut_lineage, new_workdir, read_table
@@ -63,27 +64,20 @@ def _anchors(piece: np.ndarray, count: int) -> tuple:
     return hashes, anchor[first], first, last
 
 
-def _inner(hashes, anchor):
-    """Hash of what all strings with this anchor contain."""
-    return hashes.of(anchor, anchor + (LENGTH - REACH + 1)).view(np.int64)
-
-
-def _inner_rows(batches):
-    for batch in batches:
-        for text in batch.column("text").to_pylist():
-            for _, piece, count in _pieces(text):
-                hashes, anchor, _, _ = _anchors(piece, count)
-                yield pa.RecordBatch.from_arrays([pa.array(_inner(hashes, anchor))], ["inner"])
-
-
 def _anchor_rows(batches):
-    names = ["node", "inner", "whole", "first", "last"]
+    """A row for each anchor: hashes of what all its strings contain and of all they cover, and where they start."""
+    names = ["inner", "whole", "node", "first", "last"]
+    seen = set()  # a copy repeats as a whole, so one of each text in a task is enough
     for batch in batches:
         for node, text in zip(batch.column("node").to_pylist(), batch.column("text").to_pylist()):
+            if node in seen:
+                continue
+            seen.add(node)
             for offset, piece, count in _pieces(text):
                 hashes, anchor, first, last = _anchors(piece, count)
+                inner = hashes.of(anchor, anchor + (LENGTH - REACH + 1)).view(np.int64)
                 whole = mix(hashes.of(first, last + LENGTH) + (anchor - first).astype(np.uint64)).view(np.int64)
-                columns = [np.full(len(anchor), node), _inner(hashes, anchor), whole, first + offset, last + offset]
+                columns = [inner, whole, np.full(len(anchor), node), first + offset, last + offset]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
 
@@ -140,23 +134,32 @@ def _compare_neighbours(batches):
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """Where repeated strings start: ``node`` and ranges ``first`` to ``last``, both included.
 
-    ``texts`` has ``node``, an id of the text's content, and ``text``.
+    ``texts`` has ``node``, an id of the text's content, and ``text``.  Of a
+    text that is there more than once, not every range may be found.
     """
     spark = texts.sparkSession
-    inner = texts.select("text").mapInArrow(_inner_rows, "inner long")
-    twice = cut_lineage(inner.groupBy("inner").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("inner"))
+    anchors = texts.mapInArrow(_anchor_rows, "inner long, whole long, node long, first long, last long")
+    # One shuffle brings equal surroundings together; what is unique is dropped before anything is stored.
+    line = Window.partitionBy("inner").orderBy("whole")
+    all_kinds = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before, after = F.lag("whole").over(line), F.lead("whole").over(line)
     folder = new_workdir(spark, "anchors")
-    schema = "node long, inner long, whole long, first long, last long"
-    only_ids(texts.mapInArrow(_anchor_rows, schema), "inner", twice).write.parquet(folder)
-    anchors = spark.read.parquet(folder).select("node", "inner", "whole", "first", "last")
-
-    place = F.struct("node", "first", "last")
-    kinds = cut_lineage(
-        anchors.groupBy("inner", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one"))
+    (
+        anchors.select(
+            "node",
+            "first",
+            "last",
+            F.coalesce((before == F.col("whole")) | (after == F.col("whole")), F.lit(False)).alias("again"),
+            # Where surroundings differ, one of each kind is enough to compare.
+            (
+                (F.first("whole").over(all_kinds) != F.last("whole").over(all_kinds)) & ~before.eqNullSafe(F.col("whole"))
+            ).alias("compare"),
+        )
+        .where("again or compare")
+        .write.parquet(folder)
     )
-    mixed = kinds.groupBy("inner").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("inner")
-    # Where surroundings differ, one of each kind is enough to compare.
-    ranges = cut_lineage(kinds.join(mixed, "inner").select("one.*").groupBy("node").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
+    anchors = spark.read.schema("node long, first long, last long, again boolean, compare boolean").parquet(folder)
+    ranges = cut_lineage(anchors.where("compare").groupBy("node").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
     chosen = only_ids(texts, "node", ranges.select("node")).dropDuplicates(["node"]).join(ranges, "node")
     order = ["lead", "digest", "node", "start"]
     suffixes = chosen.mapInArrow(_suffix_rows, "lead long, digest long, node long, start long")
@@ -177,8 +180,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     )
     at_border = compared.where("border and not repeated").join(across, ["lead", "digest"], "left_semi")
     single = compared.where("repeated").unionByName(at_border).select("node", F.col("start").alias("first"), F.col("start").alias("last"))
-    again = kinds.where("n > 1").select("inner", "whole")
-    return anchors.join(again, ["inner", "whole"]).select("node", "first", "last").unionByName(single)
+    return anchors.where("again").select("node", "first", "last").unionByName(single)
 
 
 def _cut(batches):
@@ -188,7 +190,7 @@ def _cut(batches):
         spans, kept = [], []
         for text, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist()):
             raw, merged = (text or "").encode("utf-8", "replace"), []
-            for r in sorted(ranges, key=lambda r: r["first"]):
+            for r in sorted(ranges or [], key=lambda r: r["first"]):
                 if merged and r["first"] <= merged[-1]["end"]:
                     merged[-1]["end"] = max(merged[-1]["end"], r["last"] + LENGTH)
                 else:
@@ -219,16 +221,11 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
         found.unionByName(whole).groupBy("node").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
     )
     spans_type = "array<struct<start: bigint, end: bigint>>"
-    changed = (
-        only_ids(texts, "node", by_text.select("node"))
-        .join(by_text, "node")
+    return (
+        texts.join(by_text, "node", "left")
         .select("doc_id", "text", "n_bytes", "ranges")
         .mapInArrow(_cut, f"doc_id {id_type}, n_bytes long, spans {spans_type}, kept binary")
     )
-    same = only_ids(texts, "node", by_text.select("node"), keep=False)
-    return changed.unionByName(
-        same.select("doc_id", "n_bytes", F.array().cast(spans_type).alias("spans"), F.col("text").cast("binary").alias("kept"))
-    )
 
 
 def document_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 import random
 from collections import defaultdict
 
-from chartline.llm.repeated_spans import document_spans, remove_repeated
+import pyarrow as pa
+
+from chartline.llm.repeated_spans import _anchor_rows, document_spans, remove_repeated
 from tests.conftest import data_dir
 
 LENGTH = 200
@@ -79,3 +81,9 @@ def test_odd_rows(spark):
         key=str,
     )
     assert remove_repeated(df.limit(0)).collect() == []
+
+
+def test_copies_in_one_task_are_searched_once():
+    text = made_up(random.Random(7), 500)
+    batch = pa.RecordBatch.from_pydict({"node": [1, 1, 2, 1], "text": [text, text, text[:300], text]})
+    assert [b.column("node")[0].as_py() for b in _anchor_rows([batch, batch])] == [1, 2]

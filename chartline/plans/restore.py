@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chartline.functions import json as js
@@ -25,13 +25,20 @@ def restore_loads(raw: DataFrame, root: str, batch: str = "restored") -> DataFra
     Rows without a load date share one file.  Text that is not valid JSON is
     left out and stored under ``<root>/rejected``; those rows are returned.  A
     rerun after a failure writes each file once.
+
+    Such text is counted while the files are written, so that ``raw`` is read
+    again only if there is some to store.
     """
+    seen = Observation()
+    checked = raw.select("row_id", "load_date", "track", F.try_parse_json("track").isNotNull().alias("valid"))
+    counted = checked.drop("row_id").observe(seen, F.count_if(~F.col("valid")).alias("rejected"))
+    files = counted.where("valid").select(load_file_name(F.col("load_date")).alias("file_name"), F.col("track").alias("element"))
+    written = write_array_files(files, f"{root}/landing", batch)
+    rejected = checked.where("not valid").drop("valid")
+    if written and seen.get.get("rejected") == 0:
+        rejected = rejected.limit(0)
     report = f"{root}/rejected/{uuid.uuid4().hex}"
-    checked = raw.withColumn("valid", F.try_parse_json("track").isNotNull())
-    rejected = checked.where("not valid").select("row_id", "load_date", "track")
     rejected.write.parquet(report)
-    files = checked.where("valid").select(load_file_name(F.col("load_date")).alias("file_name"), F.col("track").alias("element"))
-    write_array_files(files, f"{root}/landing", batch)
     return raw.sparkSession.read.schema(rejected.schema).parquet(report)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from chartline.plans import charts, history, raw_reports
 from chartline.plans.transform import chart_rows
+from chartline.sources.stage import stage_elements
 from tests.conftest import data_dir
 
 
@@ -60,3 +61,14 @@ def test_chart_reports_carry_no_track_texts(spark):
 
 def test_weekly_credit_shares_need_no_join(spark):
     assert "Join" not in _plan(raw_reports.artist_credit_share_weekly(spark, data_dir("sf0.01")))
+
+
+def test_array_files_are_parsed_once(spark):
+    # Made-up contents, some of them no array.
+    contents = ['[null, 1, "a", {"b": [2.50]}]', "[]", "{}", "[1", "null", None]
+    files = spark.createDataFrame([(f"chart_{i}.json", c) for i, c in enumerate(contents)], "path string, content string")
+    assert _plan(stage_elements(files)).count("parseJson(") == 1
+    good = [("chart_0.json", i, e, None) for i, e in enumerate(["null", "1", '"a"', '{"b":[2.5]}'])]
+    bad = [(f"chart_{i}.json", None, None, "malformed") for i in range(2, 6)]
+    assert [tuple(r) for r in stage_elements(files).orderBy("path", "pos").collect()] == good + bad
+    assert [tuple(r) for r in stage_elements(files, keep_malformed=False).orderBy("pos").collect()] == good

typed_document_table: read and parse each load once

Symptom: adding loads read and parsed the raw rows twice, first to find the fields of the documents and then to store them; the report read the stored fields twice.
Evidence: over 150,560 raw rows the job read 3,368,831 rows; the two scans of each addition took 5 to 6 s of JVM CPU each.
Fix: the parsed documents are kept in the checkpoint folder until their columns are known. Kinds and first loads of all fields come from one aggregation.
Effect: at 1 GB of input CPU 1282 -> 1356 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.04 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 5689 -> 4423 s, shuffle 6.43 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 22.42 -> 12.55 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1318 -> 1179 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.04 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -104,9 +104,15 @@ def _stored_name(keys: list, kind: str) -> str:
     return "".join(marks.get(c, c if c == c.lower() else "^" + c) for c in field_name(keys)) + ":" + kind
 
 
-def _kinds_by_field(fields: DataFrame) -> dict:
+def _by_path(fields: DataFrame) -> DataFrame:
+    """Each path with the kinds of its values, and the first load where it leads to a value that is no object."""
+    added = F.when(F.col("kind") != "object", F.col("load_date"))
+    return fields.groupBy("keys").agg(F.collect_set("kind").alias("kinds"), F.min(added).alias("added_at"))
+
+
+def _kinds_by_field(paths: DataFrame) -> dict:
     """The kinds of values at each path, as a table's columns have to be known to whoever writes or reads it."""
-    rows = fields.groupBy("keys").agg(F.collect_set("kind").alias("kinds")).collect()
+    rows = paths.select("keys", "kinds").collect()
     return {tuple(r["keys"]): set(r["kinds"]) for r in sorted(rows, key=lambda r: r["keys"])}
 
 
@@ -154,9 +160,12 @@ def add_loads(spark: SparkSession, root: str, raw: DataFrame) -> None:
     number = _last_batch(log) + 1
     batch = F.lit(number).cast("bigint").alias("batch")
     parsed = js.with_parsed(raw, F.col("track"), "_raw", strict=False)
-    docs = parsed.select("row_id", "load_date", js.track_of(F.col("_raw")).alias("doc")).where(js.is_object(F.col("doc")))
+    # Kept, since the columns are known only once all documents have been seen.
+    docs = cut_lineage(
+        parsed.select("row_id", "load_date", js.track_of(F.col("_raw")).alias("doc")).where(js.is_object(F.col("doc")))
+    )
     fields = cut_lineage(document_fields(docs))
-    kinds = _kinds_by_field(fields)
+    kinds = _kinds_by_field(_by_path(fields))
     store = _documents_store(spark, root, kinds)
     columns = {
         _stored_name(keys, kind): _stored_value(F.col("doc"), keys, kind, found)
@@ -188,10 +197,10 @@ def _field_value(keys: tuple, kinds: set) -> Column:
 
 def _stored_fields(spark: SparkSession, root: str) -> tuple:
     log = TableStore(spark, root, FIELDS_LAYOUT)
-    fields = _counting(log, log.read("document_fields"))
-    kinds = _kinds_by_field(fields)
+    paths = cut_lineage(_by_path(_counting(log, log.read("document_fields"))))
+    kinds = _kinds_by_field(paths)
     docs = _counting(log, _documents_store(spark, root, kinds).read("documents"))
-    return fields, docs, {keys: found for keys, found in kinds.items() if found != {"object"}}
+    return paths, docs, {keys: found for keys, found in kinds.items() if found != {"object"}}
 
 
 def typed_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -202,16 +211,15 @@ def typed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def column_report(spark: SparkSession, root: str) -> DataFrame:
     """One row for each field: its column's type, when it was added, and the rows with and without a value."""
-    fields, docs, columns = _stored_fields(spark, root)
+    paths, docs, columns = _stored_fields(spark, root)
     counts = docs.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.array(*(F.count(_field_value(keys, found)) for keys, found in columns.items())).cast("array<bigint>").alias("filled"),
     )
     names = [(i, list(k), field_name(k), column_type(found)) for i, (k, found) in enumerate(columns.items())]
     named = spark.createDataFrame(names, "at int, keys array<string>, column_name string, data_type string")
-    added = fields.where("kind != 'object'").groupBy("keys").agg(F.min("load_date").alias("added_at"))
     filled = counts.select("n_rows", F.posexplode("filled").alias("at", "n_filled"))
-    return named.join(filled, "at").join(added, "keys").select(
+    return named.join(filled, "at").join(paths, "keys").select(
         "column_name", "data_type", "added_at", "n_filled", (F.col("n_rows") - F.col("n_filled")).alias("n_null")
     )
 

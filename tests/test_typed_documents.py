@@ -75,6 +75,24 @@ def test_loads_added_together_share_a_folder(spark, scratch):
     assert sorted(r["a"] for r in typed.typed_documents(spark, scratch).collect()) == list(range(40))
 
 
+def test_loads_are_read_once(spark, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    # Made-up rows: repeated ids, and some without an object, a load time or a text.
+    day = dt.datetime(2024, 5, 1)
+    texts = [(day, '{"track": {"a": {"b": 1}}}'), (None, '{"track": {"a": null}}'), (day, '{"track": {}}'), (day, '{"track": 7}'), (day, "{"), (day, None)]
+    schema = "row_id string, load_date timestamp_ntz, track string"
+    raw = spark.createDataFrame([(str(i % 4), *text) for i, text in enumerate(texts)], schema).mapInArrow(counted, schema)
+    typed.add_loads(spark, scratch, raw)
+    assert reads.value == len(texts)
+    assert bag(typed.column_report(spark, scratch).collect()) == bag([("a", "string", None, 0, 3), ("a.b", "bigint", day, 1, 2)])
+
+
 def test_columns_of_raw_tracks(spark):
     for scale in ("sf0.001", "odd"):
         rows = read_table(spark, data_dir(scale), "raw_tracks").select("load_date", "track").collect()
